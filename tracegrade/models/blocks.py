@@ -1,0 +1,107 @@
+"""Training rows cached across the cluster as NumPy blocks, for solvers that make many passes.
+
+This is the one place that uses RDDs, as MLlib's own solvers do. A pass only sums arrays, and boosting makes
+hundreds of them; planning each as a query would more than double its fixed cost.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import partial
+from typing import Any, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+
+from tracegrade.models.base import TrainingSet
+from tracegrade.runtime.arrays import pack, regroup, to_matrix, to_vector, unpack
+from tracegrade.runtime.storage import shared_folder
+
+Block = dict[str, np.ndarray]
+Sums = tuple[np.ndarray, ...]
+Summands = Callable[[Block], Iterable[tuple[Hashable, Sums]]]
+
+# With fewer rows, a task's sums would be larger than its data.
+MIN_TASK_ROWS = 16_000
+
+_BLOCK_ROWS = 30_000
+_EVEN_OUT_BELOW_ROWS_PER_CORE = 2_000_000
+_FAN_IN = 64
+_UPDATES_PER_CHECKPOINT = 10
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for rows in regroup(batches, _BLOCK_ROWS):
+        key, label, inputs = to_vector(rows["key"]), to_vector(rows["label"]), to_matrix(rows["vector"], width)
+        yield pa.record_batch({"block": [pack(key=key, label=label, inputs=inputs)]})
+
+
+def _add(first: Sums, second: Sums) -> Sums:
+    return tuple(a + b for a, b in zip(first, second))
+
+
+def _sum_partition(summands: Summands, blocks: Iterable[Block]) -> Iterable[tuple[Hashable, Sums]]:
+    totals: dict[Hashable, Sums] = {}
+    for block in blocks:
+        for key, sums in summands(block):
+            totals[key] = _add(totals[key], sums) if key in totals else sums
+    return totals.items()
+
+
+def _address(slots: dict[Hashable, int], partition: int, sums: Iterable[tuple]) -> Iterator[tuple]:
+    """Send each key's sums from ``_FAN_IN`` neighbouring partitions to one reducer."""
+    return (((partition // _FAN_IN, slots[key]), value) for key, value in sums)
+
+
+class Blocks:
+    """Blocks of ``key``, ``label`` and ``inputs``. Use it in a ``with`` statement, which frees the cache."""
+
+    def __init__(self, training: TrainingSet, prepare: Callable[[Block], Block] = dict) -> None:
+        rows, spark = training.rows, training.rows.sparkSession
+        shared_folder(spark)
+        cores = spark.sparkContext.defaultParallelism
+        if training.n_rows < cores * _EVEN_OUT_BELOW_ROWS_PER_CORE:
+            rows = rows.repartition(min(cores, math.ceil(training.n_rows / MIN_TASK_ROWS)), "key")
+        packed = rows.mapInArrow(partial(_to_blocks, width=len(training.columns)), "block binary")
+        self._rdd = packed.rdd.map(lambda row: prepare(unpack(row[0]))).persist(StorageLevel.MEMORY_AND_DISK)
+        self._partitions = self._rdd.getNumPartitions()
+        self._superseded: list[RDD] = []
+        self._updates = 0
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: Any) -> None:
+        self._superseded.append(self._rdd)
+        self._release()
+
+    def _release(self) -> None:
+        while self._superseded:
+            self._superseded.pop().unpersist()
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace every block during the next pass. Regular checkpoints bound the cost of a lost executor."""
+        self._superseded.append(self._rdd)
+        self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._rdd.checkpoint()
+
+    def reduce(self, keys: Iterable[Hashable], summands: Summands, conclude: Callable[[Hashable, Sums], Any]) -> dict:
+        """One pass: sum each key's arrays over all blocks, and return what ``conclude`` makes of the sums.
+
+        Sums are merged in a tree on the executors, so only the conclusions come back.
+        """
+        keys = list(keys)
+        slots, width = {key: slot for slot, key in enumerate(keys)}, len(keys)
+        totals = self._rdd.mapPartitions(partial(_sum_partition, summands)).mapPartitionsWithIndex(partial(_address, slots))
+        sources = self._partitions
+        while sources > 1:
+            sources = math.ceil(sources / _FAN_IN)
+            merged = totals.reduceByKey(_add, sources * width, lambda address: address[0] * width + address[1])
+            totals = merged.map(lambda entry: ((entry[0][0] // _FAN_IN, entry[0][1]), entry[1]))
+        results = totals.map(lambda entry: (entry[0][1], conclude(keys[entry[0][1]], entry[1]))).collect()
+        self._release()
+        return {keys[slot]: result for slot, result in results}

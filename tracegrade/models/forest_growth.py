@@ -1,0 +1,228 @@
+"""Growing a forest of deep trees on a table of any size, after PLANET (Panda et al. 2009).
+
+The *crown* is the top of the trees, where a node has more rows than a task should hold. It grows level by
+level from tallies that are summed over the whole table. The leaves of the crown are then bundled into *groves*
+of bounded size. Rows are shuffled to the groves they fall in, and one task grows each grove's subtrees to the
+end. Deep trees grow with the data, so the groves stay on the cluster, as a table.
+
+A crown is broadcast, so for very large tables the trees are grown in several *stands*, each with its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracegrade.models import gini
+from tracegrade.models.binning import MAX_BINS, to_bins
+from tracegrade.models.trees import Trees
+from tracegrade.runtime.arrays import from_byte_matrix, from_matrix, pack, regroup, to_byte_matrix, to_matrix, to_vector
+from tracegrade.runtime.bounds import broadcast_checked, local_table
+from tracegrade.runtime.storage import materialize
+
+# The table of a forest has a row per grove, and one per stand, under this grove number, for its crown.
+CROWN = -1
+FOREST_TABLE = "stand int, grove int, nodes binary"
+
+MAX_CROWN_NODES = 4_000_000
+
+_GROVE_TASKS = 4
+_MIN_GROVE_ROWS = 100_000
+_ROWS_TALLIED_AT_ONCE = 500_000
+_ROWS_GROWN_AT_ONCE = 60_000
+_NODES_PER_SEARCH = 256
+
+
+class Crown(NamedTuple):
+    nodes: np.ndarray
+    rules: gini.Rules
+
+
+def as_trees(nodes: np.ndarray, cover: np.ndarray | None = None, value: np.ndarray | None = None) -> Trees:
+    own, left = np.arange(len(nodes["left"])), nodes["left"].astype(np.intp)
+    children = np.column_stack([np.where(left > 0, left, own), np.where(left > 0, left + 1, own)])
+    roots = np.flatnonzero(nodes["depth"] == 0)
+    return Trees(roots, nodes["feature"].astype(np.intp), nodes["threshold"].copy(), children, cover, value)
+
+
+def bin_rows(rows: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Replace ``vector`` by ``bins``, one byte per input."""
+
+    def binned(vectors: pa.Array) -> pa.Array:
+        return from_byte_matrix(to_bins(to_matrix(vectors, len(cuts)), cuts).T)
+
+    return rows.withColumn("bins", F.arrow_udf(binned, "binary")("vector")).drop("vector")
+
+
+def _members(crown: Crown, trees: Trees, rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per tree: the rows of its bootstrap sample, the leaf that each reaches, and its copies."""
+    keys, bins = to_vector(rows["key"]), to_byte_matrix(rows["bins"], crown.rules.width)
+    for root in trees.roots:
+        copies = crown.rules.copies(keys, crown.nodes["tree"][root])
+        drawn = np.flatnonzero(copies)
+        at_root = not crown.nodes["left"][root]
+        leaves = np.full(len(drawn), root) if at_root else trees.leaves(bins.take(drawn, axis=0), root[None])[0]
+        yield drawn, leaves, copies[drawn]
+
+
+def _sum_tallies(partial_tallies: DataFrame, key: str, classes: int) -> DataFrame:
+    sums = ", ".join(f"sum(tally[{at}])" for at in range(classes + 1))
+    return partial_tallies.groupBy(key).agg(F.expr(f"array({sums}) AS tally"))
+
+
+def sample_tallies(rows: DataFrame, trees: int, classes: int, rules: gini.Rules) -> np.ndarray:
+    """The tally of each tree's bootstrap sample."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = np.zeros((trees, classes + 1), np.int64)
+        for batch in batches:
+            keys, labels = to_vector(batch["key"]), to_vector(batch["label"]).astype(np.intp)
+            for tree in range(trees):
+                copies = rules.copies(keys, tree)
+                tallies[tree] += [*np.bincount(labels, copies, classes).astype(np.int64), np.count_nonzero(copies)]
+        yield pa.record_batch({"tree": np.arange(trees), "tally": from_matrix(tallies)})
+
+    counted = rows.select("key", "label").mapInArrow(count, "tree long, tally array<long>")
+    return np.array([tally for _, tally in sorted(_sum_tallies(counted, "tree", classes).collect())])
+
+
+def _tally_level(batches: Iterator[pa.RecordBatch], level: Broadcast) -> Iterator[pa.RecordBatch]:
+    crown, opened, features = level.value
+    trees, slot_of = as_trees(crown.nodes), np.full(len(crown.nodes), -1)
+    slot_of[opened] = np.arange(len(opened))
+    classes, cells_per_node = crown.rules.weights.shape[1], crown.rules.candidates * MAX_BINS
+    for rows in regroup(batches, _ROWS_TALLIED_AT_ONCE):
+        bins, labels = to_byte_matrix(rows["bins"], crown.rules.width), to_vector(rows["label"])
+        for drawn, leaves, copies in _members(crown, trees, rows):
+            inside = slot_of[leaves] >= 0
+            if inside.any():
+                row, slots = drawn[inside], slot_of[leaves[inside]]
+                values, first = bins[row, features[slots].T], slots.min()
+                cells, tallies = gini.tally_cells(values, slots - first, labels[row], copies[inside], classes)
+                yield pa.record_batch({"cell": cells + first * cells_per_node, "tally": from_matrix(tallies.T)})
+
+
+def _search_level(level: Broadcast, tallied: pa.Table) -> pa.Table:
+    (nodes, rules), opened, _ = level.value
+    tallied = tallied.sort_by("cell")
+    tallies = to_matrix(tallied["tally"], rules.weights.shape[1] + 1).T
+    splits = gini.best_splits(to_vector(tallied["cell"]), tallies, rules.weights[nodes["tree"][opened]], rules)
+    return pa.table(splits._replace(tally=from_matrix(splits.tally))._asdict())
+
+
+def _grow_crown(rows: DataFrame, nodes: np.ndarray, rules: gini.Rules, task_rows: int) -> np.ndarray:
+    classes = rules.weights.shape[1]
+    while len(opened := np.flatnonzero(rules.can_split(nodes) & (nodes["tally"][:, -1] > task_rows))):
+        features = rules.draw_features(nodes[opened])
+        level = broadcast_checked(rows.sparkSession, (Crown(nodes, rules), opened, features), "the forest's crown")
+        tallies = rows.mapInArrow(partial(_tally_level, level=level), "cell long, tally array<long>")
+        found = (
+            _sum_tallies(tallies, "cell", classes)
+            .withColumn("search", F.expr(f"cell DIV {_NODES_PER_SEARCH * rules.candidates * MAX_BINS}"))
+            .groupBy("search")
+            .applyInArrow(lambda cells: _search_level(level, cells), "slot long, candidate long, threshold long, tally array<long>")
+            .toArrow()
+            .sort_by("slot")
+        )
+        level.unpersist()
+        splits = gini.Splits(*map(to_vector, found.columns[:3]), to_matrix(found["tally"], classes + 1))
+        nodes = np.concatenate([nodes, gini.split_nodes(nodes, opened, features, splits, len(nodes))])
+    return nodes
+
+
+def _assign_groves(nodes: np.ndarray, rules: gini.Rules, task_rows: int, cores: int) -> int:
+    """Bundle the crown's leaves, tree after tree, into groves of bounded rows; returns their number."""
+    leaves = np.flatnonzero(nodes["left"] == 0)
+    leaves = leaves[np.argsort(nodes["tree"][leaves], kind="stable")]
+    load = np.where(rules.can_split(nodes[leaves]), nodes["tally"][leaves, -1], 1)
+    budget = min(_GROVE_TASKS * task_rows, max(_MIN_GROVE_ROWS, load.sum() // (2 * cores) + 1))
+    numbers, groves = np.unique((load.cumsum() - load) // budget, return_inverse=True)
+    nodes["grove"] = CROWN
+    nodes["grove"][leaves] = groves
+    return len(numbers)
+
+
+def send_to_groves(rows: pa.RecordBatch, destinations: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Copy each row once to every grove that it reaches. ``destinations`` gives rows and groves per tree."""
+    last, sent, waiting = np.full(rows.num_rows, CROWN, np.int32), [], 0
+
+    def flush() -> pa.RecordBatch:
+        row, grove = map(np.concatenate, zip(*sent))
+        return rows.take(row).append_column("grove", pa.array(grove))
+
+    for row, grove in destinations:
+        # A grove's trees are consecutive, so a repeated destination is always the row's latest one.
+        new = grove != last[row]
+        last[row] = grove
+        sent.append((row[new], grove[new]))
+        waiting += len(sent[-1][0])
+        if waiting >= rows.num_rows:
+            yield flush()
+            sent, waiting = [], 0
+    if sent:
+        yield flush()
+
+
+def _route_samples(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    crown = shared.value
+    trees, unfinished, groves = as_trees(crown.nodes), crown.rules.can_split(crown.nodes), crown.nodes["grove"].copy()
+    for batch in batches:
+        members = _members(crown, trees, batch)
+        needed = ((drawn[unfinished[leaves]], groves[leaves[unfinished[leaves]]]) for drawn, leaves, _ in members)
+        yield from send_to_groves(batch, needed)
+
+
+def _grow_grove(shared: Broadcast, stand: int, grove: int, rows: pa.Table) -> pa.Table:
+    whole, rules = shared.value
+    relevant = np.isin(whole["tree"], whole["tree"][whole["grove"] == grove])
+    nodes = whole[relevant]
+    nodes["left"] = np.where(nodes["left"] > 0, (np.cumsum(relevant) - 1)[nodes["left"]], 0)
+    bins, labels = to_byte_matrix(rows["bins"], rules.width), to_vector(rows["label"])
+    parts, waiting, trees, ours = [nodes], [], as_trees(nodes), nodes["grove"] == grove
+    for tree_no, (drawn, leaves, copies) in enumerate(_members(Crown(nodes.copy(), rules), trees, rows), 1):
+        own = ours[leaves]
+        waiting.append((leaves[own], drawn[own], copies[own]))
+        if tree_no == len(trees.roots) or sum(len(part[0]) for part in waiting) >= _ROWS_GROWN_AT_ONCE:
+            parts += gini.grow_out(nodes, *map(np.concatenate, zip(*waiting)), bins, labels, rules, sum(map(len, parts)))
+            waiting = []
+    grown = np.concatenate(parts)
+    stored = {name: grown[name] for name in ("tree", "depth", "left", "feature", "threshold")}
+    payload = pack(
+        **stored,
+        owned=grown["grove"] == grove,
+        rows=grown["tally"][:, -1].astype(np.float32),
+        weight=(grown["tally"][:, :-1] * rules.weights[grown["tree"]]).astype(np.float32),
+    )
+    return pa.table({"stand": np.int32([stand]), "grove": np.int32([grove]), "nodes": [payload]})
+
+
+def grow_forest(rows: DataFrame, tallies: np.ndarray, rules: gini.Rules, task_rows: int) -> DataFrame:
+    """Grow a tree per row of ``tallies`` on the stored ``(key, label, bins)`` and return the forest's table."""
+    spark = rows.sparkSession
+    # On any level, at most rows / task_rows nodes of a tree are large enough to be split in the crown.
+    nodes_per_tree = 1 + 2 * rules.max_depth * int(tallies[:, -1].max() // task_rows)
+    per_stand, tables = max(1, MAX_CROWN_NODES // nodes_per_tree), []
+    for stand, first in enumerate(range(0, len(tallies), per_stand)):
+        trees = np.arange(len(tallies))[first : first + per_stand]
+        nodes = _grow_crown(rows, gini.plant(trees, tallies[trees], rules.seed), rules, task_rows)
+        groves = _assign_groves(nodes, rules, task_rows, spark.sparkContext.defaultParallelism)
+        shared = broadcast_checked(spark, Crown(nodes, rules), "the forest's crown")
+        routed = rows.mapInArrow(partial(_route_samples, shared=shared), f"{rows.schema.toDDL()}, grove int")
+        numbers = spark.range(groves).selectExpr("int(id) AS grove")
+        grown = (
+            numbers.repartitionById(groves, "grove")
+            .groupBy("grove")
+            .cogroup(routed.repartitionById(groves, "grove").groupBy("grove"))
+            .applyInArrow(lambda key, _, own: _grow_grove(shared, stand, key[0].as_py(), own), FOREST_TABLE)
+        )
+        crown = local_table(spark, [(stand, CROWN, pack(nodes=nodes))], FOREST_TABLE)
+        tables.append(materialize(crown.union(grown), "stand"))
+        shared.unpersist()
+    return tables[0] if len(tables) == 1 else spark.read.parquet(*[path for table in tables for path in table.inputFiles()])

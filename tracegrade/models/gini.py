@@ -1,0 +1,177 @@
+"""Splitting tree nodes by Gini impurity: the arithmetic that the forest's distributed steps share.
+
+Nodes live in one record array. A split node's children are ``left`` and ``left + 1``; a leaf has ``left`` 0.
+A node's ``tally`` holds its bootstrap copies per class and, last, its number of distinct rows. All random
+choices come from hashes and all tallies are integers, so a tree is the same wherever it is grown.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from tracegrade.models.binning import MAX_BINS
+from tracegrade.models.numerics import scramble
+
+# A row's copies in a bootstrap sample follow Poisson(1); this maps 16 random bits to that distribution.
+_POISSON = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
+
+
+class Rules(NamedTuple):
+    """How trees grow. ``weights`` has a row of class weights per tree."""
+
+    width: int
+    candidates: int
+    max_depth: int
+    min_split: int
+    min_leaf: int
+    seed: int
+    weights: np.ndarray
+
+    def copies(self, keys: np.ndarray, tree: int) -> np.ndarray:
+        """How often each row is in the tree's bootstrap sample."""
+        return _POISSON[(scramble(keys, scramble(self.seed, tree)) >> 48).view(np.int64)]
+
+    def can_split(self, nodes: np.ndarray) -> np.ndarray:
+        tally = nodes["tally"]
+        return (
+            (nodes["left"] == 0)
+            & (nodes["depth"] < self.max_depth)
+            & (nodes["tried"] < self.width)
+            & (tally[:, -1] >= max(self.min_split, 2 * self.min_leaf))
+            & (np.count_nonzero(tally[:, :-1], axis=1) > 1)
+        )
+
+    def draw_features(self, nodes: np.ndarray) -> np.ndarray:
+        """Each node's next candidates. A node that none of them can split tries the following ones."""
+        order = np.argsort(scramble(nodes["seed"][:, None], np.arange(2, self.width + 2)), axis=1)
+        return np.take_along_axis(order, (nodes["tried"][:, None] + np.arange(self.candidates)) % self.width, axis=1)
+
+
+class Splits(NamedTuple):
+    """Chosen splits: the node's position among the open ones, its candidate, last left bin and left tally."""
+
+    slot: np.ndarray
+    candidate: np.ndarray
+    threshold: np.ndarray
+    tally: np.ndarray
+
+
+def plant(trees: np.ndarray, tallies: np.ndarray, seed: int) -> np.ndarray:
+    """A root for each tree number."""
+    fields = [("tree", "i4"), ("left", "i4"), ("grove", "i4"), ("feature", "i2"), ("tried", "i2")]
+    layout = [("tally", "i8", tallies.shape[1:]), ("seed", "u8"), *fields, ("depth", "u1"), ("threshold", "u1")]
+    roots = np.zeros(len(trees), np.dtype(layout, align=True))
+    roots["tree"], roots["tally"], roots["seed"] = trees, tallies, scramble(scramble(seed, -2), trees)
+    return roots
+
+
+def tally_cells(
+    values: np.ndarray, slots: np.ndarray, labels: np.ndarray, copies: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied (slot, candidate, bin) cells, ascending, and their tallies, with a column per cell.
+
+    ``values`` has the bins of the rows, with a row per candidate.
+    """
+    cells = values + (slots * (len(values) * MAX_BINS) + np.arange(len(values))[:, None] * MAX_BINS)
+    span = (int(slots.max()) + 1) * len(values) * MAX_BINS
+    if span > 200 * cells.size or span > 2**25:
+        occupied, position = np.unique(cells, return_inverse=True)
+    else:
+        seen, lookup = np.zeros(span, bool), np.empty(span, np.int32)
+        seen[cells] = True
+        occupied = np.flatnonzero(seen)
+        lookup[occupied] = np.arange(len(occupied))
+        position = lookup[cells].astype(np.intp)
+    tallies, class_start = np.zeros((classes + 1, len(occupied)), np.int64), labels.astype(np.intp) * len(occupied)
+    copies = copies.astype(np.int64, copy=False)
+    for own in position:
+        np.add.at(tallies.reshape(-1), class_start + own, copies)
+    tallies[classes] = np.bincount(position.ravel())
+    return occupied, tallies
+
+
+def best_splits(cells: np.ndarray, tallies: np.ndarray, weights: np.ndarray, rules: Rules) -> Splits:
+    """The purest allowed split of each node that has one. ``weights`` has a row per slot."""
+    column = cells // MAX_BINS
+    starts = np.flatnonzero(np.diff(column, prepend=-1))
+    lengths = np.diff(starts, append=len(cells))
+    running = tallies.cumsum(axis=1)
+    left = running - np.repeat(running[:, starts] - tallies[:, starts], lengths, axis=1)
+    right = np.repeat(running[:, starts + lengths - 1], lengths, axis=1) - running
+    slot = column // rules.candidates
+    purity, class_weights = 0.0, weights.T.take(slot, axis=1)
+    for side in (left, right):
+        weighted = side[:-1] * class_weights
+        purity = purity + (weighted * weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), 1e-300)
+    purity[np.minimum(left[-1], right[-1]) < rules.min_leaf] = -1
+
+    node_starts = np.flatnonzero(np.diff(slot, prepend=-1))
+    highest = np.repeat(np.maximum.reduceat(purity, node_starts), np.diff(node_starts, append=len(cells)))
+    winners = np.flatnonzero((purity == highest) & (purity >= 0))
+    best = winners[np.diff(slot[winners], prepend=-1) > 0]
+    # Cut midway to the next occupied bin, so that values unseen here go to the nearer side.
+    threshold = (cells[best] + cells[best + 1] - 1) // 2 % MAX_BINS
+    return Splits(slot[best], column[best] % rules.candidates, threshold, left[:, best].T)
+
+
+def split_nodes(nodes: np.ndarray, opened: np.ndarray, features: np.ndarray, splits: Splits, first_free: int) -> np.ndarray:
+    """Record the splits of the ``opened`` nodes in place, and return the children to store at ``first_free``."""
+    nodes["tried"][opened] += features.shape[1]
+    parents = opened[splits.slot]
+    children = nodes.take(np.repeat(parents, 2))
+    children["tally"][0::2] = splits.tally
+    children["tally"][1::2] -= splits.tally
+    children["seed"] = scramble(children["seed"], np.arange(len(children)) % 2)
+    children["depth"] += 1
+    children["tried"] = 0
+    nodes["feature"][parents] = features[splits.slot, splits.candidate]
+    nodes["threshold"][parents] = splits.threshold
+    nodes["left"][parents] = first_free + 2 * np.arange(len(parents))
+    return children
+
+
+def grow_out(
+    nodes: np.ndarray,
+    at: np.ndarray,
+    row: np.ndarray,
+    copies: np.ndarray,
+    bins: np.ndarray,
+    labels: np.ndarray,
+    rules: Rules,
+    first_free: int,
+) -> list[np.ndarray]:
+    """Grow the subtrees under leaves whose rows are all at hand: ``row[i]`` is in node ``at[i]``.
+
+    Updates those leaves in place and returns the new nodes, level by level, to store from ``first_free``.
+    """
+    levels, cells, classes = [], bins.ravel(), rules.weights.shape[1]
+    row_start, label, copies = row * bins.shape[1], labels[row], copies.astype(np.int64)
+    while len(at):
+        born, level_start, trying = [], first_free, np.arange(len(at))
+        while True:
+            is_open = np.zeros(len(nodes), bool)
+            is_open[at[trying]] = True
+            is_open &= rules.can_split(nodes)
+            trying, opened = trying[is_open[at[trying]]], np.flatnonzero(is_open)
+            if not len(opened):
+                break
+            slots, features = (np.cumsum(is_open) - 1)[at[trying]], rules.draw_features(nodes.take(opened))
+            values = cells[features.T.take(slots, axis=1) + row_start[trying]]
+            tallied = tally_cells(values, slots, label[trying], copies[trying], classes)
+            splits = best_splits(*tallied, rules.weights[nodes["tree"][opened]], rules)
+            born.append(split_nodes(nodes, opened, features, splits, first_free))
+            first_free += len(born[-1])
+        if first_free == level_start:
+            break
+        left, feature, threshold = (np.ascontiguousarray(nodes[name]) for name in ("left", "feature", "threshold"))
+        moving = np.flatnonzero(left[at])
+        at, row_start, label, copies = at[moving], row_start[moving], label[moving], copies[moving]
+        at = left[at].astype(np.intp) - level_start + (cells[row_start + feature[at]] > threshold[at])
+        nodes = np.concatenate(born)
+        levels.append(nodes)
+    return levels

@@ -1,0 +1,99 @@
+"""Newton's method for many penalized convex losses at once, one pass over the data per step.
+
+With a few dozen or a few hundred parameters the Hessian is cheap to sum, and it brings a fit down to about ten
+passes where L-BFGS needs over a hundred.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Hashable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple, Protocol
+
+import numpy as np
+
+from tracegrade.models.blocks import Block, Blocks, Sums
+
+_SUFFICIENT_DECREASE = 1e-4
+_SHORTEST_STRIDE = 1e-9
+
+
+class Loss(Hashable, Protocol):
+    """A sum over rows. Losses with an equal ``design``, which turns a block into a matrix, share that work."""
+
+    design: Callable[[Block], np.ndarray]
+
+    def derivatives(self, matrix: np.ndarray, block: Block, theta: np.ndarray) -> Sums:
+        """The block's loss, gradient and Hessian."""
+
+    def penalty(self) -> np.ndarray:
+        """The matrix ``P`` of the term ``theta' P theta / 2`` that is added to the loss."""
+
+
+class Solution(NamedTuple):
+    theta: np.ndarray
+    objective: float
+    iterations: int
+
+
+@dataclass
+class _Search:
+    """A point, the Newton direction from it, and how far along that direction the next trial lies."""
+
+    theta: np.ndarray
+    direction: np.ndarray | float = 0.0
+    objective: float = np.inf
+    slope: float = 0.0
+    stride: float = 1.0
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.theta + self.stride * self.direction
+
+    def observe(self, objective: float, direction: np.ndarray, slope: float) -> None:
+        """Move to the trial point if it is better, else aim at the minimum of a parabola through it."""
+        promised = self.stride * self.slope
+        if objective <= self.objective + _SUFFICIENT_DECREASE * promised:
+            self.theta = self.trial
+            self.direction, self.objective, self.slope, self.stride = direction, objective, slope, 1.0
+        else:
+            self.stride *= min(0.5, max(0.1, -promised / (2 * (objective - self.objective - promised))))
+
+
+def _derivatives(trials: dict[Loss, np.ndarray], block: Block) -> Iterator[tuple[Loss, Sums]]:
+    for design in {loss.design for loss in trials}:
+        matrix = design(block)
+        for loss, theta in trials.items():
+            if loss.design == design:
+                yield loss, loss.derivatives(matrix, block, theta)
+
+
+def _newton_step(trials: dict[Loss, np.ndarray], loss: Loss, sums: Sums) -> tuple[float, np.ndarray, float]:
+    value, gradient, hessian = sums
+    theta, penalty = trials[loss], loss.penalty()
+    gradient = gradient + penalty @ theta
+    direction = -np.linalg.solve(hessian + penalty + 1e-10 * np.eye(len(theta)), gradient)
+    return float(value + theta @ penalty @ theta / 2), direction, float(gradient @ direction)
+
+
+def minimize(
+    blocks: Blocks, starts: dict[Loss, np.ndarray], tolerance: float, max_iterations: int
+) -> dict[Loss, Solution]:
+    """Minimize each loss until a step promises less than ``tolerance`` of the objective."""
+    searches = {loss: _Search(theta) for loss, theta in starts.items()}
+    solutions = {}
+    for iteration in range(1, max_iterations + 1):
+        trials = {loss: search.trial for loss, search in searches.items() if loss not in solutions}
+        if not trials:
+            break
+        for loss, outcome in blocks.reduce(trials, partial(_derivatives, trials), partial(_newton_step, trials)).items():
+            search = searches[loss]
+            search.observe(*outcome)
+            if not np.isfinite(search.objective + search.slope):
+                raise ValueError("The loss is not finite; are the inputs scaled?")
+            if -search.slope / 2 <= tolerance * (1 + search.objective):
+                solutions[loss] = Solution(search.trial, search.objective + search.slope / 2, iteration)
+            elif search.stride < _SHORTEST_STRIDE or iteration == max_iterations:
+                solutions[loss] = Solution(search.theta, search.objective, iteration)
+    return solutions

@@ -1,0 +1,50 @@
+"""Decision trees as flat arrays, which whole batches of rows descend together."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+_PAIRS_AT_ONCE = 60_000
+_STEPS_PER_CHECK = 3
+
+
+class Trees(NamedTuple):
+    """Nodes of any number of trees. A row goes to the first child if its feature is at most the threshold.
+
+    A leaf is both of its own children. ``cover`` is a node's training weight and ``value`` a row per node.
+    """
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    cover: np.ndarray
+    value: np.ndarray
+
+    def leaves(self, inputs: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches from each of ``roots``, with a row per root."""
+        rows, width = inputs.shape
+        cells, children = inputs.ravel(), self.children.ravel()
+        reached = np.repeat(roots, rows)
+        pair = np.flatnonzero(children[2 * reached] != reached)
+        node, row_start = reached[pair], pair % max(rows, 1) * width
+        while len(pair):
+            for _ in range(_STEPS_PER_CHECK):
+                node = children[2 * node + (cells[row_start + self.feature[node]] > self.threshold[node])]
+            reached[pair] = node
+            moving = np.flatnonzero(children[2 * node] != node)
+            pair, node, row_start = pair[moving], node[moving], row_start[moving]
+        return reached.reshape(len(roots), rows)
+
+    def total(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row, the sum over all trees of the value of the leaf it reaches."""
+        inputs, sums = np.ascontiguousarray(inputs), np.zeros((len(inputs), self.value.shape[1]))
+        for first_row in range(0, len(inputs), _PAIRS_AT_ONCE):
+            rows = slice(first_row, first_row + _PAIRS_AT_ONCE)
+            step = _PAIRS_AT_ONCE // len(inputs[rows])
+            for first_tree in range(0, len(self.roots), step):
+                reached = self.leaves(inputs[rows], self.roots[first_tree : first_tree + step])
+                sums[rows] += self.value.take(reached, axis=0).sum(axis=0)
+        return sums
