@@ -61,9 +61,9 @@ def grades(model: Model, exams: DataFrame) -> DataFrame:
     return grade(model, exams).select(KEY, PREDICTED, "class_name", *PROBABILITIES)
 
 
-def run_score_exams(exams: DataFrame, output: OutputFolder, model: str) -> DataFrame:
-    """Grade exams with the model saved at ``model``. Writes ``grades.parquet``."""
-    return output.write_parquet("grades.parquet", grades(load_model(exams.sparkSession, model), exams))
+def run_score_exams(exams: DataFrame, output: OutputFolder, model: Model) -> DataFrame:
+    """Grade exams with a saved model. Writes ``grades.parquet``."""
+    return output.write_parquet("grades.parquet", grades(model, exams))
 
 
 def score_new_exams(spark: SparkSession, data_dir: str) -> DataFrame:
