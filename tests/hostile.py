@@ -8,17 +8,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ODD_TEXTS = [None, "", " ", "  ", "\t", " N ", "N/A", "na", "1\n", "1.", "-0", "1e999", "é", "é", 'a,"b"\\']
+ODD_TEXTS = [None, "", " ", "  ", "\t", "\xa0N\u2003", "N/A", "na", "1\n", "1.", "-0", "1e999", "é", "e\u0301", 'a,"b"\\']
 
 ODD_FILES = [
-    [None, "", "﻿b,e,NSP,B,b", "0,601,2,1,9", "0,600,1", '"0","700","NA",,', "1,2,3,4,5,6", 'x"y,1', '"open,1', " "],
+    [None, "", "\ufeffb,e,NSP,B,b", "0,601,2,1,9", "0,600,1", '"0","700","NA",,', "1,2,3,4,5,6", 'x"y,1', '"open,1', " "],
     ['b,"e,NSP', "0,900,1"],
     ['"""Q""", Heart-Rate (bpm),,é,ü,b,B,b_2,b,a/ -b', "1,2,3"],
     ["Label,CLASS,Class,x", "1,2,3,4"],
     ["x,target,NSP,target"],
     ["x,y", *[f"{value},{value}" for value in range(6)]],
     ["x,y", *[f"0,{value}" for value in ("1", "1.0", " 1", "2", '"3"', "3", "NA", "")], "7", "0,8,9"],
-    ["﻿", "1"],
+    ["\ufeff", "1"],
     [None],
 ]
 

@@ -71,8 +71,8 @@ def rows(df, *order) -> list[tuple]:
 
 def read_csv(output, name, **options) -> pd.DataFrame:
     """What a job wrote as CSV, as another tool would read it."""
-    parts = sorted(Path(output.path(name)).glob("*.csv"))
-    return pd.concat([pd.read_csv(part, **options) for part in parts], ignore_index=True)
+    parts = [pd.read_csv(part, **options) for part in sorted(Path(output.path(name)).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
 def load(data_dir, name) -> pd.DataFrame:
