@@ -5,13 +5,19 @@ import pytest
 
 from tests.hostile import write_hostile_tables
 from tests.support import spark_settings
+from tracegrade.operators import salting
 from tracegrade.runtime.session import build_session
 from tracegrade.sources.sinks import OutputFolder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.python.unix.domain.socket.enabled": "true",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -34,8 +40,9 @@ def hostile_dir(data_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make Spark plan small tables as it would large ones: many partitions and no automatic broadcasts."""
+def as_if_large(spark, monkeypatch):
+    """Treat small tables as large ones: many partitions, salted groups and no automatic broadcasts."""
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 40)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with spark_settings(spark, settings):
         yield

@@ -8,10 +8,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ODD_TEXTS = [None, "", " ", "  ", "\t", "\xa0N\u2003", "N/A", "na", "1\n", "1.", "-0", "1e999", "é", "e\u0301", 'a,"b"\\']
+ODD_TEXTS = [
+    None, "", " ", "  ", "\t", "\xa0N ", "N/A", "na", "1\n", "1.", "-0", "1e999", "é", "é", 'a,"b"\\'
+]
 
 ODD_FILES = [
-    [None, "", "\ufeffb,e,NSP,B,b", "0,601,2,1,9", "0,600,1", '"0","700","NA",,', "1,2,3,4,5,6", 'x"y,1', '"open,1', " "],
+    [None, "", "﻿b,e,NSP,B,b", "0,601,2,1,9", "0,600,1", '"0","700","NA",,', " "],
+    ["b,e,NSP", "1,2,3,4", 'x"y,1', '"open,1'],
     ['b,"e,NSP', "0,900,1"],
     ['"""Q""", Heart-Rate (bpm),,é,ü,b,B,b_2,b,a/ -b', "1,2,3"],
     ["Label,CLASS,Class,x", "1,2,3,4"],
@@ -44,7 +47,8 @@ def _damage_readings(rows: list[dict], rng: random.Random) -> list[dict]:
 def _exams(rows: list[dict], rng: random.Random) -> list[dict]:
     rows = _damage_readings(rows, rng)
     hot = next(row for row in rows[200:] if row["nsp"] == 2 and row["t_end"] - row["t_begin"] > 600)
-    rows += [hot | {"dr": rng.choice([0.0, -0.0]), "nzeros": rng.choice([None, math.nan])} for _ in range(len(rows) // 2)]
+    for _ in range(len(rows) // 2):
+        rows.append(hot | {"dr": rng.choice([0.0, -0.0]), "nzeros": rng.choice([None, math.nan])})
     rows += [dict.fromkeys(hot) for _ in range(5)]
     return [row | {"row_id": row_id} for row, row_id in zip(rows, rng.sample(range(-(10**15), 10**15), len(rows)))]
 
@@ -61,7 +65,8 @@ def _ward_sheet(rows: list[dict], rng: random.Random) -> list[dict]:
 def _export_lines(rows: list[dict], _: random.Random) -> list[dict]:
     lines = [(-file_no, text) for file_no, texts in enumerate(ODD_FILES, 1) for text in texts]
     return rows + [
-        {"line_id": 10**6 + 5000 * at, "file_id": file_id, "line_text": text} for at, (file_id, text) in enumerate(lines)
+        {"line_id": 10**6 + 5000 * at, "file_id": file_id, "line_text": text}
+        for at, (file_id, text) in enumerate(lines)
     ]
 
 

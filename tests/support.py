@@ -45,7 +45,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance=1e-9):
     """The same columns, types and rows, in any order. NaN never passes for null."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         for name, a, b in zip(actual.schema.names, got, wanted):
@@ -98,7 +99,8 @@ _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 
 def _links(*links) -> str:
     items = "".join(f'<Relationship Id="{id_}" Type="{_RELATIONS}/{kind}" Target="{to}"/>' for id_, kind, to in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+    return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
 
 def _sheet_xml(grid) -> str:
@@ -120,7 +122,8 @@ def workbook(sheets: dict, shared_strings: str = "") -> bytes:
     links = [(f"s{part}", "worksheet", f"worksheets/sheet{part}.xml") for part in parts.values()]
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", _links(("w", "officeDocument", "xl/workbook.xml")))
-        archive.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{tabs}</sheets></workbook>')
+        index = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{tabs}</sheets></workbook>'
+        archive.writestr("xl/workbook.xml", index)
         archive.writestr("xl/_rels/workbook.xml.rels", _links(*links, ("t", "sharedStrings", "/xl/strings.xml")))
         archive.writestr("xl/strings.xml", f"<sst {_MAIN}>{shared_strings}</sst>")
         for name, content in sheets.items():

@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from tests.support import blobs, frame, mean_recall, rows, to_pandas
 from tracegrade.functions.columns import MissingColumnsError
 from tracegrade.models.boosting import BoostedTreesClassifier
+from tracegrade.models.evaluator import ScoreEvaluator
 from tracegrade.models.forest import RandomForestClassifier
 from tracegrade.models.kernel_svm import KernelSvmClassifier
 from tracegrade.models.logistic import LogisticClassifier
@@ -77,3 +79,18 @@ def test_exam_models_generalize_to_held_out_exams(spark, larger_data_dir, query,
     assert graded["row_id"].is_unique and len(held_out) == math.ceil(len(graded) / 5) > 1000
     np.testing.assert_allclose(graded[["p1", "p2", "p3"]].sum(axis=1, skipna=False), 1)
     assert mean_recall(held_out["nsp"], held_out["predicted"]) > least_recall
+
+
+@pytest.mark.parametrize("method", ["bootstrap", "smote"])
+def test_resampling_balances_the_fit_and_leaves_scored_rows_alone(spark, method):
+    df = frame(spark, blobs())
+    model = LogisticClassifier(inputCols=INPUTS, resampling=method).fit(df)
+    assert model.settings.trainingRows == 3 * 300 and model.transform(df).count() == 440
+
+
+def test_spark_ml_cross_validator_can_tune_a_classifier(spark):
+    classifier = LogisticClassifier(inputCols=INPUTS)
+    grid = ParamGridBuilder().addGrid(classifier.cost, [1e-5, 1.0]).build()
+    search = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=ScoreEvaluator(), numFolds=2)
+    timid, bold = search.fit(frame(spark, blobs())).avgMetrics
+    assert timid == pytest.approx(1 / 3) and bold > 0.8

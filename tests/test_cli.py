@@ -38,4 +38,8 @@ def test_a_sheet_is_cleaned_straight_from_its_csv_file(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text('LB,Remark,NSP\n120,"two\nlines",n\n?,fine,P\n140,fine,s\n')
     cli.main(["clean-for-export", "--input", f"{tmp_path}/sheet.csv", "--output", f"{tmp_path}/out"])
     cleaned = pd.read_parquet(tmp_path / "out" / "clean_sheet.parquet").sort_values("row_id")
-    assert cleaned.values.tolist() == [[0, 120, "two\nlines", "Normal"], [1, 130, "fine", "Pathologic"], [2, 140, "fine", "Suspect"]]
+    assert cleaned.values.tolist() == [
+        [0, 120, "two\nlines", "Normal"],
+        [1, 130, "fine", "Pathologic"],
+        [2, 140, "fine", "Suspect"],
+    ]

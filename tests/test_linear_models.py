@@ -105,5 +105,5 @@ def test_kernel_classifier_separates_rings_and_calibrates_its_probabilities(spar
     shares = np.vstack(scored["probability"])
     assert mean_recall(scored["label"], scored["predicted"]) > 0.88
     np.testing.assert_allclose(shares.sum(axis=1), 1)
-    np.testing.assert_allclose(shares.mean(axis=0), scored["label"].value_counts(normalize=True).sort_index(), atol=0.03)
+    np.testing.assert_allclose(shares.mean(axis=0), np.bincount(scored["label"])[1:] / len(scored), atol=0.03)
     assert shares.max(axis=1).mean() == pytest.approx((shares.argmax(axis=1) + 1 == scored["label"]).mean(), abs=0.03)

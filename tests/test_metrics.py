@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from tracegrade.operators import leaderboard, metrics
@@ -35,8 +34,8 @@ def test_known_matrices_give_their_known_scores(spark):
 
 
 def test_cross_validation_outranks_the_holdout_and_missing_scores_come_last(spark):
-    scores = [("a", None, 1.0, 1.0), ("b", 0.8, 0.9, 0.9), ("c", 0.9, 0.5, 0.5), ("d", 0.9, 0.5, 0.6), ("e", 0.9, 0.5, 0.6)]
-    summary = local_table(spark, scores, "model string, " + ", ".join(f"{name} double" for name in leaderboard.RANKED_BY))
+    scores = [(None, 1.0, 1.0), (0.8, 0.9, 0.9), (0.9, 0.5, 0.5), (0.9, 0.5, 0.6), (0.9, 0.5, 0.6)]
+    summary = frame(spark, {"model": list("abcde")} | dict(zip(leaderboard.RANKED_BY, zip(*scores))))
     assert [row[0] for row in rows(leaderboard.rank_models(summary, "model"), "place")] == list("decba")
 
 

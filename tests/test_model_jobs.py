@@ -53,7 +53,8 @@ def test_a_failed_fold_is_reported_and_the_others_go_on(spark):
 
 def test_any_spark_ml_estimator_can_be_cross_validated(spark):
     table = blobs()
-    tree = Pipeline(stages=[VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features"), DecisionTreeClassifier()])
+    assembler = VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features")
+    tree = Pipeline(stages=[assembler, DecisionTreeClassifier()])
     folds = selection.cross_validate(tree, frame(spark, table.assign(fold=table.index % 2 + 1)), "label", 2)
     assert to_pandas(folds)["accuracy"].min() > 0.8
 
@@ -91,7 +92,8 @@ def test_held_out_rows_influence_no_fit(spark):
     classifier = LogisticClassifier(inputCols=["x0", "x1"], classWeight="balanced")
     rival = {"only": partial(definitions.preprocessed, classifier)}
     before, after = (selection.compare_models(rival, table, "label", "row_id", 2) for table in (rows, spoiled))
-    assert after.models["only"].stages[1].settings.objective == pytest.approx(before.models["only"].stages[1].settings.objective)
+    objectives = [outcome.models["only"].stages[1].settings.objective for outcome in (before, after)]
+    assert objectives[1] == pytest.approx(objectives[0])
     assert after.leaderboard.first().cv_f1_macro_mean == before.leaderboard.first().cv_f1_macro_mean
     assert after.leaderboard.first().test_accuracy < 0.5 < before.leaderboard.first().test_accuracy
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, load, rows, to_pandas
 from tracegrade.exams import DATA_COLUMNS, NUMERIC_COLUMNS
-from tracegrade.functions.numeric import digamma
+from tracegrade.functions.numeric import digamma_sql
 from tracegrade.functions.randomness import gaussian
 from tracegrade.operators import correlation, profile
+from tracegrade.operators.frequencies import Frequencies
 from tracegrade.operators.histograms import histogram
 from tracegrade.operators.information import mutual_information
 from tracegrade.operators.ordering import running_totals
@@ -31,7 +32,7 @@ def test_running_totals_cross_slices_and_include_the_null_group(spark, as_if_lar
 def test_shape_of_skewed_constant_short_and_empty_columns(spark):
     gaps = [None, math.nan] * 2
     table = frame(spark, {"skewed": SKEWED, "constant": [0.1] * 6, "short": [1.0, 3.0, *gaps], "empty": [math.nan] * 6})
-    shape = {row.column_name: row for row in profile.describe_shape(table, table.columns).collect()}
+    shape = {row.column_name: row for row in profile.describe_shape(Frequencies.of(table, table.columns)).collect()}
     assert shape["skewed"][1:] == pytest.approx((13, 18.590320, 1, 2.5, 7, 10.75, 50, 2.186678, 4.980278))
     assert shape["constant"][1:] == (0.1, 0, 0.1, 0.1, 0.1, 0.1, 0.1, 0, 0)
     assert (shape["short"].q1, shape["short"].skew, shape["short"].excess_kurtosis) == (1.5, None, None)
@@ -40,7 +41,7 @@ def test_shape_of_skewed_constant_short_and_empty_columns(spark):
 
 def test_quartiles_of_continuous_values_far_from_zero_are_exact(spark, as_if_large):
     values = 1e9 + np.random.default_rng(1).random(2002)
-    summary = profile.describe(frame(spark, {"x": values}), ["x"]).first()
+    summary = profile.describe(Frequencies.of(frame(spark, {"x": values}), ["x"])).first()
     assert [summary.q1, summary.q2, summary.q3] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), abs=2e-7)
     assert summary.std_value == pytest.approx(values.std(ddof=1))
 
@@ -50,7 +51,7 @@ def test_quartiles_of_continuous_values_far_from_zero_are_exact(spark, as_if_lar
     [(SKEWED, [3, 2, 0, 0, 0, 1], (1, 50)), ([0.0] * 9 + [5.0], [10], (0, 5)), ([3.0] * 4, [4], (2.5, 3.5))],
 )
 def test_histogram_chooses_its_bins(spark, values, counts, span):
-    bins = to_pandas(histogram(frame(spark, {"x": values}), ["x"]), "bin_no")
+    bins = to_pandas(histogram(Frequencies.of(frame(spark, {"x": values}), ["x"])), "bin_no")
     assert list(bins["n"]) == counts
     assert (bins["bin_left"].iloc[0], bins["bin_right"].iloc[-1]) == span
 
@@ -103,7 +104,7 @@ def harmonic_digamma(n: int) -> float:
 
 
 def test_digamma(spark):
-    values = spark.range(1, 40).select(digamma(F.col("id"))).collect()
+    values = spark.range(1, 40).selectExpr(digamma_sql("id")).collect()
     assert [value for (value,) in values] == pytest.approx([harmonic_digamma(n) for n in range(1, 40)], abs=1e-9)
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import blobs, frame, load, mean_recall, to_pandas
 from tracegrade.exams import FEATURES
-from tracegrade.models import blocks, forest_growth, gini
 from tracegrade.models.boosting import BoostedTreesClassifier
 from tracegrade.models.deployed import load_forest
 from tracegrade.models.forest import RandomForestClassifier, RandomForestModel
 from tracegrade.plans import scoring
+from tracegrade.solvers import blocks, forest_growth, forest_scoring, gini
 
 INPUTS = ["x0", "x1", "x2", "x3"]
 PHI = ["phi1", "phi2", "phi3"]
@@ -41,7 +41,7 @@ def leaves_by_brute_force(inputs, members, merit, depth, min_leaf):
 def test_a_tree_makes_the_best_weighted_gini_splits_of_its_bootstrap_sample(spark):
     df = frame(spark, blobs(spread=1.7))
     table = to_pandas(df.withColumn("key", F.xxhash64("row_id")), "row_id")
-    copies = gini.Rules(4, 4, 3, 2, 12, 9, np.empty(0)).copies(table["key"].to_numpy(), 0)
+    copies = gini.bootstrap_copies(table["key"].to_numpy(), seed=9, tree=0)
     assert abs(copies.mean() - 1) < 0.15 and abs((copies == 0).mean() - math.exp(-1)) < 0.07
     mass = pd.get_dummies(table["label"]).to_numpy() * copies[:, None].astype(float)
     mass /= mass.sum(axis=0)
@@ -50,7 +50,8 @@ def test_a_tree_makes_the_best_weighted_gini_splits_of_its_bootstrap_sample(spar
         return (mass[members].sum(axis=0) ** 2).sum() / mass[members].sum()
 
     settings = {"numTrees": 1, "maxDepth": 3, "minLeafRows": 12, "inputsPerSplit": 4, "seed": 9}
-    shares = probabilities(RandomForestClassifier(inputCols=INPUTS, classWeight="balanced_subsample", **settings).fit(df), df)
+    classifier = RandomForestClassifier(inputCols=INPUTS, classWeight="balanced_subsample", **settings)
+    shares = probabilities(classifier.fit(df), df)
     for leaf in leaves_by_brute_force(table[INPUTS].to_numpy(), copies > 0, purity, 3, 12):
         np.testing.assert_allclose(shares[leaf] - mass[leaf].sum(axis=0) / mass[leaf].sum(), 0, atol=1e-6)
 
@@ -61,6 +62,7 @@ def test_forest_is_the_same_whether_tasks_or_the_whole_cluster_split_its_nodes(s
     df, classifier = frame(spark, table), RandomForestClassifier(inputCols=INPUTS, numTrees=6, maxDepth=7)
     in_tasks = classifier.fit(df)
     monkeypatch.setattr(forest_growth, "MAX_CROWN_NODES", 200)
+    monkeypatch.setattr(forest_scoring, "ROWS_PER_VOTE", 150)
     across_cluster = classifier.fit(df, {classifier.taskRows: 60})
     assert across_cluster.table.select("stand").distinct().count() > 1 and across_cluster.table.count() > 5
     np.testing.assert_array_equal(probabilities(across_cluster, df), probabilities(in_tasks, df))
@@ -73,7 +75,12 @@ def test_forest_is_the_same_whether_tasks_or_the_whole_cluster_split_its_nodes(s
 
 def test_forests_cut_from_a_larger_one_equal_forests_grown_alone(spark):
     df = frame(spark, blobs(spread=1.5))
-    shapes = [{"numTrees": 12}, {"numTrees": 5, "maxDepth": 3}, {"numTrees": 12, "minSplitRows": 25}, {"numTrees": 4, "minLeafRows": 3}]
+    shapes = [
+        {"numTrees": 12},
+        {"numTrees": 5, "maxDepth": 3},
+        {"numTrees": 12, "minSplitRows": 25},
+        {"numTrees": 4, "minLeafRows": 3},
+    ]
     classifiers = [RandomForestClassifier(inputCols=INPUTS, **shape) for shape in shapes]
     together = RandomForestClassifier.fit_together(classifiers, df)
     predictions = to_pandas(RandomForestModel.predict_together(together, df, ["row_id"]), "row_id")
@@ -100,7 +107,8 @@ def test_boosting_without_overlap_is_textbook_newton_boosting(spark):
 
     df = frame(spark, table)
     settings = {"rounds": 4, "rate": 0.3, "maxDepth": 2, "minLeafRows": 15, "minLeafCurvature": 1e-3}
-    classifier = BoostedTreesClassifier(inputCols=INPUTS, classWeight=[[2, 1.7], [3, 3.1]], overlapRounds=False, **settings)
+    settings |= {"classWeight": [[2, 1.7], [3, 3.1]], "overlapRounds": False}
+    classifier = BoostedTreesClassifier(inputCols=INPUTS, **settings)
     expected = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
     np.testing.assert_allclose(probabilities(classifier.fit(df), df), expected, atol=1e-6)
 
@@ -118,7 +126,8 @@ def test_overlapping_rounds_learn_as_well_and_loss_falls_with_rounds(spark):
 
 def test_boosting_does_not_depend_on_partitioning_and_respects_its_leaf_limit(spark, monkeypatch):
     df = frame(spark, blobs(spread=2))
-    classifier = BoostedTreesClassifier(inputCols=INPUTS, rounds=20, maxDepth=None, maxLeaves=5, rowShare=0.8, inputShare=0.8)
+    settings = {"rounds": 20, "maxDepth": None, "maxLeaves": 5, "rowShare": 0.8, "inputShare": 0.8}
+    classifier = BoostedTreesClassifier(inputCols=INPUTS, **settings)
     in_one_partition = classifier.fit(df)
     for name, value in {"MIN_TASK_ROWS": 50, "_FAN_IN": 3, "_UPDATES_PER_CHECKPOINT": 1}.items():
         monkeypatch.setattr(blocks, name, value)
@@ -131,7 +140,8 @@ def expected_value(nodes, node_id, exam, known):
     if node.left_id == node_id:
         return np.array([node.p1, node.p2, node.p3])
     if node.feature in known:
-        return expected_value(nodes, node.left_id if exam[node.feature] <= node.threshold else node.right_id, exam, known)
+        taken = node.left_id if exam[node.feature] <= node.threshold else node.right_id
+        return expected_value(nodes, taken, exam, known)
     children = (node.left_id, node.right_id)
     return sum(nodes[child].cover * expected_value(nodes, child, exam, known) for child in children) / node.cover
 
@@ -159,7 +169,8 @@ def test_attributions_equal_shapley_values_over_all_coalitions(spark, data_dir):
     explained = to_pandas(model.attributions(frame(spark, exams)), "feature")
     for _, exam in exams.iterrows():
         expected = sum(shapley_by_brute_force(tree, exam.to_dict()) for _, tree in nodes.groupby("tree_id")) / 3
-        np.testing.assert_allclose(np.vstack(explained[explained["row_id"] == exam["row_id"]]["phi"]), expected, atol=1e-12)
+        own = explained[explained["row_id"] == exam["row_id"]]
+        np.testing.assert_allclose(np.vstack(own["phi"]), expected, atol=1e-12)
 
 
 def test_attributions_add_up_to_the_probabilities_and_average_to_the_importances(spark, hostile_dir):
@@ -173,3 +184,21 @@ def test_attributions_add_up_to_the_probabilities_and_average_to_the_importances
     np.testing.assert_allclose(ranked[["mean_abs_1", "mean_abs_2", "mean_abs_3"]], means, atol=1e-12)
     np.testing.assert_allclose(ranked["importance"], sorted(means.sum(axis=1), reverse=True), atol=1e-12)
     assert set(ranked["n"]) == {len(graded)} and set(ranked["feature"]) == set(FEATURES)
+
+
+def test_boosting_survives_losing_its_cached_blocks(spark, monkeypatch):
+    df, classifier = frame(spark, blobs()), BoostedTreesClassifier(inputCols=INPUTS, rounds=22, rowShare=0.8)
+    undisturbed, run_pass = classifier.fit(df), blocks.Blocks.reduce
+
+    def run_pass_after_a_loss(*arguments):
+        # Dropping the blocks behind Spark's back leaves it where the loss of their executors would.
+        master = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            master.removeRdd(rdd_id, True)
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "reduce", run_pass_after_a_loss)
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 200)
+    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
+    np.testing.assert_array_equal(classifier.fit(df).arrays["values"], undisturbed.arrays["values"])
+    assert not spark._jsc.getPersistentRDDs()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracegrade.features.stage import Setting, Stage
-from tracegrade.functions.columns import column, require_columns
+from tracegrade.functions.columns import column, constants, require_columns
 from tracegrade.operators.text_sheets import text_frequencies
 from tracegrade.runtime.bounds import collect_bounded
 
@@ -38,7 +38,7 @@ class CategoryModel(Model, Stage):
     commonest = Setting("the value that fills the gaps of each column")
 
     def known(self, name: str) -> Column:
-        return F.lit(self.settings.categories[name]).cast("array<string>")
+        return constants(self.settings.categories[name])
 
     def filled(self, name: str) -> Column:
         return F.coalesce(column(name).cast("string"), F.lit(self.settings.commonest[name]))

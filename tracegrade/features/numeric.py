@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -12,25 +13,34 @@ from pyspark.sql import functions as F
 
 from tracegrade.features import power
 from tracegrade.features.stage import Setting, Stage
-from tracegrade.functions.columns import double_sql, number_sql, numbers, pick, quoted, require_columns
+from tracegrade.functions.columns import constants, double_sql, number_sql, numbers, pick, quoted, require_columns
 from tracegrade.functions.numeric import clip_sql
 from tracegrade.operators.cleaning import replace_columns
-from tracegrade.operators.frequencies import FENCE_FACTOR, cumulative, fences, frequencies, statistics
-from tracegrade.runtime.storage import checkpoint
+from tracegrade.operators.frequencies import FENCE_FACTOR, Frequencies, fences
 
 IMPUTE, POWER, CLIP, SCALE = "impute", "power", "clip", "scale"
 
 Learned = dict[str, list[float]]
 
 
-def _statistics(counts: DataFrame, *names: str) -> Learned:
-    rows = statistics(cumulative(counts)).select("column_name", *names).collect()
-    return {name: values for name, *values in rows}
+def _learn_medians(values: Frequencies, _: SimpleNamespace) -> Learned:
+    return values.learn("q2")
 
 
-def _learn_fences(counts: DataFrame, settings: SimpleNamespace) -> Learned:
-    quartiles = _statistics(counts, "q1", "q3")
-    return {name: list(fences(q1, q3, settings.fenceFactor)) for name, (q1, q3) in quartiles.items()}
+def _learn_powers(values: Frequencies, _: SimpleNamespace) -> Learned:
+    return {name: [fit.power] for name, fit in power.fit_powers(values).items()}
+
+
+def _learn_fences(values: Frequencies, settings: SimpleNamespace) -> Learned:
+    return {name: list(fences(q1, q3, settings.fenceFactor)) for name, (q1, q3) in values.learn("q1", "q3").items()}
+
+
+def _learn_moments(values: Frequencies, _: SimpleNamespace) -> Learned:
+    return values.learn("mean_value", "m2")
+
+
+def _impute_sql(value: str, median: float) -> str:
+    return f"coalesce({value}, {double_sql(median)})"
 
 
 def _scale_sql(value: str, mean: float, variance: float) -> str:
@@ -40,27 +50,22 @@ def _scale_sql(value: str, mean: float, variance: float) -> str:
 class _Step(NamedTuple):
     """How a step learns from a frequency table, applies, and treats a column that had no training values."""
 
-    learn: Callable[[DataFrame, SimpleNamespace], Learned]
+    learn: Callable[[Frequencies, SimpleNamespace], Learned]
     apply: Callable[..., str]
     unlearned: str = "{value}"
 
+    def sql(self, value: str, learned: list[float] | None) -> str:
+        return self.unlearned.format(value=value) if learned is None else self.apply(value, *learned)
+
 
 _STEPS = {
-    IMPUTE: _Step(
-        lambda counts, _: _statistics(counts, "q2"), lambda value, median: f"coalesce({value}, {double_sql(median)})"
-    ),
-    POWER: _Step(
-        lambda counts, _: {name: [fit.power] for name, fit in power.fit_powers(counts).items()}, power.transform_sql
-    ),
+    IMPUTE: _Step(_learn_medians, _impute_sql),
+    POWER: _Step(_learn_powers, power.transform_sql),
     CLIP: _Step(_learn_fences, clip_sql),
-    SCALE: _Step(lambda counts, _: _statistics(counts, "mean_value", "m2"), _scale_sql, "double(NULL)"),
+    SCALE: _Step(_learn_moments, _scale_sql, "double(NULL)"),
 }
 
 
-def _step_sql(step: str, value: str, parameters: list[float] | None) -> str:
-    return _STEPS[step].unlearned.format(value=value) if parameters is None else _STEPS[step].apply(value, *parameters)
-
-
 class _NumericSettings(Stage):
     inputCols = Setting("the numeric or boolean columns, which are replaced in place")
     steps = Setting("any of impute, power, clip and scale, in the order they apply", [SCALE])
@@ -86,19 +91,20 @@ class NumericPreprocessor(Estimator, _NumericSettings):
         if steps == [SCALE]:
             return NumericModel(inputCols=columns, steps=steps, learned=[_moments(dataset, columns)])
 
-        counts, learned = frequencies(dataset, columns, keep_missing=True), []
-        for step in steps:
-            counts = checkpoint(counts)
-            learned.append(_STEPS[step].learn(counts, settings))
-            counts = _apply_to_counts(counts, columns, step, learned[-1])
+        values, learned = Frequencies.of(dataset, columns), []
+        for step in map(_STEPS.get, steps):
+            values = values.stored()
+            learned.append(step.learn(values, settings))
+            values = _after(values, step, learned[-1])
         return NumericModel(inputCols=columns, steps=steps, learned=learned)
 
 
-def _apply_to_counts(counts: DataFrame, columns: list[str], step: str, learned: Learned) -> DataFrame:
-    position = F.array_position(F.lit(columns).cast("array<string>"), F.col("column_name")).cast("int")
-    cases = [f"WHEN {at} THEN {_step_sql(step, 'value', learned.get(name))}" for at, name in enumerate(columns, 1)]
-    mapped = F.expr(f"CASE position WHEN 0 THEN value {' '.join(cases)} END")
-    return counts.withColumn("position", position).withColumn("value", mapped).drop("position")
+def _after(values: Frequencies, step: _Step, learned: Learned) -> Frequencies:
+    """The frequencies as the step leaves them. A value may now be listed twice, which no step minds."""
+    position = F.array_position(constants(values.columns), F.col("column_name"))
+    cases = [f"WHEN {at} THEN {step.sql('value', learned.get(name))}" for at, name in enumerate(values.columns, 1)]
+    mapped = F.expr(f"CASE position WHEN 0 THEN value {' '.join(cases)} END AS value")
+    return replace(values, counts=values.counts.withColumn("position", position).select("column_name", mapped, "n"))
 
 
 def _moments(df: DataFrame, columns: list[str]) -> Learned:
@@ -126,6 +132,6 @@ class NumericModel(Model, _NumericSettings):
         result = replace_columns(dataset, {name: number_sql(name) for name in settings.inputCols})
         for step, learned in zip(settings.steps, settings.learned):
             result = replace_columns(
-                result, {name: _step_sql(step, quoted(name), learned.get(name)) for name in settings.inputCols}
+                result, {name: _STEPS[step].sql(quoted(name), learned.get(name)) for name in settings.inputCols}
             )
         return result

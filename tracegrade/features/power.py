@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracegrade.functions.columns import double_sql
+from tracegrade.operators.frequencies import Frequencies
 from tracegrade.runtime.bounds import local_table
 
 # The search runs over asinh(power), since a column that is almost always 0 needs a power of minus millions.
@@ -32,12 +33,12 @@ def transform_sql(value: str, power: float) -> str:
     return value if power == 1 else f"IF({value} >= 0, {branch(power)}, -{branch(2 - power)})"
 
 
-def fit_powers(counts: DataFrame) -> dict[str, PowerFit]:
-    """The best power of each column of a stored frequency table; 1 for a constant.
+def fit_powers(values: Frequencies) -> dict[str, PowerFit]:
+    """The best power of each column of a stored frequency table; 1 for a constant or empty column.
 
     Each pass scores a grid of powers for all columns at once, and only one variance per power comes back.
     """
-    logs = counts.where("value IS NOT NULL").withColumn("magnitude", F.log1p(F.abs("value")))
+    logs = values.present.withColumn("magnitude", F.log1p(F.abs("value")))
     outline = logs.groupBy("column_name").agg(
         F.sum("n").alias("n"),
         F.min("value").alias("low"),
@@ -45,7 +46,7 @@ def fit_powers(counts: DataFrame) -> dict[str, PowerFit]:
         F.expr("sum(n * signum(value) * magnitude) AS jacobian"),
     )
     columns = {row.column_name: row for row in outline.collect()}
-    fits = {name: PowerFit(row.n, 1.0, None) for name, row in columns.items()}
+    fits = {name: PowerFit(columns[name].n if name in columns else 0, 1.0, None) for name in values.columns}
     centres = {name: 0.0 for name, row in columns.items() if row.low < row.high}
     step = _FIRST_HALF_WIDTH
     for _ in range(_PASSES if centres else 0):

@@ -6,12 +6,15 @@ over dozens of columns are planned much faster from text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PLAIN_TEXT = re.compile(r"[\w /?-]*")
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job or model needs."""
@@ -55,9 +58,21 @@ def numbers(names: Sequence[str]) -> Column:
 
 def present(*names: str) -> Column:
     """True where none of the numeric columns is null or NaN. The null tests reach the file scan."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(quoted, names)))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND NOT isnan(double({name}))" for name in map(quoted, names)))
+
+
+def text_sql(text: str) -> str:
+    """A literal for any text. All but plain words go in hexadecimal, since escaping rules vary by session."""
+    return f"'{text}'" if _PLAIN_TEXT.fullmatch(text) else f"string(X'{text.encode().hex()}')"
+
+
+def constants(values: Sequence[Any]) -> Column:
+    """A short list as an array literal."""
+    if all(isinstance(value, str) for value in values):
+        return F.expr(f"CAST(array({', '.join(map(text_sql, values))}) AS array<string>)")
+    return F.lit(list(values))
 
 
 def pick(values: Sequence[Any], position: Column | str) -> Column:
     """The entry of a short constant list at ``position``, counted from 0."""
-    return F.get(F.lit(list(values)), position)
+    return F.get(constants(values), position)

@@ -19,12 +19,16 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def digamma(x: Column) -> Column:
-    """The digamma function of a positive number, by recurrence and the asymptotic series."""
-    far = x + float(_DIGAMMA_SHIFT)
-    inverse_square = F.pow(far, -2)
-    tail = inverse_square * (1 / 12 - inverse_square * (1 / 120 - inverse_square / 252))
-    return F.log(far) - 0.5 / far - tail - sum(1.0 / (x + step) for step in range(_DIGAMMA_SHIFT))
+def sum_arrays(name: str, length: int) -> Column:
+    """Aggregate a column of short arrays to their element-wise sum, under the same name."""
+    return F.expr(f"array({', '.join(f'sum({name}[{at}])' for at in range(length))}) AS {name}")
+
+
+def digamma_sql(x: str) -> str:
+    """SQL for the digamma function of a positive number, by recurrence and the asymptotic series."""
+    far = f"({x} + {_DIGAMMA_SHIFT}D)"
+    series = f"ln({far}) - 0.5D / {far} - pow({far}, -2) / 12 + pow({far}, -4) / 120 - pow({far}, -6) / 252"
+    return f"({series}{''.join(f' - 1 / ({x} + {step}D)' for step in range(_DIGAMMA_SHIFT))})"
 
 
 def clip_sql(value: str, low: float, high: float) -> str:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import Any, Self
 
@@ -22,53 +21,12 @@ from pyspark.sql import functions as F
 
 from tracegrade.features.stage import Setting, Stage
 from tracegrade.functions.columns import numbers, pick, require_columns
+from tracegrade.operators.resampling import rebalance
 from tracegrade.runtime.arrays import from_matrix, pack, to_matrix, unpack
-from tracegrade.runtime.bounds import MAX_CLASSES, broadcast_checked, collect_bounded, local_table
-from tracegrade.runtime.shipping import ship_package
+from tracegrade.runtime.bounds import broadcast_checked, local_table
+from tracegrade.solvers.training_set import UNWEIGHTED, TrainingSet
 
 PREDICTED, PROBABILITY = "predicted", "probability"
-UNWEIGHTED, BALANCED = "none", "balanced"
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows as ``(key, label, vector)``: a hash of the key, the class's position and the inputs."""
-
-    source: DataFrame
-    rows: DataFrame
-    columns: list[str]
-    classes: list[Any]
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str], label: str, key: str) -> TrainingSet:
-        require_columns(df, [*columns, label, key], "the columns to train on")
-        source = df.dropna(subset=[label])
-        incomplete = F.count_if(F.exists(numbers(columns), lambda value: value.isNull()))
-        tally = sorted(collect_bounded(source.groupBy(label).agg(F.count("*"), incomplete), MAX_CLASSES, "classes"))
-        if not tally:
-            raise ValueError("There are no labelled rows to train on.")
-        classes, sizes, gaps = map(list, zip(*tally))
-        if any(gaps):
-            raise ValueError(f"{sum(gaps)} training rows have a missing input; impute or drop them first.")
-        ship_package(df.sparkSession)
-        position = F.array_position(F.lit(classes), F.col(label)) - 1
-        rows = source.select(F.xxhash64(key).alias("key"), position.cast("short").alias("label"), numbers(columns).alias("vector"))
-        return cls(source, rows, list(columns), classes, np.array(sizes))
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.sizes.sum())
-
-    def class_weights(self, choice: str | Sequence[Sequence[Any]]) -> np.ndarray:
-        """A weight per class for ``none``, ``balanced`` or a list of ``[label, weight]`` pairs."""
-        if choice == UNWEIGHTED:
-            return np.ones(len(self.classes))
-        if choice == BALANCED:
-            return self.n_rows / (len(self.classes) * self.sizes)
-        if isinstance(choice, str):
-            raise ValueError(f"Unknown class weighting {choice!r}.")
-        return np.array([dict(choice).get(label, 1.0) for label in self.classes], float)
 
 
 class _Inputs(Stage):
@@ -76,9 +34,17 @@ class _Inputs(Stage):
     keyCol = Setting("a column that identifies each row; random choices are drawn from it", "row_id")
 
 
+def _training_rows(settings: SimpleNamespace) -> tuple:
+    seed = settings.seed if settings.resampling else None
+    return tuple(settings.inputCols), settings.labelCol, settings.keyCol, settings.resampling, seed
+
+
 class Classifier(Estimator, _Inputs):
+    """The base of the estimators."""
+
     labelCol = Setting("the label column", "label")
     classWeight = Setting("none, balanced, or a list of [label, weight] pairs", UNWEIGHTED)
+    resampling = Setting("bootstrap or smote to balance the classes first; it only ever touches training rows")
     seed = Setting("the seed of every random choice", 0)
 
     @classmethod
@@ -88,12 +54,14 @@ class Classifier(Estimator, _Inputs):
 
     @classmethod
     def fit_together(cls, classifiers: Sequence[Self], df: DataFrame) -> list[ClassifierModel]:
-        """Fit classifiers of this type that read the same columns, for little more than the cost of one."""
+        """Fit classifiers of this type that train on the same rows, sharing their passes over them."""
         variants = [classifier.settings for classifier in classifiers]
-        readings = {(tuple(variant.inputCols), variant.labelCol, variant.keyCol) for variant in variants}
-        if len(readings) != 1:
-            raise ValueError("Classifiers that are fitted together must read the same columns.")
-        columns, label, key = readings.pop()
+        if len({_training_rows(variant) for variant in variants}) != 1:
+            raise ValueError("Classifiers that are fitted together must read and resample the same columns.")
+        columns, label, key, resampling, seed = _training_rows(variants[0])
+        require_columns(df, [*columns, label, key], "the columns to train on")
+        if resampling:
+            df = rebalance(df, resampling, columns, label, key, seed)
         training = TrainingSet.of(df, columns, label, key)
         models = cls._train(training, variants)
         return [model._set(inputCols=list(columns), keyCol=key, classes=training.classes) for model in models]
@@ -106,6 +74,8 @@ class Classifier(Estimator, _Inputs):
 
 
 class ClassifierModel(Model, _Inputs):
+    """The base of the fitted models."""
+
     classes = Setting("the sorted labels that the probabilities refer to")
 
     @abstractmethod

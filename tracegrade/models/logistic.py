@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,62 +10,16 @@ from pyspark.sql import functions as F
 
 from tracegrade.features.stage import Setting
 from tracegrade.functions.columns import double_sql, number_sql
-from tracegrade.models.base import PREDICTED, PROBABILITY, Classifier, ClassifierModel, TrainingSet, likeliest
-from tracegrade.models.blocks import Block, Blocks, Sums
-from tracegrade.models.newton import Loss, Solution, minimize
+from tracegrade.models.base import PREDICTED, PROBABILITY, Classifier, ClassifierModel, likeliest
+from tracegrade.solvers.blocks import Blocks
+from tracegrade.solvers.log_loss import BinaryLoss, SoftmaxLoss
+from tracegrade.solvers.newton import Loss, Solution, minimize
+from tracegrade.solvers.training_set import TrainingSet
 
 MULTINOMIAL, ONE_VS_REST = "multinomial", "ovr"
 
-# Scores are summed at this fraction of their size, which is exact and cannot overflow for any finite reading.
-_HEADROOM = 2.0**-64
-
-
-def with_intercept(block: Block) -> np.ndarray:
-    return np.column_stack([block["inputs"], np.ones(len(block["inputs"]))])
-
-
-@dataclass(frozen=True)
-class SoftmaxLoss:
-    """Log loss weighted by class. Parameters are, class after class, the coefficients and the intercept."""
-
-    weights: tuple[float, ...]
-    width: int
-    intercept_penalty: float = 0.0
-    design: Callable[[Block], np.ndarray] = with_intercept
-
-    def derivatives(self, matrix: np.ndarray, block: Block, theta: np.ndarray) -> Sums:
-        classes = np.arange(len(self.weights))
-        weight, truth = np.array(self.weights)[block["label"]], block["label"] == classes[:, None]
-        scores = theta.reshape(len(classes), -1) @ matrix.T
-        scores -= scores.max(axis=0)
-        log_shares = scores - np.log(np.exp(scores).sum(axis=0))
-        shares = np.exp(log_shares)
-        hessian = np.block(
-            [[(matrix.T * (weight * shares[a] * ((a == b) - shares[b]))) @ matrix for b in classes] for a in classes]
-        )
-        return -(weight * truth * log_shares).sum(), ((weight * (shares - truth)) @ matrix).ravel(), hessian
-
-    def penalty(self) -> np.ndarray:
-        # Softmax ignores a common shift of the intercepts; penalizing their sum picks the one where it is 0.
-        intercepts = np.tile(np.arange(self.width + 1) == self.width, len(self.weights))
-        return np.diag(np.where(intercepts, self.intercept_penalty, 1.0)) + np.outer(intercepts, intercepts)
-
-
-@dataclass(frozen=True)
-class _BinaryLoss:
-    positive: int
-    weights: tuple[float, ...]
-    width: int
-    design: Callable[[Block], np.ndarray] = with_intercept
-
-    def derivatives(self, matrix: np.ndarray, block: Block, theta: np.ndarray) -> Sums:
-        weight, sign = np.array(self.weights)[block["label"]], np.where(block["label"] == self.positive, 1.0, -1.0)
-        losses = np.logaddexp(0, -sign * (matrix @ theta))
-        doubt = -np.expm1(-losses)
-        return weight @ losses, -(weight * sign * doubt) @ matrix, (matrix.T * (weight * doubt * (1 - doubt))) @ matrix
-
-    def penalty(self) -> np.ndarray:
-        return np.diag([1.0] * self.width + [0.0])
+# Scores are summed in this unit. Dividing by a power of two is exact, and no finite reading can then overflow.
+_SCORE_UNIT = 2.0**64
 
 
 class LogisticClassifier(Classifier):
@@ -80,30 +32,32 @@ class LogisticClassifier(Classifier):
 
     @classmethod
     def _train(cls, training: TrainingSet, variants: list[SimpleNamespace]) -> list[LinearModel]:
-        width = len(training.columns)
-
-        def losses(variant: SimpleNamespace) -> list[Loss]:
-            weights = tuple(variant.cost * training.class_weights(variant.classWeight))
-            if variant.strategy == MULTINOMIAL:
-                return [SoftmaxLoss(weights, width)]
-            if variant.strategy == ONE_VS_REST:
-                return [_BinaryLoss(positive, weights, width) for positive in range(len(weights))]
-            raise ValueError(f"Unknown strategy {variant.strategy!r}.")
-
-        def model(variant: SimpleNamespace, parts: list[Solution]) -> LinearModel:
-            theta = np.concatenate([part.theta for part in parts]).reshape(-1, width + 1)
-            return LinearModel(
-                coefficients=theta[:, :width].tolist(),
-                intercepts=theta[:, width].tolist(),
-                strategy=variant.strategy,
-                objective=sum(part.objective for part in parts),
-                iterations=[part.iterations for part in parts],
-            )
-
-        starts = {loss: np.zeros(len(loss.penalty())) for variant in variants for loss in losses(variant)}
+        losses = [_losses(training, variant) for variant in variants]
+        starts = {loss: np.zeros(len(loss.penalty())) for own in losses for loss in own}
         with Blocks(training) as blocks:
             solved = minimize(blocks, starts, min(it.tol for it in variants), max(it.maxIter for it in variants))
-        return [model(variant, [solved[loss] for loss in losses(variant)]) for variant in variants]
+        return [_model(training, it.strategy, [solved[loss] for loss in own]) for it, own in zip(variants, losses)]
+
+
+def _losses(training: TrainingSet, settings: SimpleNamespace) -> list[Loss]:
+    weights, width = tuple(settings.cost * training.class_weights(settings.classWeight)), len(training.columns)
+    if settings.strategy == MULTINOMIAL:
+        return [SoftmaxLoss(weights, width)]
+    if settings.strategy == ONE_VS_REST:
+        return [BinaryLoss(positive, weights, width) for positive in range(len(weights))]
+    raise ValueError(f"Unknown strategy {settings.strategy!r}.")
+
+
+def _model(training: TrainingSet, strategy: str, solutions: list[Solution]) -> LinearModel:
+    theta = np.concatenate([solution.theta for solution in solutions]).reshape(len(training.classes), -1)
+    return LinearModel(
+        coefficients=theta[:, :-1].tolist(),
+        intercepts=theta[:, -1].tolist(),
+        strategy=strategy,
+        objective=sum(solution.objective for solution in solutions),
+        iterations=[solution.iterations for solution in solutions],
+        trainingRows=training.n_rows,
+    )
 
 
 class LinearModel(ClassifierModel):
@@ -115,21 +69,26 @@ class LinearModel(ClassifierModel):
     strategy = Setting("multinomial for softmax, or ovr for sigmoids scaled to sum to 1", MULTINOMIAL)
     objective = Setting("the minimized total of loss and penalty")
     iterations = Setting("the passes taken; with ovr, by each class's model")
+    trainingRows = Setting("the number of rows fitted")
 
-    def _score(self, df: DataFrame) -> DataFrame:
+    def _scores_sql(self) -> list[str]:
         settings = self.settings
         centres = settings.centres or [0.0] * len(settings.inputCols)
-        inputs = [f"({number_sql(name)} - {double_sql(centre)})" for name, centre in zip(settings.inputCols, centres)]
-        scores = {
-            f"_score_{at}": " + ".join(f"{double_sql(weight * _HEADROOM)} * {term}" for weight, term in zip([*row, intercept], [*inputs, "1"]))
-            for at, (row, intercept) in enumerate(zip(settings.coefficients, settings.intercepts))
-        }
-        scored, full_size = df.withColumns({name: F.expr(score) for name, score in scores.items()}), double_sql(1 / _HEADROOM)
-        if settings.strategy == ONE_VS_REST:
+        terms = [f"({number_sql(name)} - {double_sql(centre)})" for name, centre in zip(settings.inputCols, centres)]
+        return [
+            " + ".join(f"{double_sql(weight / _SCORE_UNIT)} * {term}" for weight, term in zip(weights, [*terms, "1"]))
+            for weights in np.column_stack([settings.coefficients, settings.intercepts])
+        ]
+
+    def _score(self, df: DataFrame) -> DataFrame:
+        scores = {f"_score_{at}": F.expr(score) for at, score in enumerate(self._scores_sql())}
+        unit, listed = double_sql(_SCORE_UNIT), f"array({', '.join(scores)})"
+        scored = df.withColumns(scores)
+        if self.settings.strategy == ONE_VS_REST:
+            # Sigmoids scaled to sum to 1 are the softmax of their logarithms.
             log_sigmoid = "IF({0} < 0, {0}, 0) - log1p(exp(-abs({0}) * {1})) / {1}"
-            scored = scored.withColumns({name: F.expr(log_sigmoid.format(name, full_size)) for name in scores})
-        listed = f"array({', '.join(scores)})"
-        odds = {name: F.expr(f"exp(({name} - array_max({listed})) * {full_size})") for name in scores}
+            scored = scored.withColumns({name: F.expr(log_sigmoid.format(name, unit)) for name in scores})
+        odds = {name: F.expr(f"exp(({name} - array_max({listed})) * {unit})") for name in scores}
         shares = ", ".join(f"{name} / ({' + '.join(scores)})" for name in scores)
         return (
             scored.withColumns({PREDICTED: likeliest(F.expr(listed)), **odds})

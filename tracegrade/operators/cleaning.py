@@ -19,7 +19,7 @@ from tracegrade.functions.headers import (
     target_by_name,
 )
 from tracegrade.functions.numeric import clip_sql
-from tracegrade.operators.frequencies import FENCE_FACTOR, cumulative, fences, frequencies, statistics
+from tracegrade.operators.frequencies import FENCE_FACTOR, Frequencies, fences
 
 # Quartiles of fewer values than this are too unsteady to clip by.
 MIN_VALUES_TO_WINSORIZE = 20
@@ -124,9 +124,8 @@ def winsorize(
 
     A mostly-zero column has no interquartile range and becomes constant, unless ``keep_rare_events`` is set.
     """
-    summary = statistics(cumulative(frequencies(df, columns))).select("column_name", "n", "q1", "q3")
     capped = {name: number_sql(name) for name in columns}
-    for name, n, q1, q3 in summary.collect():
+    for name, (n, q1, q3) in Frequencies.of(df, columns).learn("n", "q1", "q3").items():
         if n >= min_values and not (keep_rare_events and q1 == q3):
             capped[name] = clip_sql(number_sql(name), *fences(q1, q3, factor))
     return replace_columns(df, capped)

@@ -8,6 +8,8 @@ continuous ones. Spark's own exact ``percentile`` would gather all distinct valu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tracegrade.functions.columns import numbers, pick
 from tracegrade.operators.ordering import running_totals
 from tracegrade.runtime.bounds import MAX_CLASSES, collect_bounded
+from tracegrade.runtime.storage import checkpoint
 
 # How many interquartile ranges beyond the quartiles a value must lie to be an outlier.
 FENCE_FACTOR = 1.5
@@ -23,61 +26,85 @@ FENCE_FACTOR = 1.5
 _QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 
-def frequencies(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), keep_missing: bool = False
-) -> DataFrame:
-    """Count the values of numeric columns: ``(*by, column_name, value, n)``."""
-    cells = df.select(*by, F.posexplode(numbers(columns)).alias("position", "value"))
-    if not keep_missing:
-        cells = cells.where(F.col("value").isNotNull())
-    counts = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("n"))
-    return counts.select(*by, pick(columns, "position").cast("string").alias("column_name"), "value", "n")
-
-
-def cumulative(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put a frequency table in value order, adding ``n_before``, ``n_total`` and the column's ``mean``."""
-    weighted = counts.where(F.col("value").isNotNull()).withColumn("mass", F.col("value") * F.col("n"))
-    totals = running_totals(weighted, [*by, "column_name"], ["value"], ["n", "mass"])
-    return totals.selectExpr(*counts.columns, "n_before", "n_total", "mass_total / n_total AS mean")
-
-
-def quantile(share: float) -> Column:
-    """Aggregate a cumulative table to the quantile interpolated at position ``share * (n - 1)``."""
+@dataclass(frozen=True)
+class Frequencies:
+    """How often each value of some numeric columns occurs: ``counts`` has ``(*by, column_name, value, n)``."""
+
+    counts: DataFrame
+    columns: Sequence[str]
+    by: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Frequencies:
+        """Count a table's values, per ``by`` group. Null and NaN are counted together, as a null value."""
+        cells = df.select(*by, F.posexplode(numbers(columns)).alias("position", "value"))
+        counts = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("n"))
+        return cls(counts.select(*by, pick(columns, "position").alias("column_name"), "value", "n"), columns, by)
+
+    @property
+    def keys(self) -> list[str]:
+        return ["column_name", *self.by]
+
+    @property
+    def present(self) -> DataFrame:
+        return self.counts.where(F.col("value").isNotNull())
+
+    def stored(self) -> Frequencies:
+        """Count now, so that several reports share the one scan."""
+        return replace(self, counts=checkpoint(self.counts))
+
+    def only(self, columns: Sequence[str]) -> Frequencies:
+        return replace(self, counts=self.counts.where(F.col("column_name").isin(list(columns))), columns=columns)
+
+    def pooled(self) -> Frequencies:
+        """The counts of all groups together."""
+        return replace(self, counts=self.counts.groupBy("column_name", "value").agg(F.sum("n").alias("n")), by=())
+
+    @cached_property
+    def ordered(self) -> DataFrame:
+        """The present values with ``n_before``, the count of smaller ones, ``n_total`` and their ``mean``."""
+        weighted = self.present.withColumn("mass", F.col("value") * F.col("n"))
+        totals = running_totals(weighted, self.keys, ["value"], ["n", "mass"])
+        return totals.selectExpr(*self.counts.columns, "n_before", "n_total", "mass_total / n_total AS mean")
+
+    def statistics(self) -> DataFrame:
+        """One row per column and group that has values.
+
+        Gives ``n``, ``n_distinct``, the extremes, mean, sample standard deviation, quartiles ``q1`` to ``q3`` and
+        central moments ``m2`` to ``m4``. A constant column has exactly no spread, free of rounding noise.
+        """
+        constant = "min(value) = max(value)"
+        summary = self.ordered.groupBy(*self.keys).agg(
+            F.max("n_total").alias("n"),
+            F.count("*").alias("n_distinct"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.expr(f"IF({constant}, min(value), max(mean)) AS mean_value"),
+            *[_quantile(share).alias(name) for name, share in _QUARTILES.items()],
+            *[F.expr(f"IF({constant}, 0D, sum(n * pow(value - mean, {k})) / sum(n)) AS m{k}") for k in (2, 3, 4)],
+        )
+        return summary.withColumn("std_value", F.expr("sqrt(try_divide(m2 * n, n - 1))"))
+
+    def learn(self, *names: str) -> dict[str, list]:
+        """The named statistics of each column that has values, over all groups together."""
+        summary = (self.pooled() if self.by else self).statistics()
+        return {column: values for column, *values in summary.select("column_name", *names).collect()}
+
+
+def _quantile(share: float) -> Column:
+    """Aggregate ordered counts to the quantile that is interpolated at position ``share * (n - 1)``."""
     position = f"{share}D * (n_total - 1)"
     below = f"max(IF(n_before <= floor({position}), value, NULL))"
     above = f"max(IF(n_before <= ceil({position}), value, NULL))"
     return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
 
-def statistics(ordered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce a cumulative table to one row per column.
-
-    Gives ``n``, ``n_distinct``, the extremes, mean, sample standard deviation, quartiles ``q1`` to ``q3`` and
-    central moments ``m2`` to ``m4``. A constant column has exactly no spread, free of rounding noise.
-    """
-    constant = "min(value) = max(value)"
-    moments = [
-        F.expr(f"IF({constant}, 0D, sum(n * pow(value - mean, {power})) / sum(n)) AS m{power}")
-        for power in (2, 3, 4)
-    ]
-    summary = ordered.groupBy(*by, "column_name").agg(
-        F.max("n_total").alias("n"),
-        F.count("*").alias("n_distinct"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.expr(f"IF({constant}, min(value), max(mean)) AS mean_value"),
-        *[quantile(share).alias(name) for name, share in _QUARTILES.items()],
-        *moments,
-    )
-    return summary.withColumn("std_value", F.expr("sqrt(try_divide(m2 * n, n - 1))"))
-
-
 def fences(q1: Any, q3: Any, factor: float = FENCE_FACTOR) -> tuple[Any, Any]:
     """The lower and upper outlier fence for quartiles given as numbers or as Columns."""
     return q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
 
 
 def class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
-    """Rows per non-null label, in ascending label order."""
-    counts = df.where(F.col(label).isNotNull()).groupBy(label).count()
+    """Rows per label that is not missing, in ascending label order."""
+    counts = df.select(label).dropna().groupBy(label).count()
     return dict(sorted(map(tuple, collect_bounded(counts, MAX_CLASSES, f"classes in {label}"))))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracegrade.operators.frequencies import cumulative, frequencies, statistics
+from tracegrade.operators.frequencies import Frequencies
 from tracegrade.runtime.bounds import lookup_side
 from tracegrade.runtime.storage import checkpoint
 
@@ -21,18 +19,18 @@ _RANGE = [
 _FREEDMAN_DIACONIS = "IF(q1 = q3, 1, ceil((max_value - min_value) / (2 * (q3 - q1) * pow(n, -1D / 3))))"
 
 
-def histogram(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int | None = None) -> DataFrame:
+def histogram(values: Frequencies, bins: int | None = None) -> DataFrame:
     """``(column_name, *by, bin_no, bin_left, bin_right, n)``, each group binned over its own range.
 
     Without ``bins``, the Freedman-Diaconis rule chooses their number. The last bin includes the maximum, and
     a constant is centred in a range of width 1.
     """
-    keys = ["column_name", *by]
+    keys = values.keys
     if bins is None:
-        counts = cumulative(frequencies(df, columns, by), by)
-        summary = statistics(counts, by).withColumn("bins", F.expr(_FREEDMAN_DIACONIS))
+        counts = values.ordered
+        summary = values.statistics().withColumn("bins", F.expr(_FREEDMAN_DIACONIS))
     else:
-        counts = checkpoint(frequencies(df, columns, by))
+        counts = values.stored().present
         extremes = counts.groupBy(*keys).agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
         summary = extremes.withColumn("bins", F.lit(bins).cast("long"))
     axes = checkpoint(summary.selectExpr(*keys, *_RANGE, "bins"))

@@ -22,12 +22,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracegrade.functions.columns import numbers, pick
-from tracegrade.functions.numeric import digamma
+from tracegrade.functions.numeric import digamma_sql
 from tracegrade.functions.randomness import gaussian
 from tracegrade.operators.profile import filled_counts, for_every_column
 from tracegrade.runtime.arrays import regroup, to_vector
 from tracegrade.runtime.bounds import MAX_CLASSES, collect_bounded, local_table
-from tracegrade.runtime.parallel import shuffle_width
+from tracegrade.runtime.parallel import shuffle_width, spread
 from tracegrade.runtime.shipping import ship_package
 from tracegrade.runtime.storage import materialize
 
@@ -160,7 +160,8 @@ def mutual_information(
         f"feature int, {label} {dict(df.dtypes)[label]}, class_no int, size long, k int",
     )
     points = (
-        df.select(key, label, F.posexplode(numbers(columns)).alias("feature", "value"))
+        spread(df.select(key, label, numbers(columns).alias("_values")))
+        .select(key, label, F.posexplode("_values").alias("feature", "value"))
         .where("value IS NOT NULL")
         .join(F.broadcast(classes), ["feature", label])
         .withColumns({"value": F.col("value") + 0.0, "noise": gaussian("ties", seed, key, "feature")})
@@ -172,11 +173,10 @@ def mutual_information(
     runs = materialize(ordered.mapInArrow(cut, _RUNS), "runs")
 
     nearer = runs.select("feature", F.inline("tally")).union(_edge_counts(runs).withColumn("weight", F.lit(1)))
-    crowding = -F.col("weight") * digamma(F.greatest("m", F.lit(1)))
-    expected = F.col("size") * (digamma(F.col("k")) - digamma(F.col("size")))
-    terms = classes.select("feature", "size", expected.alias("term")).union(nearer.select("feature", F.lit(0), crowding))
-    totals = terms.groupBy("feature").agg(F.sum("size").alias("n"), F.sum("term").alias("total"))
+    crowding = nearer.selectExpr("feature", "0 AS size", f"-weight * {digamma_sql('greatest(m, 1)')} AS term")
+    expected = classes.selectExpr("feature", "size", f"size * ({digamma_sql('k')} - {digamma_sql('size')})")
+    totals = crowding.union(expected).groupBy("feature").agg(F.sum("size").alias("n"), F.sum("term").alias("total"))
     # Rounding removes the trace that the order of summation leaves, so reruns agree.
-    information = F.round(F.greatest(F.lit(0.0), digamma(F.col("n")) + F.col("total") / F.col("n")), 10)
+    information = F.expr(f"round(greatest(0D, {digamma_sql('n')} + total / n), 10)")
     estimates = totals.select(pick(columns, "feature").alias("column_name"), "n", information.alias("information"))
     return for_every_column(estimates, columns).fillna(0, ["n"])

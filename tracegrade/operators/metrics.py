@@ -20,7 +20,8 @@ CLASS_SCORES = ["precision_score", "recall_score", "f1_score"]
 
 def confusion_counts(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, y_true, y_pred, n)`` over the rows that have a prediction."""
-    pairs = df.select(*by, F.col(actual).alias("y_true"), F.col(predicted).alias("y_pred"))
+    guess = F.col(predicted).cast(df.schema[actual].dataType)
+    pairs = df.select(*by, F.col(actual).alias("y_true"), guess.alias("y_pred"))
     return pairs.where(F.col("y_pred").isNotNull()).groupBy(*pairs.columns).agg(F.count("*").alias("n"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrade.operators.frequencies import class_sizes
-from tracegrade.operators.salting import join_salted, salts_of
+from tracegrade.operators.salting import join_salted
 from tracegrade.operators.sampling import sample_vectors
 from tracegrade.runtime.arrays import from_matrix, to_matrix, to_vector
 from tracegrade.runtime.bounds import broadcast_checked, lookup_side
@@ -158,13 +158,14 @@ def with_neighbours(
         audited = sample_vectors(askers, "id", sizes, dict.fromkeys(sizes, _AUDITED_POINTS), "audited points", seed)
         visits = _cells_to_visit(stored, pivots, audited, k, recall)
 
-    place = functools.partial(_place, pivots=broadcast_checked(points.sparkSession, pivots, "the pivots"), visits=visits)
+    shared = broadcast_checked(points.sparkSession, pivots, "the pivots")
+    place = functools.partial(_place, pivots=shared, visits=visits)
     placed = materialize(stored.mapInArrow(place, f"{stored.schema.toDDL()}, cells array<long>"), "cells")
     found = _search(placed, k + 1, tile_points).join(stored.select("id", "vector"), "id")
     lists = found.groupBy(F.col("asker").alias("id")).agg(
         F.array_sort(F.collect_list(F.struct("rank", found["id"], "vector"))).alias("neighbours")
     )
-    vectors = points.groupBy("label", "vector").agg(F.min("id").alias("id"), salts_of("id"))
-    joined = join_salted(points, vectors.join(lists, "id").drop("id"), ["label", "vector"], "id")
+    vectors = points.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    joined = join_salted(points, vectors.join(lists, "id").drop("id"), ["label", "vector"], "copies", "id")
     others = f"slice(filter(neighbours, other -> other.id != id), 1, {k})"
-    return joined.withColumn("neighbours", F.expr(f"transform({others}, it -> struct(it.id, it.vector))"))
+    return joined.selectExpr(*points.columns, f"transform({others}, it -> struct(it.id, it.vector)) AS neighbours")

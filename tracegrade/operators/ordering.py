@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,10 +15,9 @@ from tracegrade.functions.randomness import random_bits
 from tracegrade.runtime.parallel import shuffle_width
 from tracegrade.runtime.storage import checkpoint
 
-SLICE = "_slice"
+_SLICE = "_slice"
 _GROUP = "_group"
 _SLICES_PER_PARTITION = 4
-_MAX_KEY_SLICES = 100_000
 
 
 def running_totals(
@@ -29,23 +27,23 @@ def running_totals(
 
     ``df`` is computed here, once; the result can be used repeatedly without going back to its sources.
     """
-    sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+    sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     if sliced.rdd.getNumPartitions() <= 1:
         # Adaptive execution measured the table and merged it into one slice, which needs no offset.
-        whole = Window.partitionBy(*by, SLICE).orderBy(*order)
-        return sliced.coalesce(1).withColumns(_sums(amounts, whole)).drop(SLICE)
+        whole = Window.partitionBy(*by, _SLICE).orderBy(*order)
+        return sliced.coalesce(1).withColumns(_sums(amounts, whole)).drop(_SLICE)
 
     # As a struct, a group whose key is null still joins.
     sliced = sliced.withColumn(_GROUP, F.struct(F.lit(0), *by))
     offsets = (
-        sliced.groupBy(_GROUP, SLICE)
+        sliced.groupBy(_GROUP, _SLICE)
         .agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        .withColumns(_sums(amounts, Window.partitionBy(_GROUP).orderBy(SLICE)))
+        .withColumns(_sums(amounts, Window.partitionBy(_GROUP).orderBy(_SLICE)))
         .drop(*amounts)
     )
-    within = Window.partitionBy(_GROUP, SLICE).orderBy(*order)
+    within = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
     before = {f"{amount}_before": F.col(f"{amount}_before") + _sum_before(amount, within) for amount in amounts}
-    return sliced.join(offsets, [_GROUP, SLICE]).withColumns(before).drop(_GROUP, SLICE)
+    return sliced.join(offsets, [_GROUP, _SLICE]).withColumns(before).drop(_GROUP, _SLICE)
 
 
 def _sum_before(amount: str, window: WindowSpec) -> Column:
@@ -85,16 +83,3 @@ def with_random_position(
     offsets = running_totals(sizes, by if restart else [], ["_lot"], ["_rows"]).select("_lot", "_rows_before")
     position = F.col("_rows_before") + F.row_number().over(Window.partitionBy("_lot").orderBy(bits, key)) - 1
     return sliced.join(offsets, "_lot").withColumn(name, position).drop("_lot", "_rows_before")
-
-
-def with_key_slice(df: DataFrame, key: str) -> DataFrame:
-    """Add ``SLICE``, which ascends with the numeric ``key`` and cuts the rows into about even parts.
-
-    The cuts come from a sketch of that one column and are then constants, so every use of the result agrees
-    on them. There are at most 100,000 slices, however large the table.
-    """
-    slices = min(shuffle_width(df.sparkSession) * _SLICES_PER_PARTITION, _MAX_KEY_SLICES)
-    cuts = df.approxQuantile(key, [step / slices for step in range(1, slices)], 0.25 / slices) or [0.0]
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol=SLICE).transform(df)
-    return bucketed.withColumn(SLICE, F.col(SLICE).cast("int"))

@@ -1,4 +1,4 @@
-"""Descriptions of a table's columns. Each takes one scan, whatever the number of columns."""
+"""Descriptions of a table's columns, from one scan or from a frequency table that several can share."""
 
 from __future__ import annotations
 
@@ -10,10 +10,9 @@ from pyspark.sql.types import NumericType
 
 from tracegrade.functions.columns import number_sql, pick, quoted
 from tracegrade.operators.cleaning import nan_to_null
-from tracegrade.operators.frequencies import cumulative, fences, frequencies, statistics
+from tracegrade.operators.frequencies import Frequencies, fences
 from tracegrade.operators.ordering import running_totals
 from tracegrade.runtime.bounds import local_table, lookup_side
-from tracegrade.runtime.storage import checkpoint
 
 SUMMARY = ["mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value"]
 
@@ -107,31 +106,31 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles per numeric column and group."""
-    summary = statistics(cumulative(frequencies(df, columns, by), by), by).select(*by, "column_name", "n", *SUMMARY)
-    return summary if by else for_every_column(summary, columns).fillna(0, ["n"])
+def describe(values: Frequencies) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact quartiles per column and group."""
+    summary = values.statistics().select(*values.by, "column_name", "n", *SUMMARY)
+    return summary if values.by else for_every_column(summary, values.columns).fillna(0, ["n"])
 
 
-def describe_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_shape(values: Frequencies) -> DataFrame:
     """The usual summary plus bias-corrected ``skew`` and ``excess_kurtosis``, both 0 for a constant."""
-    summary = statistics(cumulative(frequencies(df, columns))).withColumn("n", F.col("n").cast("double"))
+    summary = values.statistics().withColumn("n", F.col("n").cast("double"))
     skew = "m3 / pow(m2, 1.5D) * sqrt(n * (n - 1)) / (n - 2)"
     kurtosis = "((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))"
     shaped = summary.selectExpr(
-        "column_name",
+        *values.keys,
         *SUMMARY,
         f"CASE WHEN n < 3 THEN NULL WHEN m2 * m2 = 0 THEN 0D ELSE {skew} END AS skew",
         f"CASE WHEN n < 4 THEN NULL WHEN m2 * m2 = 0 THEN 0D ELSE {kurtosis} END AS excess_kurtosis",
     )
-    return for_every_column(shaped, columns)
+    return for_every_column(shaped, values.columns)
 
 
-def describe_variety(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_variety(values: Frequencies) -> DataFrame:
     """Count, range, mean, sample standard deviation and the exact number of distinct values per column."""
-    summary = statistics(cumulative(frequencies(df, columns)))
-    kept = summary.select("column_name", "n", "min_value", "max_value", "mean_value", "std_value", "n_distinct")
-    return for_every_column(kept, columns).fillna(0, ["n", "n_distinct"])
+    reported = ["n", "min_value", "max_value", "mean_value", "std_value", "n_distinct"]
+    summary = values.statistics().select(*values.keys, *reported)
+    return for_every_column(summary, values.columns).fillna(0, ["n", "n_distinct"])
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -151,17 +150,16 @@ def describe_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_column(summary, columns).fillna(0, ["n", "n_distinct"])
 
 
-def box_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), slack: float = 0.0) -> DataFrame:
+def box_statistics(values: Frequencies, slack: float = 0.0) -> DataFrame:
     """The numbers behind box plots: quartiles, whiskers, outlier counts and the number of distinct values.
 
     A value is an outlier when it lies more than ``slack`` beyond a fence.
     """
-    keys = ["column_name", *by]
-    ordered = cumulative(frequencies(df, columns, by), by)
-    quartiles = lookup_side(statistics(ordered, by).select(*keys, "q1", "q2", "q3"))
+    keys = values.keys
+    quartiles = lookup_side(values.statistics().select(*keys, "q1", "q2", "q3"))
     value, n = F.col("value"), F.col("n")
     low, high = fences(F.col("q1"), F.col("q3"))
-    boxes = ordered.join(quartiles, keys).groupBy(*keys, "q1", "q2", "q3")
+    boxes = values.ordered.join(quartiles, keys).groupBy(*keys, "q1", "q2", "q3")
     return boxes.agg(
         F.sum(n).alias("n"),
         F.least(F.min(F.when(value >= low, value)), "q1").alias("whisker_low"),
@@ -172,9 +170,9 @@ def box_statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     ).select(*keys, "n", "q1", "q2", "q3", "whisker_low", "whisker_high", "n_low", "n_high", "n_distinct")
 
 
-def crosstab(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """``(column_name, label, num_value, n)`` for every class and value that occur in a column, zeros included."""
-    counts = checkpoint(frequencies(df.dropna(subset=[label]), columns, [label]))
+def crosstab(values: Frequencies) -> DataFrame:
+    """For counts by one label, ``n`` of every class and ``num_value`` that occur in a column, zeros included."""
+    (label,), counts = values.by, values.stored().present
     classes = lookup_side(counts.select("column_name", label).distinct())
     per_value = counts.groupBy("column_name", "value").agg(
         F.map_from_entries(F.collect_list(F.struct(label, "n"))).alias("per_class")

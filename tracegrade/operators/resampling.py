@@ -15,6 +15,9 @@ from tracegrade.operators.frequencies import class_sizes
 from tracegrade.operators.neighbours import with_neighbours
 from tracegrade.operators.ordering import with_random_position
 from tracegrade.runtime.bounds import local_table
+from tracegrade.runtime.storage import checkpoint, materialize
+
+BOOTSTRAP, SMOTE = "bootstrap", "smote"
 
 # A row of a tiny class is drawn very often; it is copied so that no copy serves more draws than this.
 _DRAWS_PER_COPY = 100_000
@@ -65,7 +68,8 @@ def synthesize_minorities(
     points = df.where(F.col(label).isin(list(shortfall))).select(
         F.col(key).cast("long").alias("id"), F.col(label).alias("label"), numbers(columns).alias("vector")
     )
-    bases = _draw_with_replacement(with_neighbours(points, neighbours, seed), "label", "id", sizes, shortfall, seed)
+    surrounded = with_neighbours(checkpoint(points), neighbours, seed)
+    bases = _draw_with_replacement(surrounded, "label", "id", sizes, shortfall, seed)
     choice = F.floor(uniform("neighbour", seed, "label", "draw_no") * F.size("neighbours")).cast("int")
     pairs = bases.withColumns(
         {
@@ -80,3 +84,20 @@ def synthesize_minorities(
     return pairs.selectExpr(
         f"label AS {label}", "draw_no AS synthetic_no", "id AS base_id", "neighbour.id AS neighbour_id", "gap", *between
     )
+
+
+def rebalance(df: DataFrame, method: str, columns: Sequence[str], label: str, key: str, seed: int) -> DataFrame:
+    """``(key, *columns, label)`` with equally large classes, by ``bootstrap`` or ``smote``, stored for training.
+
+    Every row gets a new ``key``, so that the copies of a row are drawn independently by whatever trains on them.
+    """
+    values = [*map(quoted, columns), label]
+    rows = df.dropna(subset=[label]).select(key, *values)
+    if method == BOOTSTRAP:
+        balanced = bootstrap_balance(rows, label, key, seed).select(F.xxhash64(label, "draw_no").alias(key), *values)
+    elif method == SMOTE:
+        made = synthesize_minorities(rows, columns, label, key, seed).select(F.xxhash64(label, "synthetic_no"), *values)
+        balanced = rows.withColumn(key, F.xxhash64(key)).union(made)
+    else:
+        raise ValueError(f"Unknown way of rebalancing {method!r}.")
+    return materialize(balanced, "balanced")

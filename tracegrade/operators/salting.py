@@ -1,36 +1,34 @@
-"""Join a per-group summary back to its rows without sending a large group to one task.
-
-Rows get a salt from their id. The summary notes which salts occur in its group and is copied once for each,
-so a small group is copied once or twice and a huge one is spread over thousands of tasks.
-"""
+"""Join a per-group summary back to its rows without sending a large group to one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
-_SALTS = "_salts"
-_MAX_SALTS = 16_384
-
-# Neighbouring ids tend to share a group; giving them one salt keeps the copies few.
-_IDS_PER_SALT = 4096
+from tracegrade.runtime.storage import checkpoint
 
+ROWS_PER_SALT = 200_000
 
-def _salt(row_id: str) -> Column:
-    return F.pmod(F.hash(F.floor(F.col(row_id) / _IDS_PER_SALT)), F.lit(_MAX_SALTS))
+# Only the largest groups are salted; any other then holds less than a ten-thousandth of the rows.
+_MAX_HOT_GROUPS = 10_000
 
 
-def salts_of(row_id: str) -> Column:
-    """The aggregate to include in a summary that :func:`join_salted` will use."""
-    return F.collect_set(_salt(row_id)).alias(_SALTS)
+def join_salted(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: str, row_id: str) -> DataFrame:
+    """Inner-join ``summary``, which has one row per group and its ``size``, to ``rows``. Null keys match.
 
+    The rows of a large group are dealt over several salts by their id, and its summary is copied for each.
+    """
+    summary = checkpoint(summary.withColumn("_key", F.struct(*on)).drop(*on))
+    rows = rows.withColumn("_key", F.struct(*on))
+    largest = summary.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size)).limit(_MAX_HOT_GROUPS)
+    hot = largest.select("_key", F.ceil(F.col(size) / ROWS_PER_SALT).alias("_salts"))
+    found = hot.toArrow()
+    if not found.num_rows:
+        return rows.join(summary, "_key").drop("_key")
 
-def join_salted(rows: DataFrame, summary: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """Inner-join ``summary``, which has one row per ``on``, to ``rows``. Null keys match each other."""
-    copies = summary.withColumn(_SALT, F.explode(_SALTS))
-    copies = copies.withColumn(_SALT, F.struct(*on, _SALT)).drop(_SALTS, *on)
-    salted = rows.withColumn(_SALT, F.struct(*on, _salt(row_id).alias(_SALT)))
-    return salted.join(copies, _SALT).drop(_SALT)
+    hot, salts = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
+    copies = summary.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copies.drop("_salts"), ["_key", "_salt"]).drop("_key", "_salt")

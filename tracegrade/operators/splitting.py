@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracegrade.functions.randomness import uniform
 from tracegrade.operators.frequencies import class_sizes
 from tracegrade.operators.ordering import with_random_position
-from tracegrade.operators.salting import join_salted, salts_of
+from tracegrade.operators.salting import join_salted
 from tracegrade.runtime.bounds import collect_bounded, local_table
 from tracegrade.runtime.storage import checkpoint
 
@@ -102,9 +102,9 @@ def grouped_folds(df: DataFrame, group: str, key: str, folds: int = 5, seed: int
     """Add ``fold``, from 1, never splitting a group: largest groups first, each to the lightest fold.
 
     Groups of one size are interchangeable, so the sequential rule runs on the histogram of group sizes and
-    the groups themselves stay on the cluster. Null is a group like any other. ``key`` is a numeric row id.
+    the groups themselves stay on the cluster. Null is a group like any other.
     """
-    groups = checkpoint(df.groupBy(group).agg(F.count("*").alias("_size"), salts_of(key)))
+    groups = checkpoint(df.groupBy(group).agg(F.count("*").alias("_size")))
     histogram = collect_bounded(groups.groupBy("_size").count(), _MAX_GROUP_SIZES, "different group sizes")
     loads, plan = [0] * folds, []
     for size, count in sorted(histogram, reverse=True):
@@ -115,7 +115,7 @@ def grouped_folds(df: DataFrame, group: str, key: str, folds: int = 5, seed: int
     fold_ends = local_table(df.sparkSession, plan, "_size long, _ends array<long>")
     queued = with_random_position(groups, group, "_position", "groups", seed, ["_size"]).join(fold_ends, "_size")
     assigned = queued.withColumn("fold", F.expr("size(filter(_ends, last -> last <= _position)) + 1"))
-    return join_salted(df, assigned.drop("_size", "_ends", "_position"), [group], key)
+    return join_salted(df, assigned.select(group, "_size", "fold"), [group], "_size", key).drop("_size")
 
 
 def shuffle_rows(df: DataFrame, key: str, seed: int, index_as: str = "new_index") -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from tracegrade.functions.columns import column, double_sql, number_sql, pick, quoted
+from tracegrade.functions.columns import column, double_sql, number_sql, pick, quoted, text_sql
 from tracegrade.functions.labels import UNKNOWN
 from tracegrade.functions.text import MISSING_TOKENS, is_blank, looks_numeric, null_if_token, to_number_sql
 from tracegrade.operators.cleaning import drop_columns, replace_columns
-from tracegrade.operators.frequencies import cumulative, frequencies, statistics
+from tracegrade.operators.frequencies import Frequencies
 from tracegrade.operators.profile import for_every_column
 from tracegrade.runtime.parallel import concurrently
 
@@ -37,7 +37,7 @@ def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _named(per_position: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return per_position.withColumn("column_name", pick(columns, "position").cast("string")).drop("position")
+    return per_position.withColumn("column_name", pick(columns, "position")).drop("position")
 
 
 def text_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,7 +92,7 @@ def infer_roles(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame
 
 def null_tokens(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Null the cells that hold a missing-value token."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    tokens = ", ".join(map(text_sql, MISSING_TOKENS))
     return replace_columns(
         df, {name: f"IF({quoted(name)} IN ({tokens}), NULL, {quoted(name)})" for name in columns}
     )
@@ -145,15 +145,11 @@ def fill_typical(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
     Free text is left alone. This learns from the whole table, which suits an export but not a model's input.
     """
-
-    def medians() -> dict[str, float]:
-        summary = statistics(cumulative(frequencies(df, numeric_columns(df, exclude))))
-        return dict(summary.select("column_name", "q2").collect())
-
-    numeric, categorical = concurrently(df.sparkSession, [medians, lambda: _categories(df, exclude)])
+    counts = Frequencies.of(df, numeric_columns(df, exclude))
+    medians, commonest = concurrently(df.sparkSession, [lambda: counts.learn("q2"), lambda: _categories(df, exclude)])
     filled = replace_columns(
-        df, {name: f"coalesce({number_sql(name)}, {double_sql(median)})" for name, median in numeric.items()}
+        df, {name: f"coalesce({number_sql(name)}, {double_sql(median)})" for name, (median,) in medians.items()}
     )
     return filled.withColumns(
-        {name: F.coalesce(column(name), F.lit(value), F.lit(UNKNOWN)) for name, value in categorical.items()}
+        {name: F.coalesce(column(name), F.lit(value), F.lit(UNKNOWN)) for name, value in commonest.items()}
     )

@@ -114,7 +114,7 @@ def repair_sheet(sheet: DataFrame) -> RepairedSheet:
     return RepairedSheet(
         table,
         target,
-        local_table(sheet.sparkSession, fates, "raw_name string, column_name string, data_type string").coalesce(1),
+        local_table(sheet.sparkSession, fates, "raw_name string, column_name string, data_type string"),
         distinct.selectExpr("count(*) AS n_kept", f"coalesce(sum({_COPIES} - 1), 0) AS n_repeats_removed"),
     )
 

@@ -12,14 +12,10 @@ def each(template: str, names: Iterable, separator: str = ", ") -> str:
     return separator.join(template.replace("@", str(name)) for name in names)
 
 
-def listed(names: Iterable[str]) -> str:
-    """A table of ``column_name``."""
-    return f"(SELECT unnest([{each("'@'", names)}]) AS column_name)"
-
-
 def cells(table: str, names: list[str], keep: str = "row_id") -> str:
     """A table of ``keep``, ``column_name`` and the value ``x``, null or not."""
-    return f"(SELECT {keep}, unnest([{each("'@'", names)}]) AS column_name, unnest([{each('@', names)}]) AS x FROM {table})"
+    titles, values = each("'@'", names), each("@", names)
+    return f"(SELECT {keep}, unnest([{titles}]) AS column_name, unnest([{values}]) AS x FROM {table})"
 
 
 def to_number(text: str) -> str:

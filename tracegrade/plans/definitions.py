@@ -9,11 +9,12 @@ from pyspark.ml import Pipeline
 
 from tracegrade.exams import FEATURES, KEY, LABEL
 from tracegrade.features.numeric import CLIP, IMPUTE, POWER, SCALE, NumericPreprocessor
-from tracegrade.models.base import BALANCED, UNWEIGHTED, Classifier
+from tracegrade.models.base import Classifier
 from tracegrade.models.boosting import BoostedTreesClassifier
 from tracegrade.models.forest import RandomForestClassifier
 from tracegrade.models.kernel_svm import KernelSvmClassifier
 from tracegrade.models.logistic import LogisticClassifier
+from tracegrade.solvers.training_set import BALANCED, UNWEIGHTED
 
 # The seed of the main training flow, and that of the experiments around it.
 MAIN_SEED, EXPERIMENT_SEED = 40, 42
@@ -67,4 +68,5 @@ RIVALS = {"forest": forest, "logreg": logreg, "svm": svm, "boosted": boosted}
 
 def preprocessed(classifier: Classifier, steps: Sequence[str] = (SCALE,)) -> Pipeline:
     """The classifier behind preprocessing of its inputs, so that both are fitted and saved together."""
-    return Pipeline(stages=[NumericPreprocessor(inputCols=classifier.settings.inputCols, steps=list(steps)), classifier])
+    preprocessor = NumericPreprocessor(inputCols=classifier.settings.inputCols, steps=list(steps))
+    return Pipeline(stages=[preprocessor, classifier])

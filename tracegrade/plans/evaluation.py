@@ -67,7 +67,9 @@ def accuracy_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit's mean confidence in the class it predicted, and its accuracy when that confidence is high."""
     holdout = _holdout(read_table(spark, data_dir, "predictions"))
-    cases = holdout.selectExpr("fit_id", "case_id", "get(probs, y_pred - 1) AS confidence", "y_pred = y_true AS correct")
+    cases = holdout.selectExpr(
+        "fit_id", "case_id", "get(probs, y_pred - 1) AS confidence", "y_pred = y_true AS correct"
+    )
     summary = metrics.confidence_summary(cases.distinct(), F.col("confidence"), F.col("correct"), ["fit_id"])
     return summary.select("fit_id", "n", "mean_confidence", "n_high", "n_high_correct", "high_accuracy")
 

@@ -44,7 +44,8 @@ SELECT fit_id, {class_name("label")} AS line_name, p AS precision_score, r AS re
        n_actual AS support
 FROM line
 UNION ALL SELECT fit_id, 'macro avg', avg(p), avg(r), avg(f1), n FROM line GROUP BY fit_id, n
-UNION ALL SELECT fit_id, 'weighted avg', {each("sum(@ * n_actual) / n", ["p", "r", "f1"])}, n FROM line GROUP BY fit_id, n
+UNION ALL SELECT fit_id, 'weighted avg', {each("sum(@ * n_actual) / n", ["p", "r", "f1"])}, n
+          FROM line GROUP BY fit_id, n
 UNION ALL SELECT fit_id, 'accuracy', NULL, NULL, sum(hits) / n, n FROM line GROUP BY fit_id, n
 """
 

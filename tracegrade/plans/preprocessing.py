@@ -9,15 +9,14 @@ from tracegrade.exams import FEATURES, KEY, LABEL, long_labelled
 from tracegrade.features.bundle import Bundle, BundleBuilder
 from tracegrade.features.categorical import CategoryEncoder, CategoryModel
 from tracegrade.features.numeric import CLIP, IMPUTE, POWER, SCALE, NumericModel, NumericPreprocessor
-from tracegrade.features.power import PowerFit, fit_powers
+from tracegrade.features.power import fit_powers
 from tracegrade.functions.columns import column, number_sql
-from tracegrade.operators.frequencies import frequencies
+from tracegrade.operators.frequencies import Frequencies
 from tracegrade.operators.splitting import stratified_split
 from tracegrade.operators.text_sheets import typed_roles
 from tracegrade.plans.cleaning_jobs import repair_sheet
 from tracegrade.plans.definitions import EXPERIMENT_SEED, SKEW_TOLERANT_STEPS
 from tracegrade.runtime.bounds import local_table
-from tracegrade.runtime.storage import checkpoint
 from tracegrade.sources.sinks import OutputFolder
 from tracegrade.sources.tables import read_table
 
@@ -66,8 +65,8 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yeo_johnson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power that makes each feature most nearly normal, and its log-likelihood."""
-    fits = fit_powers(checkpoint(frequencies(long_labelled(read_table(spark, data_dir, "exams")), FEATURES)))
-    rows = [(name, *fits.get(name, PowerFit(0, 1.0, None))) for name in FEATURES]
+    values = Frequencies.of(long_labelled(read_table(spark, data_dir, "exams")), FEATURES).stored()
+    rows = [(name, *fit) for name, fit in fit_powers(values).items()]
     return local_table(spark, rows, "feature string, n long, lambda_value double, log_likelihood double")
 
 

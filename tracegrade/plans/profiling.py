@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracegrade import exams as exam
 from tracegrade.exams import DATA_COLUMNS, FEATURES, KEY, LABEL, MEASURES, NUMERIC_COLUMNS, labelled, long_labelled
 from tracegrade.operators import cleaning, correlation, information, profile
+from tracegrade.operators.frequencies import Frequencies
 from tracegrade.operators.histograms import histogram
 from tracegrade.plans.cleaning_jobs import labelled_distinct
 from tracegrade.runtime.bounds import local_table
@@ -31,6 +32,10 @@ def _exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exams")
 
 
+def _by_class(spark: SparkSession, data_dir: str, columns: list[str]) -> Frequencies:
+    return Frequencies.of(labelled(_exams(spark, data_dir)), columns, [LABEL])
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's size, and each column's type and numbers of filled and missing cells."""
     return profile.filled_counts(_exams(spark, data_dir), DATA_COLUMNS)
@@ -59,7 +64,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column."""
-    return profile.describe(_exams(spark, data_dir), NUMERIC_COLUMNS)
+    return profile.describe(Frequencies.of(_exams(spark, data_dir), NUMERIC_COLUMNS))
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +74,18 @@ def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each feature among the training exams, to decide which need a power transform."""
-    shapes = profile.describe_shape(long_labelled(_exams(spark, data_dir)), FEATURES)
+    shapes = profile.describe_shape(Frequencies.of(long_labelled(_exams(spark, data_dir)), FEATURES))
     return shapes.withColumnRenamed("column_name", "feature")
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, spread and variety of each measure among labelled exams."""
-    return profile.describe_variety(labelled(_exams(spark, data_dir)), MEASURES)
+    return profile.describe_variety(Frequencies.of(labelled(_exams(spark, data_dir)), MEASURES))
 
 
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of each measure within each class."""
-    return profile.describe(labelled(_exams(spark, data_dir)), MEASURES, [LABEL])
+    return profile.describe(_by_class(spark, data_dir, MEASURES))
 
 
 def count_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +97,7 @@ def count_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label against rare decelerations and the pattern flags, zeros included."""
-    return profile.crosstab(labelled(_exams(spark, data_dir)), RARE_EVENTS, LABEL)
+    return profile.crosstab(_by_class(spark, data_dir, RARE_EVENTS))
 
 
 def class_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,18 +107,18 @@ def class_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_fd(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each measure among the training exams, with as many bins as the data call for."""
-    return histogram(long_labelled(_exams(spark, data_dir)), MEASURES)
+    return histogram(Frequencies.of(long_labelled(_exams(spark, data_dir)), MEASURES))
 
 
 def histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each signal measure per class, over that class's own range."""
-    bins = histogram(labelled(_exams(spark, data_dir)), SIGNAL_MEASURES, [LABEL], BINS_PER_CLASS)
+    bins = histogram(_by_class(spark, data_dir, SIGNAL_MEASURES), BINS_PER_CLASS)
     return bins.withColumn("bin_no", F.col("bin_no").cast("int"))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the key measures per class."""
-    return profile.box_statistics(labelled(_exams(spark, data_dir)), KEY_MEASURES, [LABEL]).drop("n_distinct")
+    return profile.box_statistics(_by_class(spark, data_dir, KEY_MEASURES)).drop("n_distinct")
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +133,8 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features track the diagnosis, by their rank correlation with it."""
-    links = correlation.spearman_pairs(long_labelled(_exams(spark, data_dir)), [(name, LABEL) for name in FEATURES])
-    return links.selectExpr("column_a AS feature", "n", "spearman")
+    values = Frequencies.of(long_labelled(_exams(spark, data_dir)), FEATURES, [LABEL])
+    return correlation.spearman_with_label(values).withColumnRenamed("column_name", "feature")
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,22 +147,22 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, outliers, link to the label and closest relative of each measure, side by side."""
     exams = long_labelled(_exams(spark, data_dir))
-    boxes, links, closest, n_rows = concurrently(
+    values, closest = concurrently(
         spark,
         [
-            lambda: checkpoint(profile.box_statistics(exams, MEASURES, slack=1e-9)),
-            lambda: checkpoint(correlation.spearman_pairs(exams, [(name, LABEL) for name in MEASURES])),
+            Frequencies.of(exams, MEASURES, [LABEL]).stored,
             lambda: checkpoint(correlation.closest_columns(correlation.pearson_matrix(exams, MEASURES))),
-            exams.count,
         ],
     )
+    gaps = values.counts.where("value IS NULL").groupBy("column_name").agg(F.sum("n").alias("n_missing"))
     return (
-        links.select("column_a", (n_rows - F.col("n")).alias("n_missing"), "spearman")
-        .join(boxes.withColumnRenamed("column_name", "column_a"), "column_a", "left")
-        .join(closest, "column_a", "left")
+        correlation.spearman_with_label(values)
+        .join(gaps, "column_name", "left")
+        .join(profile.box_statistics(values.pooled(), slack=1e-9), "column_name", "left")
+        .join(closest.withColumnRenamed("column_a", "column_name"), "column_name", "left")
         .selectExpr(
-            "column_a AS column_name",
-            "n_missing",
+            "column_name",
+            "coalesce(n_missing, 0) AS n_missing",
             "coalesce(n_distinct, 0) AS n_distinct",
             "coalesce(n_low + n_high, 0) AS n_outliers",
             "spearman AS label_spearman",
@@ -170,17 +175,19 @@ def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_exploration_report(exams: DataFrame, output: OutputFolder) -> DataFrame:
     """Profile the labelled, distinct exams into ``reports/``, and return an index of the tables written."""
     rows = materialize(labelled_distinct(exams), "distinct")
+    by_class = Frequencies.of(rows, NUMERIC_COLUMNS, [LABEL]).stored()
     reports = {
         "table_profile": partial(profile.filled_counts, rows, DATA_COLUMNS),
         "class_counts": partial(profile.class_counts, rows, LABEL),
         "class_attrition": partial(cleaning.attrition, rows, LABEL, exam.duration(), exam.MIN_SECONDS),
-        "column_statistics": partial(profile.describe_shape, rows, NUMERIC_COLUMNS),
-        "measure_variety": partial(profile.describe_variety, rows, MEASURES),
-        "statistics_by_class": partial(profile.describe, rows, MEASURES, [LABEL]),
-        "box_statistics": partial(profile.box_statistics, rows, KEY_MEASURES, [LABEL]),
-        "histograms": partial(histogram, rows, MEASURES),
-        "histograms_by_class": partial(histogram, rows, SIGNAL_MEASURES, [LABEL], BINS_PER_CLASS),
-        "crosstabs": partial(profile.crosstab, rows, RARE_EVENTS, LABEL),
+        "column_statistics": partial(profile.describe_shape, by_class.pooled()),
+        "measure_variety": partial(profile.describe_variety, by_class.only(MEASURES).pooled()),
+        "statistics_by_class": partial(profile.describe, by_class.only(MEASURES)),
+        "box_statistics": partial(profile.box_statistics, by_class.only(KEY_MEASURES)),
+        "histograms": partial(histogram, by_class.only(MEASURES).pooled()),
+        "histograms_by_class": partial(histogram, by_class.only(SIGNAL_MEASURES), BINS_PER_CLASS),
+        "crosstabs": partial(profile.crosstab, by_class.only(RARE_EVENTS)),
+        "spearman_with_label": partial(correlation.spearman_with_label, by_class.only(MEASURES)),
         "pearson": partial(correlation.pearson_matrix, rows, exam.READINGS),
         "spearman": partial(correlation.spearman_matrix, rows, [*FEATURES, LABEL]),
     }
@@ -192,7 +199,7 @@ def run_exploration_report(exams: DataFrame, output: OutputFolder) -> DataFrame:
 
     written = concurrently(exams.sparkSession, [partial(write, name) for name in reports], len(reports))
     index = local_table(exams.sparkSession, written, "report_name string, n_rows long, column_names string")
-    output.publish({"index": index.coalesce(1)})
+    output.publish({"index": index})
     return index
 
 

@@ -27,7 +27,9 @@ SELECT column_name, list_position({DATA_COLUMNS}, column_name) AS col_no,
 FROM {_filled(EXAMS, DATA_COLUMNS)} GROUP BY column_name
 """
 
-NULL_COUNTS = f"SELECT column_name, count(*) AS n_missing FROM {_filled(LABELLED, DATA_COLUMNS)} WHERE NOT x GROUP BY ALL"
+NULL_COUNTS = f"""
+SELECT column_name, count(*) AS n_missing FROM {_filled(LABELLED, DATA_COLUMNS)} WHERE NOT x GROUP BY ALL
+"""
 
 FIRST_EXAMS = f"SELECT * FROM {EXAMS} ORDER BY row_id LIMIT 3"
 
@@ -42,7 +44,8 @@ WITH counted AS (
     FROM {cells(EXAMS, [name for name in DISCRETE_COLUMNS if name in NUMERIC_COLUMNS])} GROUP BY column_name, x
 )
 SELECT column_name, row_number() OVER (own ORDER BY text_value NULLS LAST, num_value NULLS LAST) AS value_no,
-       text_value, num_value, n, n / sum(n) OVER own AS share, nullif(filled, 0) / sum(filled) OVER own AS share_of_filled
+       text_value, num_value, n, n / sum(n) OVER own AS share,
+       nullif(filled, 0) / sum(filled) OVER own AS share_of_filled
 FROM counted WINDOW own AS (PARTITION BY column_name)
 """
 

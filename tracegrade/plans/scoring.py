@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tracegrade import exams as exam
 from tracegrade.exams import CLASS_NAMES, CLASSES, FEATURES, KEY, LABEL
 from tracegrade.functions.labels import recode
-from tracegrade.models import deployed, shapley
+from tracegrade.models import deployed
 from tracegrade.models.base import PREDICTED, PROBABILITY, ClassifierModel
 from tracegrade.operators import metrics
 from tracegrade.operators.profile import for_every_column, with_place
 from tracegrade.runtime.bounds import local_table
 from tracegrade.runtime.parallel import spread
 from tracegrade.runtime.storage import checkpoint, exists
+from tracegrade.solvers import shapley
 from tracegrade.sources.sinks import OutputFolder
 from tracegrade.sources.tables import read_table
 
@@ -94,7 +95,8 @@ def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how strongly they move the deployed forest's predictions."""
     means = shapley.importance(_explain_new_exams(spark, data_dir), len(CLASSES))
     complete = for_every_column(means.withColumnRenamed("feature", "column_name"), FEATURES).fillna(0, ["n"])
-    table = complete.select(F.col("column_name").alias("feature"), "n", *per_class("mean_abs", "mean_abs_"), "importance")
+    named = complete.withColumnRenamed("column_name", "feature")
+    table = named.select("feature", "n", *per_class("mean_abs", "mean_abs_"), "importance")
     return with_place(table, F.desc("importance"), "feature")
 
 
@@ -104,7 +106,8 @@ def saved_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     history = spread(exam.trainable(read_table(spark, data_dir, "exams")))
     predictions = ClassifierModel.predict_together(list(models.values()), history, [LABEL])
     counts = checkpoint(metrics.confusion_counts(predictions, LABEL, PREDICTED, ["model_no"])).coalesce(1)
-    missed = counts.where(f"y_true = {exam.PATHOLOGIC} AND y_pred = {exam.NORMAL}").selectExpr("model_no", "n AS n_missed")
+    passed_as_normal = counts.where(f"y_true = {exam.PATHOLOGIC} AND y_pred = {exam.NORMAL}")
+    missed = passed_as_normal.selectExpr("model_no", "n AS n_missed")
     return (
         local_table(spark, enumerate(models), "model_no int, model_name string")
         .join(metrics.overall_scores(counts, ["model_no"]), "model_no", "left")

@@ -47,7 +47,8 @@ FROM new_exams LEFT JOIN {_forest(NEW_EXAMS)} USING (row_id)
 
 MODEL_AUDIT = f"""
 WITH history AS {TRAINABLE}, graded AS (
-    SELECT 'linear' AS model_name, nsp AS y_true, predicted AS y_pred FROM history JOIN {_linear("history")} USING (row_id)
+    SELECT 'linear' AS model_name, nsp AS y_true, predicted AS y_pred
+    FROM history JOIN {_linear("history")} USING (row_id)
     UNION ALL
     SELECT 'forest', nsp, predicted FROM history JOIN {_forest("history")} USING (row_id)
 )

@@ -15,7 +15,7 @@ from tracegrade.models.deployed import INTERCEPT
 from tracegrade.models.logistic import LinearModel
 from tracegrade.operators import metrics
 from tracegrade.operators.profile import class_counts
-from tracegrade.operators.resampling import bootstrap_balance
+from tracegrade.operators.resampling import BOOTSTRAP, rebalance
 from tracegrade.operators.splitting import stratified_folds, stratified_split
 from tracegrade.plans import definitions
 from tracegrade.plans.cleaning_jobs import labelled_distinct
@@ -52,15 +52,14 @@ def holdout_reports(scored: DataFrame) -> dict[str, DataFrame]:
 
 def _iterations(spark: SparkSession, model: LinearModel) -> DataFrame:
     passes = zip(model.settings.classes, model.settings.iterations)
-    return local_table(spark, passes, f"{LABEL} int, iterations int").coalesce(1)
+    return local_table(spark, passes, f"{LABEL} int, iterations int")
 
 
 def logreg_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients, on the standardized scale, of class-weighted softmax regression on all usable exams."""
-    rows = _trainable(spark, data_dir)
-    fit, n_rows = preprocessed(definitions.logreg()).fit(rows).stages[-1].settings, rows.count()
+    fit = preprocessed(definitions.logreg()).fit(_trainable(spark, data_dir)).stages[-1].settings
     terms = [
-        (label, term, coefficient, n_rows, fit.objective)
+        (label, term, coefficient, fit.trainingRows, fit.objective)
         for label, coefficients, intercept in zip(fit.classes, fit.coefficients, fit.intercepts)
         for term, coefficient in zip([*fit.inputCols, INTERCEPT], [*coefficients, intercept])
     ]
@@ -116,7 +115,8 @@ def boosted_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_power_logreg_holdout(exams: DataFrame, output: OutputFolder) -> DataFrame:
     """Fit logistic regression behind skew-tolerant preprocessing, and report how it does on a holdout."""
     estimator = preprocessed(definitions.logreg(), SKEW_TOLERANT_STEPS)
-    graded = output.write_parquet("predictions.parquet", _train_and_predict(estimator, with_gaps(exams), EXPERIMENT_SEED))
+    predictions = _train_and_predict(estimator, with_gaps(exams), EXPERIMENT_SEED)
+    graded = output.write_parquet("predictions.parquet", predictions)
     output.publish(**holdout_reports(graded.where("is_test")))
     return graded
 
@@ -159,9 +159,10 @@ def run_balanced_ovr_confidence(exams: DataFrame, output: OutputFolder) -> DataF
     The holdout is set aside first, so no copy of a test exam is trained on. Class 0 stands for all test rows.
     """
     usable = exam.graded(labelled_distinct(exams.where(present(*BEDSIDE_MEASURES))))
-    split = stratified_split(materialize(usable.select(KEY, *BEDSIDE_MEASURES, LABEL), "usable"), LABEL, KEY, EXPERIMENT_SEED)
+    stored = materialize(usable.select(KEY, *BEDSIDE_MEASURES, LABEL), "usable")
+    split = stratified_split(stored, LABEL, KEY, EXPERIMENT_SEED)
     training = split.where("NOT is_test")
-    balanced = materialize(bootstrap_balance(training, LABEL, KEY, EXPERIMENT_SEED), "balanced")
+    balanced = rebalance(training, BOOTSTRAP, BEDSIDE_MEASURES, LABEL, KEY, EXPERIMENT_SEED)
     model = preprocessed(definitions.logreg_one_vs_rest(inputCols=BEDSIDE_MEASURES)).fit(balanced)
     tested = checkpoint(grade(model, split.where("is_test")).select(LABEL, PREDICTED, "confidence"))
     output.publish(
@@ -172,7 +173,14 @@ def run_balanced_ovr_confidence(exams: DataFrame, output: OutputFolder) -> DataF
     )
     cases = tested.selectExpr(f"explode(array(0, {LABEL})) AS line", "confidence", f"{PREDICTED} = {LABEL} AS correct")
     return metrics.confidence_summary(cases, F.col("confidence"), F.col("correct"), ["line"]).selectExpr(
-        f"line AS {LABEL}", "n AS n_test", "n_correct", "accuracy", "mean_confidence", "n_high", "n_high_correct", "high_accuracy"
+        f"line AS {LABEL}",
+        "n AS n_test",
+        "n_correct",
+        "accuracy",
+        "mean_confidence",
+        "n_high",
+        "n_high_correct",
+        "high_accuracy",
     )
 
 

@@ -30,4 +30,5 @@ def spread(table: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that feeds heavy computation and so must not be merged for being small."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -6,23 +6,27 @@ hundreds of them; planning each as a query would more than double its fixed cost
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 
-from tracegrade.models.base import TrainingSet
 from tracegrade.runtime.arrays import pack, regroup, to_matrix, to_vector, unpack
 from tracegrade.runtime.storage import shared_folder
+from tracegrade.solvers.training_set import TrainingSet
 
 Block = dict[str, np.ndarray]
 Sums = tuple[np.ndarray, ...]
 Summands = Callable[[Block], Iterable[tuple[Hashable, Sums]]]
 
+# Sums on their way to a reducer are addressed by their group of source partitions and their key's position.
+Addressed = tuple[tuple[int, int], Sums]
+
 # With fewer rows, a task's sums would be larger than its data.
 MIN_TASK_ROWS = 16_000
 
@@ -38,21 +42,28 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
         yield pa.record_batch({"block": [pack(key=key, label=label, inputs=inputs)]})
 
 
+@cache
+def _settle_worker() -> None:
+    """A reused Python worker collects garbage after every task; spare it walking the imported modules."""
+    gc.freeze()
+
+
 def _add(first: Sums, second: Sums) -> Sums:
     return tuple(a + b for a, b in zip(first, second))
 
 
-def _sum_partition(summands: Summands, blocks: Iterable[Block]) -> Iterable[tuple[Hashable, Sums]]:
+def _sum_partition(summands: Summands, keys: list, partition: int, blocks: Iterable[Block]) -> list[Addressed]:
+    _settle_worker()
     totals: dict[Hashable, Sums] = {}
     for block in blocks:
         for key, sums in summands(block):
             totals[key] = _add(totals[key], sums) if key in totals else sums
-    return totals.items()
+    return [((partition // _FAN_IN, keys.index(key)), sums) for key, sums in totals.items()]
 
 
-def _address(slots: dict[Hashable, int], partition: int, sums: Iterable[tuple]) -> Iterator[tuple]:
-    """Send each key's sums from ``_FAN_IN`` neighbouring partitions to one reducer."""
-    return (((partition // _FAN_IN, slots[key]), value) for key, value in sums)
+def _merge_level(totals: RDD[Addressed], groups: int, n_keys: int) -> RDD[Addressed]:
+    merged = totals.reduceByKey(_add, groups * n_keys, lambda address: address[0] * n_keys + address[1])
+    return merged.mapPartitions(lambda entries: (((group // _FAN_IN, at), sums) for (group, at), sums in entries))
 
 
 class Blocks:
@@ -63,7 +74,7 @@ class Blocks:
         shared_folder(spark)
         cores = spark.sparkContext.defaultParallelism
         if training.n_rows < cores * _EVEN_OUT_BELOW_ROWS_PER_CORE:
-            rows = rows.repartition(min(cores, math.ceil(training.n_rows / MIN_TASK_ROWS)), "key")
+            rows = rows.repartition(min(cores, math.ceil(training.n_rows / MIN_TASK_ROWS)))
         packed = rows.mapInArrow(partial(_to_blocks, width=len(training.columns)), "block binary")
         self._rdd = packed.rdd.map(lambda row: prepare(unpack(row[0]))).persist(StorageLevel.MEMORY_AND_DISK)
         self._partitions = self._rdd.getNumPartitions()
@@ -89,19 +100,17 @@ class Blocks:
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._rdd.checkpoint()
 
-    def reduce(self, keys: Iterable[Hashable], summands: Summands, conclude: Callable[[Hashable, Sums], Any]) -> dict:
+    def reduce(self, keys: Iterable[Hashable], summands: Summands, conclude: Callable[[Any, Sums], Any]) -> dict:
         """One pass: sum each key's arrays over all blocks, and return what ``conclude`` makes of the sums.
 
         Sums are merged in a tree on the executors, so only the conclusions come back.
         """
-        keys = list(keys)
-        slots, width = {key: slot for slot, key in enumerate(keys)}, len(keys)
-        totals = self._rdd.mapPartitions(partial(_sum_partition, summands)).mapPartitionsWithIndex(partial(_address, slots))
-        sources = self._partitions
+        keys, sources = list(keys), self._partitions
+        totals = self._rdd.mapPartitionsWithIndex(partial(_sum_partition, summands, keys))
         while sources > 1:
             sources = math.ceil(sources / _FAN_IN)
-            merged = totals.reduceByKey(_add, sources * width, lambda address: address[0] * width + address[1])
-            totals = merged.map(lambda entry: ((entry[0][0] // _FAN_IN, entry[0][1]), entry[1]))
-        results = totals.map(lambda entry: (entry[0][1], conclude(keys[entry[0][1]], entry[1]))).collect()
+            totals = _merge_level(totals, sources, len(keys))
+        concluded = totals.mapPartitions(lambda entries: ((at, conclude(keys[at], sums)) for (_, at), sums in entries))
+        results = {keys[at]: result for at, result in concluded.collect()}
         self._release()
-        return {keys[slot]: result for slot, result in results}
+        return results

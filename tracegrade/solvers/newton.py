@@ -13,7 +13,11 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from tracegrade.models.blocks import Block, Blocks, Sums
+from tracegrade.runtime.bounds import TooLargeError
+from tracegrade.solvers.blocks import Block, Blocks, Sums
+
+# Every task holds a Hessian, whose size is the square of this.
+MAX_PARAMETERS = 4096
 
 _SUFFICIENT_DECREASE = 1e-4
 _SHORTEST_STRIDE = 1e-9
@@ -81,13 +85,16 @@ def minimize(
     blocks: Blocks, starts: dict[Loss, np.ndarray], tolerance: float, max_iterations: int
 ) -> dict[Loss, Solution]:
     """Minimize each loss until a step promises less than ``tolerance`` of the objective."""
+    if any(len(theta) > MAX_PARAMETERS for theta in starts.values()):
+        raise TooLargeError(f"Newton's method is limited to {MAX_PARAMETERS:,} parameters.")
     searches = {loss: _Search(theta) for loss, theta in starts.items()}
     solutions = {}
     for iteration in range(1, max_iterations + 1):
         trials = {loss: search.trial for loss, search in searches.items() if loss not in solutions}
         if not trials:
             break
-        for loss, outcome in blocks.reduce(trials, partial(_derivatives, trials), partial(_newton_step, trials)).items():
+        outcomes = blocks.reduce(trials, partial(_derivatives, trials), partial(_newton_step, trials))
+        for loss, outcome in outcomes.items():
             search = searches[loss]
             search.observe(*outcome)
             if not np.isfinite(search.objective + search.slope):

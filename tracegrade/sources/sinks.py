@@ -46,7 +46,8 @@ class OutputFolder:
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         """Write headered CSV in which null is an empty field and empty text is ``""``."""
-        df.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
+        rows = df.coalesce(1) if df.isLocal() else df
+        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(name))
         log.info("Wrote %s", self.path(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
