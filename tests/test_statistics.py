@@ -16,6 +16,7 @@ from tracegrade.operators.frequencies import Frequencies
 from tracegrade.operators.histograms import histogram
 from tracegrade.operators.information import mutual_information
 from tracegrade.operators.ordering import running_totals
+from tracegrade.operators.rank_correlation import spearman_matrix
 from tracegrade.plans import profiling
 
 SKEWED = [1.0, 2.0, 4.0, 10.0, 11.0, 50.0]
@@ -94,9 +95,9 @@ def test_pearson_uses_the_rows_each_pair_shares(spark, gappy):
     assert_matrix(correlation.pearson_matrix(frame(spark, gappy, 5), list(gappy)), gappy, "pearson")
 
 
-@pytest.mark.parametrize("max_broadcast", [10**6, 10])
-def test_spearman_reranks_each_pair_whether_or_not_ranks_are_broadcast(spark, gappy, max_broadcast):
-    assert_matrix(correlation.spearman_matrix(frame(spark, gappy), list(gappy), max_broadcast), gappy, "spearman")
+@pytest.mark.parametrize("limit", [10**6, 1000, 0])
+def test_spearman_reranks_each_pair_whether_or_not_ranks_are_broadcast(spark, gappy, limit):
+    assert_matrix(spearman_matrix(frame(spark, gappy.reset_index()), list(gappy), "index", limit), gappy, "spearman")
 
 
 def harmonic_digamma(n: int) -> float:

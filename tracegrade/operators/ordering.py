@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracegrade.functions.randomness import random_bits
+from tracegrade.runtime.bounds import lookup_side
 from tracegrade.runtime.parallel import shuffle_width
 from tracegrade.runtime.storage import checkpoint
 
 _SLICE = "_slice"
-_GROUP = "_group"
 _SLICES_PER_PARTITION = 4
 
 
@@ -28,22 +28,28 @@ def running_totals(
     ``df`` is computed here, once; the result can be used repeatedly without going back to its sources.
     """
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    if sliced.rdd.getNumPartitions() <= 1:
+    slices, within = sliced.rdd.getNumPartitions(), Window.partitionBy(*by, _SLICE).orderBy(*order)
+    if slices <= 1:
         # Adaptive execution measured the table and merged it into one slice, which needs no offset.
-        whole = Window.partitionBy(*by, _SLICE).orderBy(*order)
-        return sliced.coalesce(1).withColumns(_sums(amounts, whole)).drop(_SLICE)
+        return sliced.coalesce(1).withColumns(_sums(amounts, within)).drop(_SLICE)
 
     # As a struct, a group whose key is null still joins.
-    sliced = sliced.withColumn(_GROUP, F.struct(F.lit(0), *by))
+    piece = F.struct(*by, _SLICE)
     offsets = (
-        sliced.groupBy(_GROUP, _SLICE)
+        sliced.groupBy(*by, _SLICE)
         .agg(*[F.sum(amount).alias(amount) for amount in amounts])
-        .withColumns(_sums(amounts, Window.partitionBy(_GROUP).orderBy(_SLICE)))
-        .drop(*amounts)
+        .withColumns(_sums(amounts, Window.partitionBy(*by).orderBy(_SLICE)) | {"_piece": piece})
+        .drop(*by, _SLICE, *amounts)
+    )
+    local = {f"_{amount}_within": _sum_before(amount, within) for amount in amounts}
+    before = {f"{amount}_before": F.col(f"{amount}_before") + F.col(f"_{amount}_within") for amount in amounts}
+    return (
+        sliced.repartitionById(slices, _SLICE)
+        .withColumns(local | {"_piece": piece})
+        .join(lookup_side(offsets), "_piece")
+        .withColumns(before)
+        .drop("_piece", _SLICE, *local)
     )
-    within = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
-    before = {f"{amount}_before": F.col(f"{amount}_before") + _sum_before(amount, within) for amount in amounts}
-    return sliced.join(offsets, [_GROUP, _SLICE]).withColumns(before).drop(_GROUP, _SLICE)
 
 
 def _sum_before(amount: str, window: WindowSpec) -> Column:

@@ -16,9 +16,10 @@ from tracegrade.runtime.bounds import local_table, lookup_side
 
 SUMMARY = ["mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value"]
 
-# Sketch sizes: ranks are off by at most 1/2,000 of the rows, distinct counts by about 0.6%.
-_QUANTILE_ACCURACY = 2000
-_DISTINCT_LOG_BUCKETS = 15
+# Sketch sizes: one standard error is about 0.015% of the rows for a rank, and 0.8% for a distinct count.
+_QUANTILE_SKETCH_SIZE = 8192
+_DISTINCT_LOG_BUCKETS = 14
+_SKETCHES_PER_MERGE = 500
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,14 +40,15 @@ def to_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     )
 
 
+def _is_numeric(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, NumericType)
+
+
 def _typed_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    cells = [
-        f"struct({number_sql(name)} AS num_value, string(NULL) AS text_value)"
-        if isinstance(df.schema[name].dataType, NumericType)
-        else f"struct(double(NULL) AS num_value, string({quoted(name)}) AS text_value)"
-        for name in columns
-    ]
-    exploded = df.selectExpr(*keep, f"posexplode(array({', '.join(cells)})) AS (position, cell)")
+    sides = [(number_sql(name), "NULL") if _is_numeric(df, name) else ("NULL", quoted(name)) for name in columns]
+    cells = ", ".join(f"struct(double({number}) AS num_value, string({text}) AS text_value)" for number, text in sides)
+    typed = f"CAST(array({cells}) AS array<struct<num_value: double, text_value: string>>)"
+    exploded = df.selectExpr(*keep, f"posexplode({typed}) AS (position, cell)")
     return exploded.select(*keep, "position", "cell.*")
 
 
@@ -133,19 +135,37 @@ def describe_variety(values: Frequencies) -> DataFrame:
     return for_every_column(summary, values.columns).fillna(0, ["n", "n_distinct"])
 
 
+def _sketches_sql(name: str, numeric: bool) -> str:
+    # Adding zero makes -0.0 and 0.0 one value.
+    value = f"({number_sql(name)} + 0D)" if numeric else quoted(name)
+    number = value if numeric else "double(NULL)"
+    return f"""struct(
+        count({value}) AS n, min({number}) AS min_value, max({number}) AS max_value,
+        hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_DISTINCT_LOG_BUCKETS}) AS variety,
+        kll_sketch_agg_double({number}, {_QUANTILE_SKETCH_SIZE}) AS ranks
+    )"""
+
+
 def describe_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts and extremes with sketched quartiles and distinct counts; only sketches are shuffled."""
-    cells = _typed_cells(df, columns).where("num_value IS NOT NULL OR text_value IS NOT NULL")
-    identity = F.xxhash64(F.col("num_value") + 0.0, "text_value")
-    sketched = cells.groupBy("position").agg(
-        F.count("*").alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(identity, _DISTINCT_LOG_BUCKETS)).alias("n_distinct"),
-        F.min("num_value").alias("min_value"),
-        F.percentile_approx("num_value", [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("q"),
-        F.max("num_value").alias("max_value"),
+    sketches = ", ".join(_sketches_sql(name, _is_numeric(df, name)) for name in columns)
+    # Merging in two steps keeps the sketches of a huge table's many partitions from meeting in one task.
+    batches = df.withColumn("_batch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).groupBy("_batch")
+    listed = batches.agg(F.expr(f"array({sketches}) AS sketches"))
+    sketched = listed.select(F.posexplode("sketches").alias("position", "own")).select("position", "own.*")
+    merged = sketched.groupBy("position").agg(
+        F.sum("n").alias("n"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.expr("hll_sketch_estimate(hll_union_agg(variety)) AS n_distinct"),
+        F.expr(f"kll_merge_agg_double(ranks, {_QUANTILE_SKETCH_SIZE}) AS ranks"),
     )
-    summary = sketched.withColumn("column_name", pick(columns, "position")).selectExpr(
-        "column_name", "n", "n_distinct", "min_value", "q[0] AS q1", "q[1] AS q2", "q[2] AS q3", "max_value"
+    quartiles = [
+        f"IF(min_value IS NULL, NULL, kll_sketch_get_quantile_double(ranks, {quarters / 4}D)) AS q{quarters}"
+        for quarters in (1, 2, 3)
+    ]
+    summary = merged.withColumn("column_name", pick(columns, "position")).selectExpr(
+        "column_name", "n", "n_distinct", "min_value", *quartiles, "max_value"
     )
     return for_every_column(summary, columns).fillna(0, ["n", "n_distinct"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracegrade import exams as exam
 from tracegrade.exams import DATA_COLUMNS, FEATURES, KEY, LABEL, MEASURES, NUMERIC_COLUMNS, labelled, long_labelled
-from tracegrade.operators import cleaning, correlation, information, profile
+from tracegrade.operators import cleaning, correlation, information, profile, rank_correlation
 from tracegrade.operators.frequencies import Frequencies
 from tracegrade.operators.histograms import histogram
 from tracegrade.plans.cleaning_jobs import labelled_distinct
@@ -128,13 +128,13 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every pair among the features and the label."""
-    return correlation.spearman_matrix(long_labelled(_exams(spark, data_dir)), [*FEATURES, LABEL])
+    return rank_correlation.spearman_matrix(long_labelled(_exams(spark, data_dir)), [*FEATURES, LABEL], KEY)
 
 
 def spearman_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features track the diagnosis, by their rank correlation with it."""
-    values = Frequencies.of(long_labelled(_exams(spark, data_dir)), FEATURES, [LABEL])
-    return correlation.spearman_with_label(values).withColumnRenamed("column_name", "feature")
+    values = Frequencies.of(long_labelled(_exams(spark, data_dir)), FEATURES, [LABEL]).stored()
+    return rank_correlation.spearman_with_label(values).withColumnRenamed("column_name", "feature")
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     gaps = values.counts.where("value IS NULL").groupBy("column_name").agg(F.sum("n").alias("n_missing"))
     return (
-        correlation.spearman_with_label(values)
+        rank_correlation.spearman_with_label(values)
         .join(gaps, "column_name", "left")
         .join(profile.box_statistics(values.pooled(), slack=1e-9), "column_name", "left")
         .join(closest.withColumnRenamed("column_a", "column_name"), "column_name", "left")
@@ -187,9 +187,9 @@ def run_exploration_report(exams: DataFrame, output: OutputFolder) -> DataFrame:
         "histograms": partial(histogram, by_class.only(MEASURES).pooled()),
         "histograms_by_class": partial(histogram, by_class.only(SIGNAL_MEASURES), BINS_PER_CLASS),
         "crosstabs": partial(profile.crosstab, by_class.only(RARE_EVENTS)),
-        "spearman_with_label": partial(correlation.spearman_with_label, by_class.only(MEASURES)),
+        "spearman_with_label": partial(rank_correlation.spearman_with_label, by_class.only(MEASURES)),
         "pearson": partial(correlation.pearson_matrix, rows, exam.READINGS),
-        "spearman": partial(correlation.spearman_matrix, rows, [*FEATURES, LABEL]),
+        "spearman": partial(rank_correlation.spearman_matrix, rows, [*FEATURES, LABEL], KEY),
     }
 
     def write(name: str) -> tuple[str, int, str]:
