@@ -15,10 +15,10 @@ from tracegrade import exams as exam
 from tracegrade.models.base import PREDICTED
 from tracegrade.operators import metrics
 from tracegrade.operators.cleaning import nan_to_null
-from tracegrade.operators.duplicates import content_digest
 from tracegrade.plans import scoring
 from tracegrade.sources.sinks import OutputFolder
 from tracegrade.sources.tables import table_path
+from tracegrade.streaming.repeats import content_digest, first_arrivals
 from tracegrade.streaming.tables import append_rows, keep_current, read_stream
 
 EXAM_SCHEMA = StructType([StructField(exam.KEY, LongType()), *exam.RECORD_SCHEMA])
@@ -37,13 +37,13 @@ def run_score_stream(arrivals: DataFrame, output: OutputFolder, model: Model, fo
 def run_clean_stream(exams: DataFrame, output: OutputFolder, follow: bool = False) -> DataFrame:
     """Append each labelled exam not seen before to ``labelled_exams.parquet``. Only digests are remembered."""
     rows = nan_to_null(exam.labelled(exams).select(exam.DATA_COLUMNS))
-    unseen = rows.withColumn("_digest", content_digest(rows, exam.DATA_COLUMNS)).dropDuplicates(["_digest"])
+    unseen = first_arrivals(rows.withColumn("_digest", content_digest(rows)), ["_digest"])
     return append_rows(unseen.drop("_digest"), output, "labelled_exams.parquet", follow)
 
 
 def run_confusion_stream(predictions: DataFrame, output: OutputFolder, follow: bool = False) -> DataFrame:
     """Keep ``confusion_counts.parquet`` current per fit and fold, counting each fit's case once."""
-    cases = predictions.where(F.col("y_pred").isNotNull()).dropDuplicates(["fit_id", "case_id"])
+    cases = first_arrivals(predictions.where(F.col("y_pred").isNotNull()), ["fit_id", "case_id"])
     counts = metrics.confusion_counts(cases, "y_true", "y_pred", ["fit_id", "fold"])
     return keep_current(counts, output, "confusion_counts.parquet", follow)
 
