@@ -55,6 +55,15 @@ class _Option(NamedTuple):
     resolve: Callable[[SparkSession, Any], Any] = lambda _, value: value
 
 
+class _Job(NamedTuple):
+    """A job's function, the reader of its input, its options, and a name for a result it does not write itself."""
+
+    run: Callable[..., DataFrame | str]
+    read: Reader
+    options: Sequence[_Option] = ()
+    stored_as: str | None = None
+
+
 _MODEL = _Option("--model", "model", {"required": True, "help": "a saved model or model table"}, scoring.load_model)
 _FITS = _Option("--fits", "fits", {"required": True, "help": "the table of model fits"}, _table)
 _DEFINITIONS = _Option("--definitions", "definitions_dir", {"required": True, "help": "the saved definitions"})
@@ -70,70 +79,71 @@ _CLASSIFIER = _Option(
     "--classifier", "classifier", {"choices": list(RIVALS), "default": "logreg"}, lambda _, name: RIVALS[name]()
 )
 
-_LINES, _WORKBOOKS = _parquet_or(read_lines), _parquet_or(read_workbooks)
-_EXAMS, _SHEET_TEXT = _parquet_or(ingest.read_exam_files), _parquet_or(ingest.read_sheet_file)
-
-# Each job's function, the reader of its input, and its further options.
-JOBS: dict[str, tuple] = {
-    "workbook-scan": (ingest.run_workbook_scan, _WORKBOOKS, _SHEET, _HEADER_ROW),
-    "csv-scan": (ingest.run_csv_scan, _LINES),
-    "clean-for-training": (cleaning_jobs.run_clean_for_training, _LINES),
-    "clean-complete-cases": (cleaning_jobs.run_clean_complete_cases, _EXAMS),
-    "clean-labelled-distinct": (cleaning_jobs.run_clean_labelled_distinct, _EXAMS),
-    "clean-for-export": (cleaning_jobs.run_clean_for_export, _SHEET_TEXT),
-    "clean-leak-free": (workbook_jobs.run_clean_leak_free, _WORKBOOKS),
-    "workbook-fill-encode": (workbook_jobs.run_workbook_fill_encode, _WORKBOOKS),
-    "exploration-report": (profiling.run_exploration_report, _EXAMS),
-    "label-encode": (sampling.run_label_encode, _EXAMS),
-    "preprocess-bundle": (preprocessing.run_preprocess_bundle, _SHEET_TEXT),
-    "train": (training.run_train, _EXAMS, _CLASSIFIER),
-    "cross-validate": (training.run_cross_validate, _EXAMS, _CLASSIFIER),
-    "logreg-ovr": (training.run_logreg_ovr, _EXAMS),
-    "power-logreg-holdout": (training.run_power_logreg_holdout, _EXAMS),
-    "balanced-ovr-confidence": (training.run_balanced_ovr_confidence, _EXAMS),
-    "raw-to-best-model": (comparison.run_raw_to_best_model, _LINES),
-    "save-model-definitions": (comparison.run_save_model_definitions, _EXAMS),
-    "evaluate-saved-models": (comparison.run_evaluate_saved_models, _EXAMS, _DEFINITIONS),
-    "smote-model-comparison": (comparison.run_smote_model_comparison, _WORKBOOKS),
-    "grid-search-full": (tuning.run_grid_search_full, _EXAMS),
-    "grid-search-grouped": (tuning.run_grid_search_grouped, _EXAMS),
-    "score": (scoring.run_score_exams, _EXAMS, _MODEL),
-    "prediction-comparison": (evaluation.run_prediction_comparison, _table, _FITS),
-    "model-leaderboard": (evaluation.run_model_leaderboard, _table, _FITS),
-    "stream-score": (streams.run_score_stream, _stream(streams.NEW_EXAM_SCHEMA), _MODEL, _FOLLOW),
-    "stream-daily-classes": (streams.run_daily_stream, _stream(streams.NEW_EXAM_SCHEMA), _MODEL, _FOLLOW),
-    "stream-clean-distinct": (streams.run_clean_stream, _stream(streams.EXAM_SCHEMA), _FOLLOW),
-    "stream-confusion-counts": (streams.run_confusion_stream, _stream(streams.PREDICTION_SCHEMA), _FOLLOW),
+_LINES = _parquet_or(read_lines)
+_WORKBOOKS = _parquet_or(read_workbooks)
+_EXAMS = _parquet_or(ingest.read_exam_files)
+_SHEET_TEXT = _parquet_or(ingest.read_sheet_file)
+
+JOBS = {
+    "csv-scan": _Job(ingest.run_csv_scan, _LINES, stored_as="exams"),
+    "workbook-scan": _Job(ingest.run_workbook_scan, _WORKBOOKS, [_SHEET, _HEADER_ROW], stored_as="cells"),
+    "clean-for-training": _Job(cleaning_jobs.run_clean_for_training, _LINES),
+    "clean-complete-cases": _Job(cleaning_jobs.run_clean_complete_cases, _EXAMS, stored_as="complete_cases"),
+    "clean-labelled-distinct": _Job(cleaning_jobs.run_clean_labelled_distinct, _EXAMS),
+    "clean-for-export": _Job(cleaning_jobs.run_clean_for_export, _SHEET_TEXT),
+    "clean-leak-free": _Job(workbook_jobs.run_clean_leak_free, _WORKBOOKS),
+    "workbook-fill-encode": _Job(workbook_jobs.run_workbook_fill_encode, _WORKBOOKS),
+    "exploration-report": _Job(profiling.run_exploration_report, _EXAMS),
+    "label-encode": _Job(sampling.run_label_encode, _EXAMS, stored_as="encoded"),
+    "preprocess-bundle": _Job(preprocessing.run_preprocess_bundle, _SHEET_TEXT),
+    "train": _Job(training.run_train, _EXAMS, [_CLASSIFIER]),
+    "cross-validate": _Job(training.run_cross_validate, _EXAMS, [_CLASSIFIER]),
+    "logreg-ovr": _Job(training.run_logreg_ovr, _EXAMS, stored_as="predictions"),
+    "power-logreg-holdout": _Job(training.run_power_logreg_holdout, _EXAMS),
+    "balanced-ovr-confidence": _Job(training.run_balanced_ovr_confidence, _EXAMS, stored_as="confidence"),
+    "raw-to-best-model": _Job(comparison.run_raw_to_best_model, _LINES),
+    "save-model-definitions": _Job(comparison.run_save_model_definitions, _EXAMS),
+    "evaluate-saved-models": _Job(comparison.run_evaluate_saved_models, _EXAMS, [_DEFINITIONS]),
+    "smote-model-comparison": _Job(comparison.run_smote_model_comparison, _WORKBOOKS, stored_as="scores"),
+    "grid-search-full": _Job(tuning.run_grid_search_full, _EXAMS),
+    "grid-search-grouped": _Job(tuning.run_grid_search_grouped, _EXAMS),
+    "score": _Job(scoring.run_score_exams, _EXAMS, [_MODEL]),
+    "prediction-comparison": _Job(evaluation.run_prediction_comparison, _table, [_FITS]),
+    "model-leaderboard": _Job(evaluation.run_model_leaderboard, _table, [_FITS]),
+    "stream-score": _Job(streams.run_score_stream, _stream(streams.NEW_EXAM_SCHEMA), [_MODEL, _FOLLOW]),
+    "stream-daily-classes": _Job(streams.run_daily_stream, _stream(streams.NEW_EXAM_SCHEMA), [_MODEL, _FOLLOW]),
+    "stream-clean-distinct": _Job(streams.run_clean_stream, _stream(streams.EXAM_SCHEMA), [_FOLLOW]),
+    "stream-confusion-counts": _Job(streams.run_confusion_stream, _stream(streams.PREDICTION_SCHEMA), [_FOLLOW]),
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracegrade", description="Clean, profile and grade exams on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, (run, _, *options) in JOBS.items():
-        summary = run.__doc__.splitlines()[0].replace("``", "")
+    for name, job in JOBS.items():
+        summary = job.run.__doc__.splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--input", required=True, help="a *.parquet table, or raw CSV or .xlsx files")
         command.add_argument("--output", required=True, help="the folder for tables, reports and models")
-        command.add_argument("--save-result", action="store_true", help="also write the result as result.parquet")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for option in options:
+        for option in job.options:
             command.add_argument(option.flag, dest=option.parameter, **option.spec)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show the start of its result."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracegrade").setLevel(logging.INFO)
-    run, read, *options = JOBS[arguments.job]
+    job = JOBS[arguments.job]
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     output = OutputFolder(spark, arguments.output)
-    values = {option.parameter: option.resolve(spark, getattr(arguments, option.parameter)) for option in options}
-    result = run(read(spark, arguments.input), output=output, **values)
-    if not isinstance(result, DataFrame):
-        print(result)
-    elif arguments.save_result:
-        output.write_parquet("result.parquet", result).show(truncate=80)
-    else:
+    values = {option.parameter: option.resolve(spark, getattr(arguments, option.parameter)) for option in job.options}
+    result = job.run(job.read(spark, arguments.input), output=output, **values)
+    if job.stored_as:
+        result = output.write_parquet(f"{job.stored_as}.parquet", result)
+    if isinstance(result, DataFrame):
         result.show(truncate=80)
+    else:
+        print(result)

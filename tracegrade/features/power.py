@@ -20,12 +20,16 @@ _PASSES = 4
 
 
 class PowerFit(NamedTuple):
+    """A column's number of values, its best power, and the log-likelihood there; None if it does not vary."""
+
     n: int
     power: float
     log_likelihood: float | None
 
 
 def transform_sql(value: str, power: float) -> str:
+    """SQL for the transform of the expression ``value``. Null stays null."""
+
     def branch(exponent: float) -> str:
         magnitude = f"log1p(abs({value}))"
         return f"expm1({double_sql(exponent)} * {magnitude}) / {double_sql(exponent)}" if exponent else magnitude

@@ -29,6 +29,7 @@ def require_columns(df: DataFrame, names: Iterable[str], purpose: str) -> None:
 
 
 def quoted(name: str) -> str:
+    """A column name as SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -43,11 +44,12 @@ def double_sql(value: float | None) -> str:
 
 
 def number_sql(name: str) -> str:
-    """A numeric or boolean column as a double, null where it is NaN."""
+    """SQL for :func:`number`."""
     return f"nanvl(double({quoted(name)}), NULL)"
 
 
 def number(name: str) -> Column:
+    """A numeric or boolean column as a double, null where it is NaN."""
     return F.expr(number_sql(name))
 
 

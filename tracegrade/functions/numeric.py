@@ -16,6 +16,7 @@ def round_to(value: Column, places: int) -> Column:
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

@@ -25,6 +25,7 @@ def strip(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """True for text that holds nothing but Unicode white space."""
     return text.rlike(rf"\A{_SPACE}*+\z")
 
 
@@ -34,10 +35,12 @@ def capitalize(text: Column) -> Column:
 
 
 def null_if_token(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The text, or null if it is one of the missing-value tokens."""
     return F.when(~text.isin(*tokens), text)
 
 
 def looks_numeric(text: Column) -> Column:
+    """True for a number written plainly, without padding or a trailing point."""
     return text.rlike(PLAIN_NUMBER)
 
 

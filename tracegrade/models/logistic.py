@@ -40,7 +40,8 @@ class LogisticClassifier(Classifier):
 
 
 def _losses(training: TrainingSet, settings: SimpleNamespace) -> list[Loss]:
-    weights, width = tuple(settings.cost * training.class_weights(settings.classWeight)), len(training.columns)
+    weights = tuple(settings.cost * training.class_weights(settings.classWeight))
+    width = len(training.columns)
     if settings.strategy == MULTINOMIAL:
         return [SoftmaxLoss(weights, width)]
     if settings.strategy == ONE_VS_REST:

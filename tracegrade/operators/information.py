@@ -57,7 +57,10 @@ def _reach(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _resolve_run(run: pa.Table) -> dict:
-    points, classes, ks = _points(run), to_vector(run["class_no"]), to_vector(run["k"])
+    """A run's record: its first point, all its points, a tally of ``m`` over the inner ones, and its edges."""
+    points = _points(run)
+    classes = to_vector(run["class_no"])
+    ks = to_vector(run["k"])
     counts, edges = [], []
     for class_no, first in zip(*np.unique(classes, return_index=True)):
         own, k = points[classes == class_no], int(ks[first])
@@ -89,10 +92,12 @@ def _runs(batches: Iterator[pa.RecordBatch], run_points: int, schema: pa.Schema)
 
 
 def _interval_ends(edges: pa.Table) -> pa.Table:
+    """From one class's edges, the lower (``sign`` -1) and upper end (+1) of each unresolved point's interval."""
     edges = edges.sort_by([("value", "ascending"), ("noise", "ascending")])
     unresolved = np.flatnonzero(to_vector(edges["unresolved"]))
     low, high = _reach(_points(edges), edges["k"][0].as_py())
-    ends, owner = np.concatenate([low[unresolved], high[unresolved]]), np.tile(unresolved, 2)
+    ends = np.concatenate([low[unresolved], high[unresolved]])
+    owner = np.tile(unresolved, 2)
     return pa.table(
         {
             "feature": edges["feature"].take(owner),
@@ -106,9 +111,11 @@ def _interval_ends(edges: pa.Table) -> pa.Table:
 
 
 def _signed_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of points below each end, signed so that a point's two ends add up to its ``m``."""
     for batch in batches:
         for stored, listed in zip(batch["points"], batch["ends"]):
-            points, ends = np.frombuffer(stored.as_buffer(), complex), pa.Table.from_struct_array(listed.values)
+            points = np.frombuffer(stored.as_buffer(), complex)
+            ends = pa.Table.from_struct_array(listed.values)
             sign, at = to_vector(ends["sign"]), _points(ends)
             within = np.where(sign > 0, np.searchsorted(points, at), np.searchsorted(points, at, "right"))
             rank = pa.array(sign * (to_vector(ends["start"]) + within))
@@ -122,6 +129,7 @@ def _edge_counts(runs: DataFrame) -> DataFrame:
         .groupBy("feature", "class_no")
         .applyInArrow(_interval_ends, "feature int, class_no long, point long, sign long, value double, noise double")
     )
+    # Sorted in among the runs' first points, an end belongs to the latest run. One below them all has rank 0.
     run = F.struct("feature", "value", "noise").alias("run")
     marks = runs.select("feature", "value", "noise", "size", run).unionByName(ends, allowMissingColumns=True)
     so_far = Window.partitionBy("feature").orderBy("value", "noise", "sign").rowsBetween(Window.unboundedPreceding, 0)

@@ -81,7 +81,9 @@ def classification_report(counts: DataFrame, names: Mapping[Any, str], by: Seque
         named = [score.cast("double").alias(title) for score, title in zip(scores, CLASS_SCORES)]
         return F.struct(name.alias("line_name"), *named, support.alias("support"))
 
-    label, actual, cases = F.col("label"), F.col("n_actual"), F.sum("n_actual")
+    label = F.col("label")
+    actual = F.col("n_actual")
+    cases = F.sum("n_actual")
     per_class = line(F.coalesce(recode(label, names), label.cast("string")), list(map(F.col, CLASS_SCORES)), actual)
     averages = F.array(
         line(F.lit("macro avg"), list(map(F.avg, CLASS_SCORES)), cases),

@@ -8,7 +8,6 @@ enough to find the requested share of them.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 from typing import Any
@@ -29,6 +28,10 @@ from tracegrade.runtime.storage import materialize
 
 CELL_POINTS = 256
 TILE_POINTS = 50_000
+
+# Finding a point's cells and searching them cost about the same with this many cells per square root of the points.
+_CELLS_PER_ROOT = 16
+
 _MAX_PIVOTS = 400_000
 _AUDITED_POINTS = 400
 _DISTANCES_AT_ONCE = 2**20
@@ -51,7 +54,8 @@ def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
 def _matches(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, point positions and squared distances of each query's ``k`` nearest points."""
     best = _nearest(queries, points, k)
-    asker, match = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
+    asker = np.repeat(np.arange(len(queries)), best.shape[1])
+    match = best.ravel()
     return asker, match, ((queries[asker] - points[match]) ** 2).sum(axis=1)
 
 
@@ -87,8 +91,10 @@ def _cells_to_visit(points: DataFrame, pivots: PerClass, audited: PerClass, k: i
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Each visitor's ``k`` nearest among the tile's stored points."""
     tile = tile.sort_by("id")
-    members, visitors = tile.filter(tile["stored"]), tile.filter(pc.invert(tile["stored"]))
+    members = tile.filter(tile["stored"])
+    visitors = tile.filter(pc.invert(tile["stored"]))
     asker, match, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if members.num_rows and visitors.num_rows:
         asker, match, distance = _matches(_vectors(visitors), _vectors(members), k)
@@ -123,9 +129,27 @@ def _search(placed: DataFrame, k: int, tile_points: int) -> DataFrame:
     return candidates.withColumn("rank", rank).where(F.col("rank") <= k).drop("distance")
 
 
-def _place(batches: Iterator[pa.RecordBatch], pivots: Any, visits: dict) -> Iterator[pa.RecordBatch]:
-    for label, rows in _by_class(batches):
-        yield rows.append_column("cells", from_matrix(_nearest(_vectors(rows), pivots.value[label], visits[label])))
+def _place(stored: DataFrame, k: int, seed: int, recall: float, cell_points: int) -> DataFrame:
+    """Add ``cells``: the cells that each point visits, starting with its own."""
+    askers = stored.where("asks")
+    sizes = class_sizes(askers, "label")
+    n_cells = {
+        label: max(1, min(size // cell_points, _CELLS_PER_ROOT * math.isqrt(size), _MAX_PIVOTS // len(sizes)))
+        for label, size in sizes.items()
+    }
+    pivots = sample_vectors(askers, "id", sizes, n_cells, "pivots", seed)
+    visits = n_cells
+    if recall < 1 and max(n_cells.values(), default=1) > 1:
+        audited = sample_vectors(askers, "id", sizes, dict.fromkeys(sizes, _AUDITED_POINTS), "audited points", seed)
+        visits = _cells_to_visit(stored, pivots, audited, k, recall)
+    shared = broadcast_checked(stored.sparkSession, pivots, "the pivots")
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, rows in _by_class(batches):
+            cells = _nearest(_vectors(rows), shared.value[label], visits[label])
+            yield rows.append_column("cells", from_matrix(cells))
+
+    return materialize(stored.mapInArrow(locate, f"{stored.schema.toDDL()}, cells array<long>"), "cells")
 
 
 def with_neighbours(
@@ -145,22 +169,7 @@ def with_neighbours(
     copy_no = F.row_number().over(Window.partitionBy("label", "vector").orderBy("id"))
     thinned = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
     stored = materialize(thinned.selectExpr("id", "label", "vector", "copy_no = 1 AS asks"), "points")
-    askers = stored.where("asks")
-
-    sizes = class_sizes(askers, "label")
-    cells = {
-        label: max(1, min(size // cell_points, 16 * math.isqrt(size), _MAX_PIVOTS // len(sizes)))
-        for label, size in sizes.items()
-    }
-    pivots = sample_vectors(askers, "id", sizes, cells, "pivots", seed)
-    visits = cells
-    if recall < 1 and max(cells.values(), default=1) > 1:
-        audited = sample_vectors(askers, "id", sizes, dict.fromkeys(sizes, _AUDITED_POINTS), "audited points", seed)
-        visits = _cells_to_visit(stored, pivots, audited, k, recall)
-
-    shared = broadcast_checked(points.sparkSession, pivots, "the pivots")
-    place = functools.partial(_place, pivots=shared, visits=visits)
-    placed = materialize(stored.mapInArrow(place, f"{stored.schema.toDDL()}, cells array<long>"), "cells")
+    placed = _place(stored, k, seed, recall, cell_points)
     found = _search(placed, k + 1, tile_points).join(stored.select("id", "vector"), "id")
     lists = found.groupBy(F.col("asker").alias("id")).agg(
         F.array_sort(F.collect_list(F.struct("rank", found["id"], "vector"))).alias("neighbours")

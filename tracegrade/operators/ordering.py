@@ -28,7 +28,8 @@ def running_totals(
     ``df`` is computed here, once; the result can be used repeatedly without going back to its sources.
     """
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    slices, within = sliced.rdd.getNumPartitions(), Window.partitionBy(*by, _SLICE).orderBy(*order)
+    slices = sliced.rdd.getNumPartitions()
+    within = Window.partitionBy(*by, _SLICE).orderBy(*order)
     if slices <= 1:
         # Adaptive execution measured the table and merged it into one slice, which needs no offset.
         return sliced.coalesce(1).withColumns(_sums(amounts, within)).drop(_SLICE)

@@ -118,7 +118,8 @@ def _rank_products(
     width = len(columns)
     n, product, square = np.zeros((3, width, width))
     for batch in batches:
-        cells, ranks = to_matrix(batch["values"], width).T, np.empty((width, batch.num_rows, width))
+        cells = to_matrix(batch["values"], width).T
+        ranks = np.empty((width, batch.num_rows, width))
         for at, name in enumerate(columns):
             if name in tables:
                 # NaN sorts last, so a gap finds the row of zeros.

@@ -28,7 +28,8 @@ def join_salted(rows: DataFrame, summary: DataFrame, on: Sequence[str], size: st
     if not found.num_rows:
         return rows.join(summary, "_key").drop("_key")
 
-    hot, salts = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)), F.coalesce("_salts", F.lit(1))
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copies = summary.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copies.drop("_salts"), ["_key", "_salt"]).drop("_key", "_salt")

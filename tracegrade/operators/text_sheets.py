@@ -137,6 +137,7 @@ def _categories(df: DataFrame, exclude: Sequence[str]) -> dict[str, str | None]:
 
 
 def typed_roles(df: DataFrame, exclude: Sequence[str] = ()) -> Roles:
+    """Sort the columns of a typed table into numeric inputs and categories."""
     return Roles(numeric_columns(df, exclude), list(_categories(df, exclude)))
 
 

@@ -14,6 +14,7 @@ from tracegrade.sources.tables import read_table
 
 
 def cell_columns(sheet: DataFrame) -> list[str]:
+    """A sheet's columns other than its key."""
     return [name for name in sheet.columns if name != KEY]
 
 
@@ -97,6 +98,11 @@ def winsorize_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.winsorize(read_table(spark, data_dir, "exams").select(KEY, *READINGS), READINGS)
 
 
+def fill_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures with every gap filled by the column's median, for tools that cannot handle gaps."""
+    return text_sheets.fill_typical(read_table(spark, data_dir, "exams").select(KEY, *exam.MEASURES), exclude=[KEY])
+
+
 def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns with gaps closed from the rows before, in export order. Labels are never filled."""
     exams = read_table(spark, data_dir, "exams").select(KEY, *exam.NUMERIC_COLUMNS)
@@ -117,6 +123,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "all_null": F.expr(" AND ".join(nulls)),
         "duration": ~F.coalesce(exam.duration() > exam.MIN_SECONDS, F.lit(False)),
     }
-    exams, pathologic = read_table(spark, data_dir, "exams"), number(LABEL) == exam.PATHOLOGIC
+    exams = read_table(spark, data_dir, "exams")
+    pathologic = number(LABEL) == exam.PATHOLOGIC
     audit = cleaning.audit_rules(exams, DATA_COLUMNS, rules, watched=pathologic)
     return audit.withColumnRenamed("n_watched_removed", "n_pathologic_removed")

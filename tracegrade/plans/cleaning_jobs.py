@@ -49,8 +49,10 @@ def run_clean_complete_cases(exams: DataFrame, output: OutputFolder) -> DataFram
     """Keep exams over ten minutes that lack no cell. Writes the raw table less repeats as ``distinct_exams``."""
     exams = exams.select(KEY, *DATA_COLUMNS)
     minutes = (exam.duration() / 60).alias("duration_minutes")
-    is_long, has_gap = minutes > MIN_SECONDS / 60, F.expr(" OR ".join(f"{name} IS NULL" for name in DATA_COLUMNS))
-    distinct, copies = materialize(drop_repeats(exams, KEY, _COPIES), "distinct"), F.col(_COPIES)
+    is_long = minutes > MIN_SECONDS / 60
+    has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in DATA_COLUMNS))
+    distinct = materialize(drop_repeats(exams, KEY, _COPIES), "distinct")
+    copies = F.col(_COPIES)
     counts = distinct.agg(
         F.sum(copies).alias("n_rows"),
         F.sum(copies - 1).alias("n_repeated"),
@@ -69,6 +71,7 @@ def clean_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_distinct(exams: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The labelled exams, each first copy standing for its repeats."""
     return drop_repeats(exam.labelled(exams).select(KEY, *DATA_COLUMNS), KEY, count_as)
 
 

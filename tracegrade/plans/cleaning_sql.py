@@ -101,6 +101,8 @@ capped AS (SELECT row_id, column_name, if(n < 20, x, {CLIPPED}) AS x FROM cell J
 SELECT row_id, {each("max(x) FILTER (column_name = '@') AS @", READINGS)} FROM capped GROUP BY row_id
 """
 
+MEDIAN_FILLED_MEASURES = f"SELECT row_id, {each('coalesce(@, median(@) OVER ()) AS @', MEASURES)} FROM {EXAMS}"
+
 _NEAREST = "coalesce(last_value(@ IGNORE NULLS) OVER so_far, first_value(@ IGNORE NULLS) OVER whole) AS @"
 
 FILLED_READINGS = f"""

@@ -19,6 +19,7 @@ def cells(table: str, names: list[str], keep: str = "row_id") -> str:
 
 
 def to_number(text: str) -> str:
+    """The double that the expression ``text`` spells, or null."""
     trimmed = f"trim({text}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
     pattern = "[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?"
     parsed = f"TRY_CAST({trimmed} AS DOUBLE)"
@@ -26,10 +27,12 @@ def to_number(text: str) -> str:
 
 
 def strip(text: str) -> str:
+    """The expression ``text`` without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
 def class_name(code: str) -> str:
+    """The name of the class whose code is the expression ``code``, or null."""
     return f"CASE {code} {' '.join(f"WHEN {label} THEN '{name}'" for label, name in CLASS_NAMES.items())} END"
 
 
@@ -44,5 +47,6 @@ HAS_FEATURES = each("@ IS NOT NULL", FEATURES, " AND ")
 TRAINABLE = f"(SELECT * FROM {LONG_LABELLED} WHERE nsp IN (1, 2, 3) AND {HAS_FEATURES})"
 
 QUARTILES = "quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3"
-LOW_FENCE, HIGH_FENCE = "(q1 - 1.5 * (q3 - q1))", "(q3 + 1.5 * (q3 - q1))"
+LOW_FENCE = "(q1 - 1.5 * (q3 - q1))"
+HIGH_FENCE = "(q3 + 1.5 * (q3 - q1))"
 CLIPPED = f"CASE WHEN x < {LOW_FENCE} THEN {LOW_FENCE} WHEN x > {HIGH_FENCE} THEN {HIGH_FENCE} ELSE x END"

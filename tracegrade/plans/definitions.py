@@ -26,18 +26,22 @@ _COMMON = {"inputCols": FEATURES, "labelCol": LABEL, "keyCol": KEY, "classWeight
 
 
 def forest(**changes: Any) -> Classifier:
+    """Many fully grown trees. Here and below, ``changes`` override settings, and classes are balanced by weight."""
     return RandomForestClassifier(**_COMMON | {"numTrees": 600, "maxDepth": None} | changes)
 
 
 def logreg(**changes: Any) -> Classifier:
+    """Softmax regression, the linear baseline."""
     return LogisticClassifier(**_COMMON | {"cost": 1.0} | changes)
 
 
 def logreg_one_vs_rest(**changes: Any) -> Classifier:
+    """One unweighted binary model per class."""
     return logreg(**{"strategy": "ovr", "classWeight": UNWEIGHTED, "maxIter": 10_000} | changes)
 
 
 def svm(**changes: Any) -> Classifier:
+    """A Gaussian-kernel classifier whose width follows the spread of the inputs."""
     return KernelSvmClassifier(**_COMMON | {"cost": 1.0, "gamma": "scale"} | changes)
 
 

@@ -85,7 +85,8 @@ def run_prediction_comparison(predictions: DataFrame, fits: DataFrame, output: O
 
 def prediction_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holdout case of the comparison runs with what each rival predicted."""
-    predictions, fits = read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "model_fits")
+    predictions = read_table(spark, data_dir, "predictions")
+    fits = read_table(spark, data_dir, "model_fits")
     return run_prediction_comparison(predictions, fits, OutputFolder.scratch(spark, "prediction_comparison"))
 
 
@@ -102,7 +103,8 @@ def run_model_leaderboard(predictions: DataFrame, fits: DataFrame, output: Outpu
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of each comparison run, and its best model."""
-    predictions, fits = read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "model_fits")
+    predictions = read_table(spark, data_dir, "predictions")
+    fits = read_table(spark, data_dir, "model_fits")
     return run_model_leaderboard(predictions, fits, OutputFolder.scratch(spark, "model_leaderboard"))
 
 

@@ -103,7 +103,8 @@ def run_preprocess_bundle(sheet: DataFrame, output: OutputFolder) -> DataFrame:
     Returns each input cell as the reloaded bundle sees it: standardized, or as a category and its position.
     """
     table, target, *_ = repair_sheet(sheet)
-    roles, rows = typed_roles(table, exclude=[KEY, target]), stratified_split(table, target, KEY, EXPERIMENT_SEED)
+    roles = typed_roles(table, exclude=[KEY, target])
+    rows = stratified_split(table, target, KEY, EXPERIMENT_SEED)
     builder = BundleBuilder(numericCols=roles.numeric, categoricalCols=roles.categorical, labelCol=target)
     bundle = Bundle.load(output.save_model("bundle", builder.fit(rows.where("NOT is_test"))))
 

@@ -24,10 +24,12 @@ PROBABILITIES = [f"p{label}" for label in CLASSES]
 
 
 def saved_linear(spark: SparkSession, data_dir: str) -> ClassifierModel:
+    """The deployed linear classifier."""
     return deployed.load_linear(read_table(spark, data_dir, "saved_linear"), CLASSES)
 
 
 def saved_forest(spark: SparkSession, data_dir: str) -> deployed.CompactForestModel:
+    """The deployed forest."""
     return deployed.load_forest(read_table(spark, data_dir, "saved_forest"), FEATURES, CLASSES, KEY)
 
 
@@ -79,6 +81,7 @@ def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_class(array: str, prefix: str, classes: list[int] = CLASSES) -> list[Column]:
+    """An array with an entry per class as separate columns, named by prefix and class."""
     return [F.col(array)[at].alias(f"{prefix}{label}") for at, label in enumerate(classes)]
 
 

@@ -53,6 +53,7 @@ def to_byte_matrix(blobs: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def from_byte_matrix(matrix: np.ndarray) -> pa.Array:
+    """A binary value per row of a matrix of bytes."""
     rows, width = matrix.shape
     fixed = pa.Array.from_buffers(pa.binary(width), rows, [None, pa.py_buffer(matrix.tobytes())])
     return fixed.cast(pa.binary())
@@ -66,5 +67,6 @@ def pack(**arrays: np.ndarray) -> bytes:
 
 
 def unpack(payload: bytes) -> dict[str, np.ndarray]:
+    """The arrays that :func:`pack` stored."""
     with np.load(io.BytesIO(payload), allow_pickle=False) as stored:
         return dict(stored)

@@ -66,5 +66,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once into Parquet. Suits wide rows whose readers each want a few columns."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    # By default the writer buffers a hundred rows before it looks at their size, and some tables hold huge cells.
+    df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

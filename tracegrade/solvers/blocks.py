@@ -38,7 +38,9 @@ _UPDATES_PER_CHECKPOINT = 10
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for rows in regroup(batches, _BLOCK_ROWS):
-        key, label, inputs = to_vector(rows["key"]), to_vector(rows["label"]), to_matrix(rows["vector"], width)
+        key = to_vector(rows["key"])
+        label = to_vector(rows["label"])
+        inputs = to_matrix(rows["vector"], width)
         yield pa.record_batch({"block": [pack(key=key, label=label, inputs=inputs)]})
 
 

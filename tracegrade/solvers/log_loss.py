@@ -25,7 +25,8 @@ class SoftmaxLoss:
 
     def derivatives(self, matrix: np.ndarray, block: Block, theta: np.ndarray) -> Sums:
         classes = np.arange(len(self.weights))
-        weight, truth = np.take(self.weights, block["label"]), block["label"] == classes[:, None]
+        weight = np.take(self.weights, block["label"])
+        truth = block["label"] == classes[:, None]
         scores = theta.reshape(len(classes), -1) @ matrix.T
         scores -= scores.max(axis=0)
         log_shares = scores - np.log(np.exp(scores).sum(axis=0))
@@ -54,7 +55,8 @@ class BinaryLoss:
     design: Callable[[Block], np.ndarray] = _with_intercept
 
     def derivatives(self, matrix: np.ndarray, block: Block, theta: np.ndarray) -> Sums:
-        weight, sign = np.take(self.weights, block["label"]), np.where(block["label"] == self.positive, 1.0, -1.0)
+        weight = np.take(self.weights, block["label"])
+        sign = np.where(block["label"] == self.positive, 1.0, -1.0)
         losses = np.logaddexp(0, -sign * (matrix @ theta))
         doubt = -np.expm1(-losses)
         return weight @ losses, -(weight * sign * doubt) @ matrix, (matrix.T * (weight * doubt * (1 - doubt))) @ matrix

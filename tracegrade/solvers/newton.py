@@ -36,6 +36,8 @@ class Loss(Hashable, Protocol):
 
 
 class Solution(NamedTuple):
+    """The best parameters, the loss plus penalty there, and the passes it took."""
+
     theta: np.ndarray
     objective: float
     iterations: int
