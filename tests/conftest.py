@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.hostile import write_hostile_tables
-from tests.support import spark_settings
-from tracegrade.operators import salting
+from tests.support import planned_as_large
 from tracegrade.runtime.session import build_session
 from tracegrade.sources.sinks import OutputFolder
 
@@ -40,11 +39,8 @@ def hostile_dir(data_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Treat small tables as large ones: many partitions, salted groups and no automatic broadcasts."""
-    monkeypatch.setattr(salting, "ROWS_PER_SALT", 40)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with spark_settings(spark, settings):
+def as_if_large(spark):
+    with planned_as_large(spark):
         yield
 
 

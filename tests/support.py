@@ -4,7 +4,10 @@ import contextlib
 import io
 import math
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -12,6 +15,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from tracegrade.operators import salting
+
 
 @contextlib.contextmanager
 def spark_settings(spark, settings):
@@ -25,6 +30,20 @@ def spark_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def planned_as_large(spark):
+    """Treat small tables as large ones: many partitions, salted groups and no automatic broadcasts."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, settings), mock.patch.object(salting, "ROWS_PER_SALT", 40):
+        yield
+
+
+def run_side_by_side(spark, data_dir, queries) -> dict[Callable, Future]:
+    """Each query's Arrow table or error. On small tables queries mostly wait, so this is much quicker."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def run_sql(data_dir, statement) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from tests.support import blobs, frame, mean_recall, rows, to_pandas
+from tests.support import blobs, frame, mean_recall, rows, run_side_by_side, to_pandas
 from tracegrade.functions.columns import MissingColumnsError
 from tracegrade.models.boosting import BoostedTreesClassifier
 from tracegrade.models.evaluator import ScoreEvaluator
@@ -63,18 +63,23 @@ def test_unusable_training_rows_are_refused_clearly(spark):
         classifier.fit(frame(spark, table.assign(x0=table["x0"].where(table.index > 0))))
 
 
-@pytest.mark.parametrize(
-    "query, least_recall",
-    [
-        (training.random_forest, 0.85),
-        (training.svm_rbf, 0.84),
-        (training.boosted_softmax, 0.85),
-        (training.boosted_histogram, 0.85),
-        (training.power_logreg_holdout, 0.8),
-    ],
-)
-def test_exam_models_generalize_to_held_out_exams(spark, larger_data_dir, query, least_recall):
-    graded = to_pandas(query(spark, larger_data_dir))
+LEAST_RECALL = {
+    training.boosted_softmax: 0.85,
+    training.boosted_histogram: 0.85,
+    training.random_forest: 0.85,
+    training.svm_rbf: 0.84,
+    training.power_logreg_holdout: 0.8,
+}
+
+
+@pytest.fixture(scope="module")
+def graded_exams(spark, larger_data_dir):
+    return run_side_by_side(spark, larger_data_dir, LEAST_RECALL)
+
+
+@pytest.mark.parametrize("query, least_recall", LEAST_RECALL.items())
+def test_exam_models_generalize_to_held_out_exams(graded_exams, query, least_recall):
+    graded = graded_exams[query].result().to_pandas()
     held_out = graded[graded["is_test"]]
     assert graded["row_id"].is_unique and len(held_out) == math.ceil(len(graded) / 5) > 1000
     np.testing.assert_allclose(graded[["p1", "p2", "p3"]].sum(axis=1, skipna=False), 1)
