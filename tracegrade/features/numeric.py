@@ -27,8 +27,10 @@ def _learn_medians(values: Frequencies, _: SimpleNamespace) -> Learned:
     return values.learn("q2")
 
 
-def _learn_powers(values: Frequencies, _: SimpleNamespace) -> Learned:
-    return {name: [fit.power] for name, fit in power.fit_powers(values).items()}
+def _learn_powers(values: Frequencies, settings: SimpleNamespace) -> Learned:
+    # Scaling afterwards undoes any shift and stretch, which leaves the transform free to use its safe anchor.
+    is_rescaled = [step for step in settings.steps if step in (POWER, SCALE)] == [POWER, SCALE]
+    return {name: [fit.power, fit.anchor if is_rescaled else 0.0] for name, fit in power.fit_powers(values).items()}
 
 
 def _learn_fences(values: Frequencies, settings: SimpleNamespace) -> Learned:

@@ -20,21 +20,47 @@ _PASSES = 4
 
 
 class PowerFit(NamedTuple):
-    """A column's number of values, its best power, and the log-likelihood there; None if it does not vary."""
+    """A column's number of values, its best power, the log-likelihood there, and a safe anchor for the transform."""
 
     n: int
-    power: float
-    log_likelihood: float | None
+    power: float = 1.0
+    log_likelihood: float | None = None
+    anchor: float = 0.0
 
 
-def transform_sql(value: str, power: float) -> str:
-    """SQL for the transform of the expression ``value``. Null stays null."""
+def _exponent(value: float, power: float) -> float:
+    return power if value >= 0 else 2 - power
 
-    def branch(exponent: float) -> str:
-        magnitude = f"log1p(abs({value}))"
-        return f"expm1({double_sql(exponent)} * {magnitude}) / {double_sql(exponent)}" if exponent else magnitude
 
-    return value if power == 1 else f"IF({value} >= 0, {branch(power)}, -{branch(2 - power)})"
+def _log_size(value: float, power: float) -> float:
+    return _exponent(value, power) * math.log1p(abs(value))
+
+
+def _anchor(column: Row, power: float) -> float:
+    """The value in the column's range at which the transform raises to the largest number."""
+    nearest_zero = min(max(column.low, 0.0), column.high)
+    return max((nearest_zero, column.low, column.high), key=lambda value: _log_size(value, power))
+
+
+def transform_sql(value: str, power: float, anchor: float = 0.0) -> str:
+    """SQL for the transform of the expression ``value``. Null stays null.
+
+    An ``anchor`` other than 0 shifts and rescales the result so that values near it stay small and distinct.
+    Without one, an extreme power can overflow, or squash a column far from zero onto a single double.
+    """
+
+    def rise(magnitude: str, exponent: float) -> str:
+        return f"expm1({double_sql(exponent)} * ({magnitude})) / {double_sql(exponent)}" if exponent else magnitude
+
+    if power == 1:
+        return value
+    magnitude, origin = f"log1p(abs({value}))", double_sql(math.log1p(abs(anchor)))
+    exponent, factor = _exponent(anchor, power), f"exp({double_sql(-_log_size(anchor, power))})"
+    same_side = rise(f"{magnitude} - {origin}", exponent)
+    other_side = f"{rise(f'-{origin}', exponent)} - {factor} * {rise(magnitude, 2 - exponent)}"
+    if anchor >= 0:
+        return f"IF({value} >= 0, {same_side}, {other_side})"
+    return f"-IF({value} <= 0, {same_side}, {other_side})"
 
 
 def fit_powers(values: Frequencies) -> dict[str, PowerFit]:
@@ -50,7 +76,7 @@ def fit_powers(values: Frequencies) -> dict[str, PowerFit]:
         F.expr("sum(n * signum(value) * magnitude) AS jacobian"),
     )
     columns = {row.column_name: row for row in outline.collect()}
-    fits = {name: PowerFit(columns[name].n if name in columns else 0, 1.0, None) for name in values.columns}
+    fits = {name: PowerFit(columns[name].n if name in columns else 0) for name in values.columns}
     centres = {name: 0.0 for name, row in columns.items() if row.low < row.high}
     step = _FIRST_HALF_WIDTH
     for _ in range(_PASSES if centres else 0):
@@ -63,22 +89,15 @@ def fit_powers(values: Frequencies) -> dict[str, PowerFit]:
         for name, power, log_variance in sorted(_log_variances(logs, grid)):
             likelihood = -columns[name].n / 2 * log_variance + (power - 1) * columns[name].jacobian
             if fits[name].log_likelihood is None or likelihood > fits[name].log_likelihood:
-                fits[name] = PowerFit(columns[name].n, power, likelihood)
+                fits[name] = PowerFit(columns[name].n, power, likelihood, _anchor(columns[name], power))
         centres = {name: math.asinh(fits[name].power) for name in centres}
     return fits
 
 
 def _trial(column: Row, power: float) -> tuple[str, float, float, float]:
-    """A power with the ``origin`` and ``log_scale`` that bring its transformed values into a safe range.
-
-    Extreme powers would otherwise overflow, or squash all values onto one double and fake a perfect fit.
-    """
-    nearest_zero = max(column.low, -column.high, 0.0)
-    log_scale = max(
-        (power if value >= 0 else 2 - power) * math.log1p(abs(value))
-        for value in (column.low, column.high, math.copysign(nearest_zero, column.low))
-    )
-    return column.column_name, power, math.log1p(nearest_zero), log_scale
+    """A power with the ``origin`` and ``log_scale`` that bring its transformed values into a safe range."""
+    origin = math.log1p(max(column.low, -column.high, 0.0))
+    return column.column_name, power, origin, _log_size(_anchor(column, power), power)
 
 
 def _log_variances(logs: DataFrame, grid: list[tuple[str, float, float, float]]) -> list[Row]:

@@ -39,8 +39,9 @@ def class_name(code: str) -> str:
 SPACE = r"[\t-\r\x{85}\p{Z}]"
 TOKENS = "('', ' ', 'na', 'n/a', 'null', 'none', '?', '-', '--')"
 
-EXAMS = f"(SELECT * REPLACE ({each('if(isnan(@), NULL, @) AS @', NUMERIC_COLUMNS)}) FROM exams)"
-NEW_EXAMS = f"(SELECT * REPLACE ({each('if(isnan(@), NULL, @) AS @', MEASURES)}) FROM new_exams)"
+# Not isnan: DuckDB can answer that from Parquet statistics, which leave NaN out.
+EXAMS = f"(SELECT * REPLACE ({each('if(isfinite(@), @, NULL) AS @', NUMERIC_COLUMNS)}) FROM exams)"
+NEW_EXAMS = f"(SELECT * REPLACE ({each('if(isfinite(@), @, NULL) AS @', MEASURES)}) FROM new_exams)"
 LABELLED = f"(SELECT * FROM {EXAMS} WHERE nsp IS NOT NULL)"
 LONG_LABELLED = f"(SELECT * FROM {LABELLED} WHERE t_end - t_begin > 600)"
 HAS_FEATURES = each("@ IS NOT NULL", FEATURES, " AND ")

@@ -66,7 +66,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def yeo_johnson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power that makes each feature most nearly normal, and its log-likelihood."""
     values = Frequencies.of(long_labelled(read_table(spark, data_dir, "exams")), FEATURES).stored()
-    rows = [(name, *fit) for name, fit in fit_powers(values).items()]
+    rows = [(name, fit.n, fit.power, fit.log_likelihood) for name, fit in fit_powers(values).items()]
     return local_table(spark, rows, "feature string, n long, lambda_value double, log_likelihood double")
 
 
