@@ -1,7 +1,7 @@
 """Training rows cached across the cluster as NumPy blocks, for solvers that make many passes.
 
 This is the one place that uses RDDs, as MLlib's own solvers do. A pass only sums arrays, and boosting makes
-hundreds of them; planning each as a query would more than double its fixed cost.
+thousands of them; planning each as a query would more than double its fixed cost.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ import gc
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import cache, partial
-from typing import Any, Self
+from typing import Any, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 
 from tracegrade.runtime.arrays import pack, regroup, to_matrix, to_vector, unpack
 from tracegrade.runtime.storage import shared_folder
@@ -33,7 +34,8 @@ MIN_TASK_ROWS = 16_000
 _BLOCK_ROWS = 30_000
 _EVEN_OUT_BELOW_ROWS_PER_CORE = 2_000_000
 _FAN_IN = 64
-_UPDATES_PER_CHECKPOINT = 10
+_COLLECTED_UNMERGED = 8
+_UPDATES_PER_CHECKPOINT = 12
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -54,12 +56,16 @@ def _add(first: Sums, second: Sums) -> Sums:
     return tuple(a + b for a, b in zip(first, second))
 
 
+def _summed(entries: Iterable[tuple[Hashable, Sums]]) -> dict[Hashable, Sums]:
+    totals: dict[Hashable, Sums] = {}
+    for key, sums in entries:
+        totals[key] = _add(totals[key], sums) if key in totals else sums
+    return totals
+
+
 def _sum_partition(summands: Summands, keys: list, partition: int, blocks: Iterable[Block]) -> list[Addressed]:
     _settle_worker()
-    totals: dict[Hashable, Sums] = {}
-    for block in blocks:
-        for key, sums in summands(block):
-            totals[key] = _add(totals[key], sums) if key in totals else sums
+    totals = _summed(entry for block in blocks for entry in summands(block))
     return [((partition // _FAN_IN, keys.index(key)), sums) for key, sums in totals.items()]
 
 
@@ -68,6 +74,30 @@ def _merge_level(totals: RDD[Addressed], groups: int, n_keys: int) -> RDD[Addres
     return merged.mapPartitions(lambda entries: (((group // _FAN_IN, at), sums) for (group, at), sums in entries))
 
 
+def _cached(blocks: RDD[Block]) -> RDD[Block]:
+    # Only RDDs pickled in equal batches are zipped as they are; others would be pickled anew in every pass.
+    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+class Passes(Protocol):
+    """What a solver given to :meth:`Blocks.run` may ask of the blocks."""
+
+    def total(self, keys: Iterable[Hashable], summands: Summands) -> dict[Hashable, Sums]: ...
+
+    def update(self, change: Callable[[Block], Block]) -> None: ...
+
+
+class _OnePartition:
+    def __init__(self, blocks: Iterable[Block]) -> None:
+        self._blocks = list(blocks)
+
+    def total(self, keys: Iterable[Hashable], summands: Summands) -> dict[Hashable, Sums]:
+        return _summed(entry for block in self._blocks for entry in summands(block))
+
+    def update(self, change: Callable[[Block], Block]) -> None:
+        self._blocks = [block | change(block) for block in self._blocks]
+
+
 class Blocks:
     """Blocks of ``key``, ``label`` and ``inputs``. Use it in a ``with`` statement, which frees the cache."""
 
@@ -78,41 +108,58 @@ class Blocks:
         if training.n_rows < cores * _EVEN_OUT_BELOW_ROWS_PER_CORE:
             rows = rows.repartition(min(cores, math.ceil(training.n_rows / MIN_TASK_ROWS)))
         packed = rows.mapInArrow(partial(_to_blocks, width=len(training.columns)), "block binary")
-        self._rdd = packed.rdd.map(lambda row: prepare(unpack(row[0]))).persist(StorageLevel.MEMORY_AND_DISK)
+        self._fixed = self._rdd = _cached(packed.rdd.map(lambda row: prepare(unpack(row[0]))))
         self._partitions = self._rdd.getNumPartitions()
-        self._superseded: list[RDD] = []
+        self._states: list[RDD] = []
         self._updates = 0
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: Any) -> None:
-        self._superseded.append(self._rdd)
-        self._release()
-
-    def _release(self) -> None:
-        while self._superseded:
-            self._superseded.pop().unpersist()
+        for cached in [self._fixed, *self._states]:
+            cached.unpersist()
 
     def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block during the next pass. Regular checkpoints bound the cost of a lost executor."""
-        self._superseded.append(self._rdd)
-        self._rdd = self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        """From the next pass on, every block also has what ``change`` makes of it, in place of the last update.
+
+        Only that part is cached anew, and checkpointed now and then to bound the cost of a lost executor.
+        """
+        state = _cached(self._rdd.map(change))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            self._rdd.checkpoint()
+            state.checkpoint()
+        self._states.append(state)
+        self._rdd = self._fixed.zip(state).map(lambda parts: parts[0] | parts[1])
 
     def reduce(self, keys: Iterable[Hashable], summands: Summands, conclude: Callable[[Any, Sums], Any]) -> dict:
         """One pass: sum each key's arrays over all blocks, and return what ``conclude`` makes of the sums.
 
         Sums are merged in a tree on the executors, so only the conclusions come back.
         """
-        keys, sources = list(keys), self._partitions
-        totals = self._rdd.mapPartitionsWithIndex(partial(_sum_partition, summands, keys))
-        while sources > 1:
+        return dict(self._pass(list(keys), summands, conclude, 1))
+
+    def total(self, keys: Iterable[Hashable], summands: Summands) -> dict[Hashable, Sums]:
+        """One pass that returns the sums themselves. The last few are added here, which saves a stage."""
+        return _summed(self._pass(list(keys), summands, lambda _, sums: sums, _COLLECTED_UNMERGED))
+
+    def run(self, solver: Callable[[Passes], Any]) -> Any:
+        """Run a solver that makes thousands of passes.
+
+        Rows so few that they form one partition have no sums to exchange, so their passes follow each other in one
+        job instead of taking a job each. The result is the same.
+        """
+        if self._partitions > 1:
+            return solver(self)
+        return self._rdd.mapPartitions(lambda blocks: [solver(_OnePartition(blocks))]).collect()[0]
+
+    def _pass(self, keys: list, summands: Summands, conclude: Callable[[Any, Sums], Any], unmerged: int) -> list[tuple]:
+        totals, sources = self._rdd.mapPartitionsWithIndex(partial(_sum_partition, summands, keys)), self._partitions
+        while sources > unmerged:
             sources = math.ceil(sources / _FAN_IN)
             totals = _merge_level(totals, sources, len(keys))
         concluded = totals.mapPartitions(lambda entries: ((at, conclude(keys[at], sums)) for (_, at), sums in entries))
-        results = {keys[at]: result for at, result in concluded.collect()}
-        self._release()
+        results = [(keys[at], result) for at, result in concluded.collect()]
+        while len(self._states) > 1:
+            self._states.pop(0).unpersist()
         return results
