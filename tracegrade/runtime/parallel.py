@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     """Run independent Spark actions side by side; return their results in order or raise the first error."""
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Recording a Python call site per expression doubles the time spent planning wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember every key they have seen, which must not be limited by the heap.

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _scratch_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _lock = threading.RLock()
+_collectors: ContextVar[tuple[Scratch, ...]] = ContextVar("collectors", default=())
 
 
 def file_system(spark: SparkSession, location: str):
@@ -30,6 +35,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def replace_file(spark: SparkSession, pattern: str, location: str) -> None:
+    """Put the one file that matches ``pattern`` at ``location``, in a single step where the file system can."""
+    system, target = file_system(spark, location)
+    (source,) = [status.getPath() for status in system.globStatus(file_system(spark, pattern)[1])]
+    system.mkdirs(target.getParent())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    # Locally, only the raw rename is atomic; it also leaves behind the checksum file, which could not move with it.
+    if system.getUri().getScheme() != "file" or not system.getRawFileSystem().rename(source, target):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+
+
+def as_pattern(location: str) -> str:
+    """A file pattern that matches just this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -66,6 +89,41 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once into Parquet. Suits wide rows whose readers each want a few columns."""
     path = scratch_path(df.sparkSession, name)
+    for collector in _collectors.get():
+        collector._paths.append(path)
     # By default the writer buffers a hundred rows before it looks at their size, and some tables hold huge cells.
     df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Keeps track of the tables that :func:`materialize` writes for one piece of work, to free their space early."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Note the tables written in this block, also by the concurrent actions that it starts."""
+        token = _collectors.set((*_collectors.get(), self))
+        try:
+            yield
+        finally:
+            _collectors.reset(token)
+
+    def release(self) -> None:
+        while self._paths:
+            system, path = file_system(self._spark, self._paths.pop())
+            system.delete(path, True)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Release what :func:`materialize` writes in this block when it ends. Nothing may read those tables afterwards."""
+    scratch = Scratch(spark)
+    try:
+        with scratch.collecting():
+            yield
+    finally:
+        scratch.release()
