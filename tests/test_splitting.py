@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.support import blobs, frame, load, rows, to_pandas
 from tracegrade.exams import FEATURES
-from tracegrade.operators import encoding, resampling, splitting
+from tracegrade.operators import encoding, neighbours, resampling, splitting
 from tracegrade.operators.neighbours import with_neighbours
 from tracegrade.plans import sampling
 
@@ -135,6 +135,30 @@ def test_full_recall_finds_the_exact_neighbours_despite_copies_and_crowded_cells
         assert list(distances[ids]) == pytest.approx(list(np.sort(distances[labels == point.label])[1:6]))
 
 
+def test_ten_times_the_points_cost_few_more_distances_each_and_keep_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TOP_PIVOTS", 40)
+    monkeypatch.setattr(neighbours, "FAN_OUT", 10)
+    search, compared = neighbours._search, []
+
+    def counting_search(placed, is_member, asks, *rest):
+        members = to_pandas(placed.where(is_member).selectExpr("cells[0] AS cell"))["cell"].value_counts()
+        compared.append(to_pandas(placed.where(asks).selectExpr("explode(cells) AS cell"))["cell"].map(members).sum())
+        return search(placed, is_member, asks, *rest)
+
+    def distances_per_point(size: int) -> float:
+        compared.clear()
+        vectors = np.random.default_rng(size).random((size, 3))
+        points = frame(spark, {"id": np.arange(size), "label": np.ones(size, int), "vector": vectors.tolist()})
+        near = []
+        for point in with_neighbours(points, 5, seed=1, cell_points=50).where("id < 300").collect():
+            distances = np.linalg.norm(vectors - vectors[point.id], axis=1)
+            near += [distances[other.id] <= np.sort(distances)[5] for other in point.neighbours]
+        assert len(near) == 1_500 and np.mean(near) > 0.95
+        return neighbours.TOP_PIVOTS + sum(compared) / size
+
+    assert distances_per_point(20_000) < 1.7 * distances_per_point(2_000)
+
+
 def test_a_class_of_one_is_its_own_neighbour(spark):
     table = frame(spark, {"id": [1, 2, 3, 4], "x": [0.0, 1.0, 2.0, 9.0], "label": ["a", "a", "a", "b"]})
     synthetic = resampling.synthesize_minorities(table, ["x"], "label", "id", 1)

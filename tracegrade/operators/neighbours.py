@@ -4,35 +4,38 @@ Each class is divided into cells around randomly chosen pivots. A point is store
 pivot and looks for neighbours in the cells of its few nearest pivots. How many cells it must visit is
 measured: the true neighbours of some random points are found by a full scan, and the search is made wide
 enough to find the requested share of them.
+
+Cells have a fixed size, so their number grows with the class. Only a bounded top level of pivots is broadcast. Each
+further level has many times more, and a point finds its nearest among them by the very search that finds neighbours.
+The work per point therefore grows with the logarithm of the class, and with the width that the audit asks for.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tracegrade.functions.randomness import uniform
 from tracegrade.operators.frequencies import class_sizes
 from tracegrade.operators.salting import join_salted
 from tracegrade.operators.sampling import sample_vectors
 from tracegrade.runtime.arrays import from_matrix, to_matrix, to_vector
-from tracegrade.runtime.bounds import broadcast_checked, lookup_side
+from tracegrade.runtime.bounds import broadcast_checked, local_table, lookup_side
 from tracegrade.runtime.parallel import shuffle_width
 from tracegrade.runtime.storage import materialize
 
 CELL_POINTS = 256
 TILE_POINTS = 50_000
 
-# Finding a point's cells and searching them cost about the same with this many cells per square root of the points.
-_CELLS_PER_ROOT = 16
+# The most pivots of a class on the top level, and by what factor each further level has more.
+TOP_PIVOTS, FAN_OUT = 2_048, 32
 
-_MAX_PIVOTS = 400_000
 _AUDITED_POINTS = 400
 _DISTANCES_AT_ONCE = 2**20
 
@@ -69,8 +72,8 @@ def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, pa.Recor
             yield label.as_py(), batch.filter(pc.equal(batch["label"], label))
 
 
-def _cells_to_visit(points: DataFrame, pivots: PerClass, audited: PerClass, k: int, recall: float) -> dict:
-    """Per class, how many cells the audited points must visit to find ``recall`` of their true neighbours."""
+def _true_neighbours(points: DataFrame, audited: PerClass, k: int) -> list[Row]:
+    """``(label, asker, vector)`` of the ``k`` nearest other points of each audited one, by a full scan."""
     shared = broadcast_checked(points.sparkSession, audited, "the audited points")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +85,13 @@ def _cells_to_visit(points: DataFrame, pivots: PerClass, audited: PerClass, k: i
     candidates = stored.mapInArrow(scan, f"{stored.schema.toNullable().toDDL()}, asker long, distance double")
     rank = F.row_number().over(Window.partitionBy("label", "asker").orderBy("distance", "vector"))
     nearest = candidates.withColumn("rank", rank).where(F.col("rank").between(2, k + 1))
+    return nearest.select("label", "asker", "vector").collect()
+
+
+def _cells_to_visit(truth: list[Row], pivots: PerClass, audited: PerClass, recall: float) -> dict:
+    """Per class, how many cells the audited points must visit to find ``recall`` of their true neighbours."""
     needed: dict[Any, list[int]] = {label: [1] for label in pivots}
-    for label, asker, vector in nearest.select("label", "asker", "vector").collect():
+    for label, asker, vector in truth:
         from_asker = ((pivots[label] - audited[label][asker]) ** 2).sum(axis=1)
         home = _nearest(np.array([vector]), pivots[label], 1)[0, 0]
         needed[label].append(int((from_asker <= from_asker[home]).sum()))
@@ -102,20 +110,20 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.table({**ids, "distance": distance})
 
 
-def _search(placed: DataFrame, k: int, tile_points: int) -> DataFrame:
-    """``(asker, id, rank)`` of the ``k`` nearest points in the cells that each asker visits.
+def _search(placed: DataFrame, is_member: Column, asks: Column, k: int, tile_points: int) -> DataFrame:
+    """``(asker, id, distance, rank)`` of the ``k`` nearest members in the cells that each asker visits.
 
     A crowded cell becomes a grid of tiles, each with a bounded share of its members and of its visitors.
     """
-    members = placed.selectExpr("label", "cells[0] AS cell", "id", "vector", "true AS stored")
-    visitors = placed.where("asks").selectExpr("label", "explode(cells) AS cell", "id", "vector", "false AS stored")
+    members = placed.where(is_member).selectExpr("label", "cells[0] AS cell", "id", "vector", "true AS stored")
+    visitors = placed.where(asks).selectExpr("label", "explode(cells) AS cell", "id", "vector", "false AS stored")
     everyone = members.union(visitors)
     grids = everyone.groupBy("label", "cell").agg(
         F.expr(f"ceil(count_if(stored) / {tile_points}) AS across"),
         F.expr(f"ceil(count_if(NOT stored) / {tile_points}) AS down"),
     )
     tiles = (
-        everyone.join(lookup_side(grids.where("across > 0 AND down > 0"), 4 * _MAX_PIVOTS), ["label", "cell"])
+        everyone.join(lookup_side(grids.where("across > 0 AND down > 0")), ["label", "cell"])
         .withColumn("other", F.expr("explode(sequence(0L, IF(stored, down, across) - 1))"))
         .withColumn("own", F.expr("pmod(xxhash64(id), IF(stored, across, down))"))
         .selectExpr(*everyone.columns, "IF(stored, own * down + other, other * down + own) AS tile")
@@ -126,22 +134,11 @@ def _search(placed: DataFrame, k: int, tile_points: int) -> DataFrame:
         .applyInArrow(lambda tile: _search_tile(tile, k), "asker long, id long, distance double")
     )
     rank = F.row_number().over(Window.partitionBy("asker").orderBy("distance", "id"))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= k).drop("distance")
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _place(stored: DataFrame, k: int, seed: int, recall: float, cell_points: int) -> DataFrame:
-    """Add ``cells``: the cells that each point visits, starting with its own."""
-    askers = stored.where("asks")
-    sizes = class_sizes(askers, "label")
-    n_cells = {
-        label: max(1, min(size // cell_points, _CELLS_PER_ROOT * math.isqrt(size), _MAX_PIVOTS // len(sizes)))
-        for label, size in sizes.items()
-    }
-    pivots = sample_vectors(askers, "id", sizes, n_cells, "pivots", seed)
-    visits = n_cells
-    if recall < 1 and max(n_cells.values(), default=1) > 1:
-        audited = sample_vectors(askers, "id", sizes, dict.fromkeys(sizes, _AUDITED_POINTS), "audited points", seed)
-        visits = _cells_to_visit(stored, pivots, audited, k, recall)
+def _place(stored: DataFrame, pivots: PerClass, visits: dict) -> DataFrame:
+    """Add ``cells``: the cells of the top level that each point visits, starting with its own."""
     shared = broadcast_checked(stored.sparkSession, pivots, "the pivots")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +149,57 @@ def _place(stored: DataFrame, k: int, seed: int, recall: float, cell_points: int
     return materialize(stored.mapInArrow(locate, f"{stored.schema.toDDL()}, cells array<long>"), "cells")
 
 
+def _descend(placed: DataFrame, is_pivot: Column, visits: int, tile_points: int) -> DataFrame:
+    """Replace ``cells`` with those of the nearest pivots of the next level. A class without any is one cell."""
+    nearest = _search(placed, is_pivot, F.lit(True), visits, tile_points)
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "id")))["id"].alias("cells")
+    lists = nearest.groupBy("asker").agg(in_order).withColumnRenamed("asker", "id")
+    finer = placed.drop("cells").join(lists, "id", "left")
+    return materialize(finer.withColumn("cells", F.expr("coalesce(cells, array(0L))")), "cells")
+
+
+def _audited_recall(stored: DataFrame, found: DataFrame, audited: PerClass, truth: list[Row]) -> float:
+    """The share of the true neighbours that the audited points found, or matched with others as near."""
+    reach: dict[tuple, float] = {}
+    for label, asker, vector in truth:
+        reach[label, asker] = max(reach.get((label, asker), 0.0), ((audited[label][asker] - vector) ** 2).sum())
+    entries = [(label, audited[label][asker].tolist(), limit * (1 + 1e-9)) for (label, asker), limit in reach.items()]
+    schema = f"label {dict(stored.dtypes)['label']}, vector array<double>, reach double"
+    limits = local_table(stored.sparkSession, entries, schema)
+    askers = stored.where("asks").join(F.broadcast(limits), ["label", "vector"]).selectExpr("id AS asker", "reach")
+    return found.join(F.broadcast(askers), "asker").where("rank > 1 AND distance <= reach").count() / len(truth)
+
+
+def _find(stored: DataFrame, k: int, seed: int, recall: float, cell_points: int, tile_points: int) -> DataFrame:
+    """``(asker, id, distance, rank)`` of each asking point and its ``k`` nearest others."""
+    askers, asks = stored.where("asks"), F.col("asks")
+    sizes = class_sizes(askers, "label")
+    # The points per pivot on each level, from the top down.
+    spacings, largest = [cell_points], max(sizes.values(), default=0)
+    while largest // spacings[0] > TOP_PIVOTS:
+        spacings.insert(0, spacings[0] * FAN_OUT)
+    top = {label: max(1, size // spacings[0]) for label, size in sizes.items()}
+    pivots = sample_vectors(askers, "id", sizes, top, "pivots", seed)
+    visits, audited, truth = sizes, {}, []
+    if recall < 1 and largest >= 2 * cell_points:
+        audited = sample_vectors(askers, "id", sizes, dict.fromkeys(sizes, _AUDITED_POINTS), "audited points", seed)
+        truth = _true_neighbours(stored, audited, k)
+        visits = _cells_to_visit(truth, pivots, audited, recall)
+    while True:
+        placed = _place(stored, pivots, visits)
+        for spacing in spacings[1:]:
+            is_pivot = asks & (uniform("pivots", seed, "id") < 1 / spacing)
+            placed = _descend(placed, is_pivot, max(visits.values()), tile_points)
+        found = _search(placed, F.lit(True), asks, k + 1, tile_points)
+        # The width was measured on the top level. If there are others, the outcome is audited as well.
+        if len(spacings) == 1 or not truth:
+            return found
+        found = materialize(found, "neighbours")
+        if min(visits.values()) >= largest or _audited_recall(stored, found, audited, truth) >= recall:
+            return found
+        visits = {label: 2 * width for label, width in visits.items()}
+
+
 def with_neighbours(
     points: DataFrame,
     k: int,
@@ -169,8 +217,7 @@ def with_neighbours(
     copy_no = F.row_number().over(Window.partitionBy("label", "vector").orderBy("id"))
     thinned = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
     stored = materialize(thinned.selectExpr("id", "label", "vector", "copy_no = 1 AS asks"), "points")
-    placed = _place(stored, k, seed, recall, cell_points)
-    found = _search(placed, k + 1, tile_points).join(stored.select("id", "vector"), "id")
+    found = _find(stored, k, seed, recall, cell_points, tile_points).join(stored.select("id", "vector"), "id")
     lists = found.groupBy(F.col("asker").alias("id")).agg(
         F.array_sort(F.collect_list(F.struct("rank", found["id"], "vector"))).alias("neighbours")
     )
