@@ -2,15 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, run_sql, spark_settings
+from tests.support import assert_same_rows, rows, run_sql, spark_settings
 from tracegrade.functions.columns import MissingColumnsError
 from tracegrade.plans.scoring import saved_linear
 from tracegrade.plans.scoring_sql import LINEAR_GRADES
 from tracegrade.streaming import jobs, jobs_sql
-from tracegrade.streaming.tables import read_stream
+from tracegrade.streaming.tables import keep_current, read_stream
 
 STREAMS = {
     jobs.run_score_stream: ("new_exams", jobs.NEW_EXAM_SCHEMA, LINEAR_GRADES),
@@ -41,8 +43,28 @@ def test_restarts_and_a_replayed_batch_neither_lose_nor_repeat_rows(spark, hosti
     assert_same_rows(resume().toArrow(), run_sql(hostile_dir, expected))
 
 
-def test_a_schema_without_a_model_input_fails_before_the_stream_starts(spark, data_dir, output):
-    arrivals = read_stream(spark, f"{data_dir}/new_exams.parquet", jobs.NEW_EXAM_SCHEMA).drop("astv")
+@pytest.mark.parametrize("job", [jobs.run_score_stream, jobs.run_daily_stream])
+def test_a_file_without_a_model_input_fails_before_the_stream_starts(spark, data_dir, tmp_path, output, job):
+    inbox, exams = tmp_path / "in box", pq.read_table(f"{data_dir}/new_exams.parquet")
+    inbox.mkdir()
+    pq.write_table(exams, inbox / "a.parquet")
+    pq.write_table(exams.drop_columns("astv"), inbox / "b [2].parquet")
     with pytest.raises(MissingColumnsError, match="astv"):
-        jobs.run_score_stream(arrivals, output, saved_linear(spark, data_dir))
+        job(read_stream(spark, str(inbox), jobs.NEW_EXAM_SCHEMA), output, saved_linear(spark, data_dir))
     assert not Path(output.location).exists()
+
+
+def test_a_batch_that_fails_while_writing_leaves_the_current_totals_whole(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name):
+        pq.write_table(pa.table({"ward": [1, 1, 2]}), inbox / name)
+        totals = read_stream(spark, str(inbox), "ward long").groupBy("ward").count()
+        keep_current(totals.selectExpr("ward", "IF(count > 4, raise_error('full'), count) AS n"), output, "totals")
+
+    deliver("first.parquet")
+    deliver("second.parquet")
+    with pytest.raises(StreamingQueryException):
+        deliver("third.parquet")
+    assert rows(spark.read.parquet(output.path("totals")), "ward") == [(1, 4), (2, 2)]

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tracegrade.runtime.bounds import local_table
-from tracegrade.runtime.storage import exists, is_file
+from tracegrade.runtime.parallel import concurrently
+from tracegrade.runtime.storage import as_pattern, exists, is_file, replace_file
 from tracegrade.sources.sinks import OutputFolder
 
 # A backlog is worked off in batches of about this size, so that a failure loses little.
@@ -17,11 +20,26 @@ _BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_stream(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """The rows of a Parquet folder as its files arrive, or those of a single Parquet file."""
+    """The rows of a Parquet folder as its files arrive, or those of a single Parquet file.
+
+    A column that one of the files already there lacks is left out, so that a job which needs it fails before it
+    starts instead of reading nulls.
+    """
+    stored = spark.read.schema(schema).parquet(location)
+    absent = set()
+    for columns in concurrently(spark, [partial(_columns_of, spark, file) for file in stored.inputFiles()]):
+        absent |= {name for name in stored.columns if name.lower() not in columns}
     if is_file(spark, location):
         # The file source wants a folder or a pattern, so name the file by a pattern that only it matches.
-        location = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location[:-1]) + f"[{location[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(location)
+        location = f"{as_pattern(location[:-1])}[{location[-1]}]"
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(location)
+    return stream.drop(*absent)
+
+
+def _columns_of(spark: SparkSession, file: str) -> set[str]:
+    """The lower-case names in a file's footer and in the partition folders above it."""
+    path = unquote(file)
+    return {name.lower() for name in [*spark.read.parquet(as_pattern(path)).columns, *re.findall(r"/([^/=]+)=", path)]}
 
 
 def append_rows(stream: DataFrame, output: OutputFolder, name: str, follow: bool = False) -> DataFrame:
@@ -36,13 +54,16 @@ def append_rows(stream: DataFrame, output: OutputFolder, name: str, follow: bool
 def keep_current(totals: DataFrame, output: OutputFolder, name: str, follow: bool = False) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate with few keys, and return that table.
 
-    Every batch rewrites all totals, so no superseded row remains and replaying a batch changes nothing.
+    Every batch writes all totals aside and then puts them in the place of the table's one file. So a reader or a crash
+    never finds it half written, no superseded row remains, and replaying a batch changes nothing.
     """
-    path = output.path(name)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: batch.write.mode("overwrite").parquet(path)
-    )
-    return _run(writer, totals.schema, output, name, follow)
+    staging = output.path(f"staging/{name}")
+
+    def switch(batch: DataFrame, _: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(staging)
+        replace_file(output.spark, f"{as_pattern(staging)}/part-*", output.path(f"{name}/totals.parquet"))
+
+    return _run(totals.writeStream.outputMode("complete").foreachBatch(switch), totals.schema, output, name, follow)
 
 
 def _run(writer: DataStreamWriter, schema: StructType, output: OutputFolder, name: str, follow: bool) -> DataFrame:
