@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -16,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 
 from tracegrade.operators import salting
+from tracegrade.sources import delimited
 
 
 @contextlib.contextmanager
@@ -34,10 +36,28 @@ def spark_settings(spark, settings):
 def planned_as_large(spark):
     """Treat small tables as large ones: many partitions, salted groups and no automatic broadcasts."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with spark_settings(spark, settings), mock.patch.object(salting, "ROWS_PER_SALT", 40):
+    with (
+        spark_settings(spark, settings),
+        mock.patch.object(salting, "ROWS_PER_SALT", 40),
+        mock.patch.object(delimited, "MAX_BROADCAST_FILES", 1),
+    ):
         yield
 
 
+def shuffled_records(spark, action: Callable) -> int:
+    """How many records the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def run_side_by_side(spark, data_dir, queries) -> dict[Callable, Future]:
     """Each query's Arrow table or error. On small tables queries mostly wait, so this is much quicker."""
     with ThreadPoolExecutor(6) as pool:

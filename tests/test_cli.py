@@ -9,8 +9,12 @@ import pandas as pd
 import pytest
 
 import tracegrade
-from tests.support import load, mean_recall
+from tests.support import load, mean_recall, read_csv
+from tests.test_model_jobs import SMALL_RIVALS
 from tracegrade import cli
+from tracegrade.exams import FEATURES, HEADER_OF_COLUMN
+from tracegrade.functions.columns import MissingColumnsError
+from tracegrade.plans.definitions import RIVALS
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -43,3 +47,32 @@ def test_a_sheet_is_cleaned_straight_from_its_csv_file(spark, tmp_path):
         [1, 130, "fine", "Pathologic"],
         [2, 140, "fine", "Suspect"],
     ]
+
+
+def run(job, source, output, *options):
+    cli.main([job, "--input", str(source), "--output", str(output), *map(str, options)])
+
+
+def test_cleaning_defining_evaluating_and_scoring_run_on_each_others_files(spark, data_dir, tmp_path, monkeypatch):
+    for name, build in SMALL_RIVALS.items():
+        monkeypatch.setitem(RIVALS, name, build)
+    table = tmp_path / "cleaned" / "training_table"
+    run("clean-for-training", f"{data_dir}/export_lines.parquet", tmp_path / "cleaned")
+    run("save-model-definitions", table, tmp_path / "defined")
+    run("evaluate-saved-models", table, tmp_path / "evaluated", "--definitions", tmp_path / "defined")
+    run("score", f"{data_dir}/exams.parquet", tmp_path / "scored", "--model", tmp_path / "evaluated" / "best_model")
+    graded = load(tmp_path / "scored", "grades").merge(load(data_dir, "exams")).dropna(subset="predicted")
+    assert mean_recall(*graded.query("nsp > 0")[["nsp", "predicted"]].values.T) > 0.75
+
+
+def test_scoring_csv_files_reports_malformed_lines_and_names_absent_inputs(spark, data_dir, tmp_path, output):
+    folder, model = tmp_path / "delivery", ["--model", f"{data_dir}/saved_linear.parquet"]
+    folder.mkdir()
+    content = f'{",".join(map(HEADER_OF_COLUMN.get, FEATURES))}\n{",".join("1" * len(FEATURES))}\n"unclosed\n'
+    (folder / "a.csv").write_text(content)
+    run("score", folder, output.location, *model)
+    assert load(output.location, "grades")["predicted"].notna().tolist() == [True]
+    assert list(read_csv(output, "reports/malformed_lines")["line_text"]) == ['"unclosed']
+    (folder / "b.csv").write_text(content.replace("ASTV", "other"))
+    with pytest.raises(MissingColumnsError, match="astv"):
+        run("score", folder, output.location, *model)

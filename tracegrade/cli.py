@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tracegrade.plans import (
     cleaning_jobs,
     comparison,
+    deployment,
     evaluation,
+    explanation,
     ingest,
+    mixed_inputs,
     preprocessing,
     profiling,
     sampling,
@@ -30,20 +33,39 @@ from tracegrade.sources.workbooks import read_workbooks
 from tracegrade.streaming import jobs as streams
 from tracegrade.streaming.tables import read_stream
 
-Reader = Callable[[SparkSession, str], DataFrame]
+
+class _Request(NamedTuple):
+    """What a reader may need: where the input is, where to report on it, and the values of the job's options."""
+
+    spark: SparkSession
+    location: str
+    output: OutputFolder
+    options: dict[str, Any]
+
+
+Reader = Callable[[_Request], DataFrame]
 
 
 def _table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def _plain(read: Callable[..., DataFrame], *arguments: Any) -> Reader:
+    return lambda request: read(request.spark, request.location, *arguments)
+
+
 def _parquet_or(raw: Reader) -> Reader:
     """Take a path ending in ``.parquet`` for a table, and any other for the raw files."""
-    return lambda spark, location: (_table if location.rstrip("/").endswith(".parquet") else raw)(spark, location)
+    return lambda request: (_plain(_table) if request.location.rstrip("/").endswith(".parquet") else raw)(request)
+
+
+def _exam_files(request: _Request) -> DataFrame:
+    needed = scoring.input_columns(request.options["model"]) if "model" in request.options else []
+    return ingest.read_exam_files(request.location, request.output, needed)
 
 
 def _stream(schema: Any) -> Reader:
-    return lambda spark, location: read_stream(spark, location, schema)
+    return _plain(read_stream, schema)
 
 
 class _Option(NamedTuple):
@@ -64,38 +86,44 @@ class _Job(NamedTuple):
     stored_as: str | None = None
 
 
+def _sheet_options(sheet: int, header_row: int) -> list[_Option]:
+    tab = {"default": str(sheet), "help": "the tab's name, or its position from 1"}
+    return [
+        _Option("--sheet", "sheet", tab, lambda _, text: int(text) if text.isdecimal() else text),
+        _Option("--header-row", "header_row", {"type": int, "default": header_row}),
+        _Option("--fallback-row", "fallback_row", {"type": int, "help": "used where the header row has no text"}),
+    ]
+
+
 _MODEL = _Option("--model", "model", {"required": True, "help": "a saved model or model table"}, scoring.load_model)
 _FITS = _Option("--fits", "fits", {"required": True, "help": "the table of model fits"}, _table)
 _DEFINITIONS = _Option("--definitions", "definitions_dir", {"required": True, "help": "the saved definitions"})
 _FOLLOW = _Option("--follow", "follow", {"action": "store_true", "help": "keep waiting for new files"})
-_HEADER_ROW = _Option("--header-row", "header_row", {"type": int, "default": ingest.SEGMENT_HEADER_ROW})
-_SHEET = _Option(
-    "--sheet",
-    "sheet",
-    {"default": str(ingest.SEGMENT_SHEET), "help": "the tab's name, or its position from 1"},
-    lambda _, sheet: int(sheet) if sheet.isdecimal() else sheet,
-)
+_NEW_EXAMS = _Option("--new-exams", "new_exams", {"required": True, "help": "the table of exams to grade"}, _table)
 _CLASSIFIER = _Option(
     "--classifier", "classifier", {"choices": list(RIVALS), "default": "logreg"}, lambda _, name: RIVALS[name]()
 )
+_SEGMENT_SHEET = _sheet_options(ingest.SEGMENT_SHEET, ingest.SEGMENT_HEADER_ROW)
+_FEATURE_SHEET = _sheet_options(workbook_jobs.FEATURE_SHEET, workbook_jobs.FEATURE_HEADER_ROW)
 
-_LINES = _parquet_or(read_lines)
-_WORKBOOKS = _parquet_or(read_workbooks)
-_EXAMS = _parquet_or(ingest.read_exam_files)
-_SHEET_TEXT = _parquet_or(ingest.read_sheet_file)
+_LINES = _parquet_or(_plain(read_lines))
+_WORKBOOKS = _parquet_or(_plain(read_workbooks))
+_EXAMS = _parquet_or(_exam_files)
+_SHEET_TEXT = _parquet_or(_plain(ingest.read_sheet_file))
 
 JOBS = {
     "csv-scan": _Job(ingest.run_csv_scan, _LINES, stored_as="exams"),
-    "workbook-scan": _Job(ingest.run_workbook_scan, _WORKBOOKS, [_SHEET, _HEADER_ROW], stored_as="cells"),
+    "workbook-scan": _Job(ingest.run_workbook_scan, _WORKBOOKS, _SEGMENT_SHEET, stored_as="cells"),
     "clean-for-training": _Job(cleaning_jobs.run_clean_for_training, _LINES),
     "clean-complete-cases": _Job(cleaning_jobs.run_clean_complete_cases, _EXAMS, stored_as="complete_cases"),
     "clean-labelled-distinct": _Job(cleaning_jobs.run_clean_labelled_distinct, _EXAMS),
     "clean-for-export": _Job(cleaning_jobs.run_clean_for_export, _SHEET_TEXT),
     "clean-leak-free": _Job(workbook_jobs.run_clean_leak_free, _WORKBOOKS),
     "workbook-fill-encode": _Job(workbook_jobs.run_workbook_fill_encode, _WORKBOOKS),
+    "clean-workbook-folder": _Job(workbook_jobs.run_clean_workbook_folder, _WORKBOOKS, _FEATURE_SHEET),
     "exploration-report": _Job(profiling.run_exploration_report, _EXAMS),
     "label-encode": _Job(sampling.run_label_encode, _EXAMS, stored_as="encoded"),
-    "preprocess-bundle": _Job(preprocessing.run_preprocess_bundle, _SHEET_TEXT),
+    "preprocess-bundle": _Job(preprocessing.run_preprocess_bundle, _SHEET_TEXT, stored_as="preprocessed"),
     "train": _Job(training.run_train, _EXAMS, [_CLASSIFIER]),
     "cross-validate": _Job(training.run_cross_validate, _EXAMS, [_CLASSIFIER]),
     "logreg-ovr": _Job(training.run_logreg_ovr, _EXAMS, stored_as="predictions"),
@@ -107,9 +135,15 @@ JOBS = {
     "smote-model-comparison": _Job(comparison.run_smote_model_comparison, _WORKBOOKS, stored_as="scores"),
     "grid-search-full": _Job(tuning.run_grid_search_full, _EXAMS),
     "grid-search-grouped": _Job(tuning.run_grid_search_grouped, _EXAMS),
+    "mixed-input-classifier": _Job(mixed_inputs.run_mixed_input_classifier, _SHEET_TEXT, [_CLASSIFIER]),
+    "mixed-input-search": _Job(mixed_inputs.run_mixed_input_search, _SHEET_TEXT),
+    "trained-forest-attributions": _Job(explanation.run_trained_forest_attributions, _EXAMS),
+    "explain-forest": _Job(explanation.run_explain_forest, _EXAMS, [_MODEL]),
+    "cleaned-table-to-grades": _Job(deployment.run_cleaned_table_to_grades, _LINES, [_NEW_EXAMS]),
+    "delivery-check": _Job(deployment.run_delivery_check, _LINES, [_MODEL]),
     "score": _Job(scoring.run_score_exams, _EXAMS, [_MODEL]),
-    "prediction-comparison": _Job(evaluation.run_prediction_comparison, _table, [_FITS]),
-    "model-leaderboard": _Job(evaluation.run_model_leaderboard, _table, [_FITS]),
+    "prediction-comparison": _Job(evaluation.run_prediction_comparison, _plain(_table), [_FITS]),
+    "model-leaderboard": _Job(evaluation.run_model_leaderboard, _plain(_table), [_FITS]),
     "stream-score": _Job(streams.run_score_stream, _stream(streams.NEW_EXAM_SCHEMA), [_MODEL, _FOLLOW]),
     "stream-daily-classes": _Job(streams.run_daily_stream, _stream(streams.NEW_EXAM_SCHEMA), [_MODEL, _FOLLOW]),
     "stream-clean-distinct": _Job(streams.run_clean_stream, _stream(streams.EXAM_SCHEMA), [_FOLLOW]),
@@ -140,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     output = OutputFolder(spark, arguments.output)
     values = {option.parameter: option.resolve(spark, getattr(arguments, option.parameter)) for option in job.options}
-    result = job.run(job.read(spark, arguments.input), output=output, **values)
+    result = job.run(job.read(_Request(spark, arguments.input, output, values)), output=output, **values)
     if job.stored_as:
         result = output.write_parquet(f"{job.stored_as}.parquet", result)
     if isinstance(result, DataFrame):

@@ -12,6 +12,9 @@ KEY = "row_id"
 LABEL = "nsp"
 RECORDING = "file_name"
 
+# The key of exams that were read from the lines of a delivery.
+LINE = "line_id"
+
 # The fetal state that each label code stands for.
 CLASS_NAMES = {1: "Normal", 2: "Suspect", 3: "Pathologic"}
 CLASSES = list(CLASS_NAMES)
@@ -97,7 +100,13 @@ def labelled(exams: DataFrame) -> DataFrame:
 
 
 def long_labelled(exams: DataFrame) -> DataFrame:
-    """Labelled exams longer than ten minutes: the rows that statistics and preprocessing learn from."""
+    """Labelled exams longer than ten minutes: the rows that statistics and preprocessing learn from.
+
+    A delivery that was cleaned for training has no instants left, and only long exams.
+    """
+    if LINE in exams.columns and not set(INSTANTS) & set(exams.columns):
+        return labelled(exams)
+    require_columns(exams, INSTANTS, "the start and end of its segments")
     return labelled(exams).where(present(*INSTANTS) & (duration() > MIN_SECONDS))
 
 
@@ -109,4 +118,5 @@ def graded(exams: DataFrame) -> DataFrame:
 
 def trainable(exams: DataFrame) -> DataFrame:
     """Key, features and label of the graded, long exams that have every feature."""
+    require_columns(exams, FEATURES, "the features")
     return graded(long_labelled(exams)).where(present(*FEATURES)).select(KEY, *FEATURES, LABEL)

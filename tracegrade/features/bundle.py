@@ -21,6 +21,7 @@ class _BundleSettings(Stage):
     steps = Setting("the steps that numeric columns pass", [IMPUTE, SCALE])
     labelCol = Setting("the target column", "label")
     outputCol = Setting("the feature vector to add, which any Spark ML estimator accepts", "features")
+    outputPrefix = Setting("if set, a numbered column per feature replaces the vector, as this package's models want")
 
 
 class BundleBuilder(Estimator, _BundleSettings):
@@ -66,8 +67,22 @@ class Bundle(Model, _BundleSettings):
         indicators = [f"{name}={value}" for name in settings.categoricalCols for value in settings.categories[name]]
         return [*settings.numericCols, *indicators]
 
+    def _as_columns(self, dataset: DataFrame) -> DataFrame:
+        """Number the features as ``feature_names`` does, leaving out those that had no training values."""
+        settings, encoder = self.settings, self.categorical
+        require_columns(dataset, settings.categoricalCols, "the model's input columns")
+        values = [column(name) for name in settings.numericCols]
+        for name in settings.categoricalCols:
+            values += [(encoder.filled(name) == category).cast("double") for category in settings.categories[name]]
+        unlearned = {at for at, name in enumerate(settings.numericCols) for it in settings.learned if name not in it}
+        features = {f"{settings.outputPrefix}{at}": value for at, value in enumerate(values) if at not in unlearned}
+        encoded = self.numeric.transform(dataset).withColumns(features)
+        return encoded.drop(*settings.numericCols, *settings.categoricalCols)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings
+        if settings.outputPrefix:
+            return self._as_columns(dataset)
         encoded = self.categorical.transform(self.numeric.transform(dataset))
         values = F.transform(numbers(settings.numericCols), lambda value: F.coalesce(value, F.lit(float("nan"))))
         vector = array_to_vector(F.concat(values, *map(column, settings.categoricalCols)))

@@ -34,14 +34,17 @@ class _Inputs(Stage):
     keyCol = Setting("a column that identifies each row; random choices are drawn from it", "row_id")
 
 
-def _training_rows(settings: SimpleNamespace) -> tuple:
+def _training_rows(settings: SimpleNamespace, available: Sequence[str]) -> tuple:
+    prefix = settings.inputPrefix
+    columns = [name for name in available if name.startswith(prefix)] if prefix else settings.inputCols
     seed = settings.seed if settings.resampling else None
-    return tuple(settings.inputCols), settings.labelCol, settings.keyCol, settings.resampling, seed
+    return tuple(columns), settings.labelCol, settings.keyCol, settings.resampling, seed
 
 
 class Classifier(Estimator, _Inputs):
     """The base of the estimators."""
 
+    inputPrefix = Setting("if set, the inputs are all columns that start with it, however many preprocessing made")
     labelCol = Setting("the label column", "label")
     classWeight = Setting("none, balanced, or a list of [label, weight] pairs", UNWEIGHTED)
     resampling = Setting("bootstrap or smote to balance the classes first; it only ever touches training rows")
@@ -56,9 +59,9 @@ class Classifier(Estimator, _Inputs):
     def fit_together(cls, classifiers: Sequence[Self], df: DataFrame) -> list[ClassifierModel]:
         """Fit classifiers of this type that train on the same rows, sharing their passes over them."""
         variants = [classifier.settings for classifier in classifiers]
-        if len({_training_rows(variant) for variant in variants}) != 1:
+        if len({_training_rows(variant, df.columns) for variant in variants}) != 1:
             raise ValueError("Classifiers that are fitted together must read and resample the same columns.")
-        columns, label, key, resampling, seed = _training_rows(variants[0])
+        columns, label, key, resampling, seed = _training_rows(variants[0], df.columns)
         require_columns(df, [*columns, label, key], "the columns to train on")
         if resampling:
             df = rebalance(df, resampling, columns, label, key, seed)

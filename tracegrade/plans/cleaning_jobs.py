@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tracegrade import exams as exam
 from tracegrade.exams import CLASS_NAMES, DATA_COLUMNS, FEATURES, KEY, LABEL, MIN_SECONDS, PLAUSIBLE_RANGES
 from tracegrade.functions.columns import column
+from tracegrade.functions.headers import TARGET_CANDIDATES
 from tracegrade.functions.labels import name_coded_label, name_typed_label
 from tracegrade.operators import cleaning, profile, text_sheets
 from tracegrade.operators.duplicates import count_repeats, drop_repeats
@@ -101,42 +103,53 @@ class RepairedSheet(NamedTuple):
 
 def repair_sheet(sheet: DataFrame) -> RepairedSheet:
     """Type a text sheet, name its labels, drop repeats, blank implausible values and cap outliers."""
-    named = cleaning.normalize_names(sheet)
+    return repair_table(cleaning.normalize_names(sheet), sheet.columns, KEY, TARGET_CANDIDATES, PLAUSIBLE_RANGES)
+
+
+def repair_table(
+    named: DataFrame, raw_names: Sequence[str], key: str, targets: Sequence[str], ranges: Mapping[str, tuple]
+) -> RepairedSheet:
+    """As :func:`repair_sheet`, for a table with portable names, any key, and its own label names and ranges."""
     typed = text_sheets.infer_types(named)
-    target = cleaning.find_target(typed.drop(KEY), guess=False).name
+    target = cleaning.find_target(typed.drop(key), targets, guess=False).name
     naming = name_typed_label if dict(typed.dtypes)[target] == "string" else name_coded_label
     labelled = typed.withColumn(target, naming(column(target), CLASS_NAMES))
-    distinct = materialize(drop_repeats(labelled, KEY, _COPIES), "distinct")
+    distinct = materialize(drop_repeats(labelled, key, _COPIES), "distinct")
 
-    measured = text_sheets.coerce_numeric(distinct.drop(_COPIES), list(PLAUSIBLE_RANGES))
-    plausible = cleaning.null_implausible(measured, PLAUSIBLE_RANGES)
-    table = cleaning.winsorize(plausible, text_sheets.numeric_columns(plausible, exclude=[KEY]))
+    measured = text_sheets.coerce_numeric(distinct.drop(_COPIES), list(ranges))
+    plausible = cleaning.null_implausible(measured, ranges)
+    table = cleaning.winsorize(plausible, text_sheets.numeric_columns(plausible, exclude=[key]))
 
     types = dict(table.dtypes)
-    fates = [(raw, name, types.get(name, "dropped")) for raw, name in zip(sheet.columns, named.columns)]
+    fates = [(raw, name, types.get(name, "dropped")) for raw, name in zip(raw_names, named.columns)]
     return RepairedSheet(
         table,
         target,
-        local_table(sheet.sparkSession, fates, "raw_name string, column_name string, data_type string"),
+        local_table(named.sparkSession, fates, "raw_name string, column_name string, data_type string"),
         distinct.selectExpr("count(*) AS n_kept", f"coalesce(sum({_COPIES} - 1), 0) AS n_repeats_removed"),
     )
 
 
-def run_clean_for_export(sheet: DataFrame, output: OutputFolder) -> DataFrame:
-    """Repair a hand-kept sheet and fill its gaps. Writes ``clean_sheet`` as CSV and ``clean_sheet.parquet``."""
-    repaired = repair_sheet(sheet)
-    filled = text_sheets.fill_typical(repaired.table, exclude=[KEY, repaired.target])
+def export_sheet(filled: DataFrame, cells: Sequence[str], repaired: RepairedSheet, output: OutputFolder) -> DataFrame:
+    """Write ``clean_sheet`` as CSV and as Parquet, with reports on its ``cells`` columns and on its repair."""
     cleaned = output.write_parquet("clean_sheet.parquet", filled)
     output.publish(
         {"clean_sheet": cleaned},
         columns=repaired.column_report,
         rows=repaired.row_report,
         class_counts=profile.class_counts(cleaned, repaired.target),
-        most_missing=profile.most_missing(profile.filled_counts(cleaned, cell_columns(cleaned))),
+        most_missing=profile.most_missing(profile.filled_counts(cleaned, cells)),
     )
     return cleaned
 
 
+def run_clean_for_export(sheet: DataFrame, output: OutputFolder) -> DataFrame:
+    """Repair a hand-kept sheet and fill its gaps. Writes ``clean_sheet`` as CSV and ``clean_sheet.parquet``."""
+    repaired = repair_sheet(sheet)
+    filled = text_sheets.fill_typical(repaired.table, exclude=[KEY, repaired.target])
+    return export_sheet(filled, cell_columns(filled), repaired, output)
+
+
 def clean_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ward sheet, cell by cell, since its columns and their types depend on the data."""
     sheet = read_table(spark, data_dir, "ward_sheet")

@@ -97,20 +97,25 @@ def impute_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_bundle(table: DataFrame, target: str, key: str, output: OutputFolder) -> tuple[DataFrame, Bundle]:
+    """Split a repaired table and save what its training rows teach as ``bundle``; returns the split and the reload."""
+    roles = typed_roles(table, exclude=[key, target])
+    rows = stratified_split(table, target, key, EXPERIMENT_SEED)
+    builder = BundleBuilder(numericCols=roles.numeric, categoricalCols=roles.categorical, labelCol=target)
+    return rows, Bundle.load(output.save_model("bundle", builder.fit(rows.where("NOT is_test"))))
+
+
 def run_preprocess_bundle(sheet: DataFrame, output: OutputFolder) -> DataFrame:
     """Repair and split a sheet, fit preprocessing on its training rows and save it as ``bundle``.
 
     Returns each input cell as the reloaded bundle sees it: standardized, or as a category and its position.
     """
     table, target, *_ = repair_sheet(sheet)
-    roles = typed_roles(table, exclude=[KEY, target])
-    rows = stratified_split(table, target, KEY, EXPERIMENT_SEED)
-    builder = BundleBuilder(numericCols=roles.numeric, categoricalCols=roles.categorical, labelCol=target)
-    bundle = Bundle.load(output.save_model("bundle", builder.fit(rows.where("NOT is_test"))))
+    rows, bundle = store_bundle(table, target, KEY, output)
 
     encoder = bundle.categorical
-    cells = [(name, F.lit(None), column(name)) for name in roles.numeric]
-    cells += [(name, encoder.filled(name), encoder.position(name)) for name in roles.categorical]
+    cells = [(name, F.lit(None), column(name)) for name in bundle.settings.numericCols]
+    cells += [(name, encoder.filled(name), encoder.position(name)) for name in bundle.settings.categoricalCols]
     listed = F.array(*[F.struct(F.lit(name), *parts).cast(_CELL) for name, *parts in cells]).cast(f"array<{_CELL}>")
     return (
         bundle.numeric.transform(rows)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.ml import Model, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracegrade import exams as exam
 from tracegrade.exams import CLASS_NAMES, CLASSES, FEATURES, KEY, LABEL
+from tracegrade.features.bundle import Bundle
 from tracegrade.functions.labels import recode
 from tracegrade.models import deployed
 from tracegrade.models.base import PREDICTED, PROBABILITY, ClassifierModel
@@ -34,15 +37,26 @@ def saved_forest(spark: SparkSession, data_dir: str) -> deployed.CompactForestMo
 
 
 def load_model(spark: SparkSession, location: str) -> Model:
-    """Load a model that a training job saved, or a Parquet table of linear weights or forest nodes."""
+    """Load a model that a training job saved or named as its best, or a table of linear weights or forest nodes."""
     if exists(spark, f"{location}/metadata"):
         return PipelineModel.load(location)
     table = spark.read.parquet(location)
+    if "saved_as" in table.columns:
+        if not (current := table.first()):
+            raise ValueError(f"{location} names no model, because every rival failed.")
+        return PipelineModel.load(posixpath.join(posixpath.dirname(location.rstrip("/")), current.saved_as))
     if "term" in table.columns:
         return deployed.load_linear(table, CLASSES)
     return deployed.load_forest(table, FEATURES, CLASSES, KEY)
 
 
+def input_columns(model: Model) -> list[str]:
+    """The columns that a model, or the first stage of a pipeline, reads."""
+    first = model.stages[0] if isinstance(model, PipelineModel) else model
+    settings = first.settings
+    return [*settings.numericCols, *settings.categoricalCols] if isinstance(first, Bundle) else list(settings.inputCols)
+
+
 def grade(model: Model, exams: DataFrame) -> DataFrame:
     """Add ``predicted``, ``class_name``, ``confidence`` and ``p1`` to ``p3``; all null if an input is missing.
 
