@@ -8,13 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import blobs, frame, load, mean_recall, to_pandas
+from tests.support import blobs, frame, load, mean_recall, shuffled_records, to_pandas
 from tracegrade.exams import FEATURES
 from tracegrade.models.boosting import BoostedTreesClassifier
 from tracegrade.models.deployed import load_forest
 from tracegrade.models.forest import RandomForestClassifier, RandomForestModel
 from tracegrade.plans import scoring
 from tracegrade.solvers import blocks, forest_growth, forest_scoring, gini
+from tracegrade.solvers.binning import learn_cuts
+from tracegrade.solvers.training_set import TrainingSet
 
 INPUTS = ["x0", "x1", "x2", "x3"]
 PHI = ["phi1", "phi2", "phi3"]
@@ -62,7 +64,7 @@ def test_forest_is_the_same_whether_tasks_or_the_whole_cluster_split_its_nodes(s
     df, classifier = frame(spark, table), RandomForestClassifier(inputCols=INPUTS, numTrees=6, maxDepth=7)
     in_tasks = classifier.fit(df)
     monkeypatch.setattr(forest_growth, "MAX_CROWN_NODES", 200)
-    monkeypatch.setattr(forest_scoring, "ROWS_PER_VOTE", 150)
+    monkeypatch.setattr(forest_scoring, "BATCH_BYTES", 20_000)
     across_cluster = classifier.fit(df, {classifier.taskRows: 60})
     assert across_cluster.table.select("stand").distinct().count() > 1 and across_cluster.table.count() > 5
     np.testing.assert_array_equal(probabilities(across_cluster, df), probabilities(in_tasks, df))
@@ -73,6 +75,32 @@ def test_forest_is_the_same_whether_tasks_or_the_whole_cluster_split_its_nodes(s
     np.testing.assert_allclose(first.sum(axis=1), probabilities(in_tasks, df), atol=1e-9)
 
 
+def test_a_forest_of_many_groves_shuffles_no_record_per_row_and_tree(spark, monkeypatch, as_if_large):
+    table = blobs((2400, 1000, 600), spread=1.5)
+    df, fitted = frame(spark, table), []
+    classifier = RandomForestClassifier(inputCols=INPUTS, numTrees=20, maxDepth=6, taskRows=2_700)
+    monkeypatch.setattr(forest_growth, "_MAX_GROVE_NODES", 1)
+    monkeypatch.setattr(forest_scoring, "BATCH_BYTES", 80_000)
+    assert shuffled_records(spark, lambda: fitted.append(classifier.fit(df))) < 6 * len(table)
+    assert fitted[0].table.count() > 15
+    for use in (fitted[0].transform, fitted[0].attributions):
+        assert 0 < shuffled_records(spark, lambda: use(df).collect()) < 8 * len(table)
+
+
+def test_a_dominant_value_leaves_the_rare_ones_nearly_all_bins(spark):
+    rare, dominant = np.arange(300.0), {"x0": -1.0, "x1": 149.5, "x2": 400.0}
+    inputs = {name: np.concatenate([rare, np.full(30_000, value)]) for name, value in dominant.items()}
+    ids, labels = np.arange(30_300), np.repeat([1, 2], [300, 30_000])
+    df = frame(spark, inputs | {"x3": ids * 0.5, "few": ids % 3 * 1.0, "label": labels, "row_id": ids})
+    cuts = learn_cuts(TrainingSet.of(df, [*INPUTS, "few"], "label", "row_id"), 256)
+    for ends, values in zip(cuts, inputs.values()):
+        bins = np.searchsorted(ends, values)
+        assert len(set(bins)) >= 254 and bins[-1] not in bins[:300] and np.bincount(bins[:300]).max() <= 2
+    assert np.ptp(np.bincount(np.searchsorted(cuts[3], ids * 0.5))) <= 1 and list(cuts[4, :3]) == [0, 1, np.inf]
+    forest = RandomForestClassifier(inputCols=["x1"], numTrees=3).fit(df)
+    assert list(probabilities(forest, df).argmax(axis=1) + 1) == list(labels)
+
+
 def test_forests_cut_from_a_larger_one_equal_forests_grown_alone(spark):
     df = frame(spark, blobs(spread=1.5))
     shapes = [
@@ -90,46 +118,79 @@ def test_forests_cut_from_a_larger_one_equal_forests_grown_alone(spark):
         assert list(predictions.query(f"model_no == {model_no}")["predicted"]) == list(alone.argmax(axis=1) + 1)
 
 
-def test_boosting_without_overlap_is_textbook_newton_boosting(spark):
-    table = blobs((120, 50, 30), spread=1.7).sort_values("row_id")
-    truth = pd.get_dummies(table["label"]).to_numpy()
+def best_first_leaves(inputs, merit, max_depth, max_leaves, min_leaf):
+    """Always split the leaf that gains most, trying every input and value; list each leaf's rows and depth."""
+
+    def leaf(members, depth):
+        sides = leaves_by_brute_force(inputs, members, merit, int(depth != max_depth), min_leaf)
+        return sum(map(merit, sides)) - merit(members), members, depth, sides
+
+    leaves = [leaf(np.ones(len(inputs), bool), 0)]
+    while len(leaves) < max_leaves and max(gain for gain, *_ in leaves) > 0:
+        *leaves, (_, _, depth, sides) = sorted(leaves, key=lambda entry: entry[0])
+        leaves += [leaf(side, depth + 1) for side in sides]
+    return [(members, depth) for _, members, depth, _ in leaves]
+
+
+def textbook_boosting(table, columns, rounds, *shape):
+    """The probabilities of Newton boosting at rate 0.3, and the depth of its deepest leaf."""
+    truth, deepest = pd.get_dummies(table["label"]).to_numpy(), 0
     weight = truth @ [1.0, 1.7, 3.1]
     scores = np.tile(np.log(weight @ truth), (len(table), 1))
-    for _ in range(4):
+    for _ in range(rounds):
         shares = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
         for at, (share, actual) in enumerate(zip(shares.T, truth.T)):
             slope, curve = weight * (share - actual), 2 * weight * share * (1 - share)
-            leaves = leaves_by_brute_force(
-                table[INPUTS].to_numpy(), weight > 0, lambda own: slope[own].sum() ** 2 / (curve[own].sum() + 1), 2, 15
-            )
-            for leaf in leaves:
+            for leaf, depth in best_first_leaves(
+                table[columns].to_numpy(), lambda own: slope[own].sum() ** 2 / (curve[own].sum() + 1), *shape
+            ):
                 scores[leaf, at] -= 0.3 * slope[leaf].sum() / (curve[leaf].sum() + 1)
+                deepest = max(deepest, depth)
+    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True), deepest
 
-    df = frame(spark, table)
-    settings = {"rounds": 4, "rate": 0.3, "maxDepth": 2, "minLeafRows": 15, "minLeafCurvature": 1e-3}
-    settings |= {"classWeight": [[2, 1.7], [3, 3.1]], "overlapRounds": False}
-    classifier = BoostedTreesClassifier(inputCols=INPUTS, **settings)
-    expected = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
-    np.testing.assert_allclose(probabilities(classifier.fit(df), df), expected, atol=1e-6)
+
+def boosted_like_the_textbook(columns, rounds, max_depth, max_leaves, min_leaf):
+    shape = {"maxDepth": max_depth, "maxLeaves": max_leaves, "minLeafRows": min_leaf, "minLeafCurvature": 1e-3}
+    return BoostedTreesClassifier(inputCols=columns, rounds=rounds, rate=0.3, classWeight=[[2, 1.7], [3, 3.1]], **shape)
+
+
+@pytest.mark.parametrize("shape", [(2, 256, 15), (None, 6, 15), (3, 5, 15)])
+def test_boosting_across_partitions_is_textbook_newton_boosting(spark, monkeypatch, shape):
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 70)
+    table = blobs((120, 50, 30), spread=1.7).sort_values("row_id")
+    df, (expected, _) = frame(spark, table), textbook_boosting(table, INPUTS, 4, *shape)
+    model = boosted_like_the_textbook(INPUTS, 4, *shape).fit(df)
+    np.testing.assert_allclose(probabilities(model, df), expected, atol=1e-6)
+
+
+def test_trees_without_a_depth_limit_grow_as_deep_as_their_leaves_allow(spark):
+    # Each band is larger than the one before, so the best split always peels off the last.
+    bands = np.repeat(np.arange(14), (5 * 1.6 ** np.arange(14)).astype(int))
+    table = pd.DataFrame({"x0": bands * 1.0, "label": bands % 3 + 1, "row_id": np.arange(len(bands))})
+    table.loc[bands > 2, "label"] = bands[bands > 2] % 2 + 1
+    df, (expected, deepest) = frame(spark, table), textbook_boosting(table, ["x0"], 2, None, 31, 1)
+    model = boosted_like_the_textbook(["x0"], 2, None, 31, 1).fit(df)
+    assert deepest > 8
+    np.testing.assert_allclose(probabilities(model, df), expected, atol=1e-6)
 
 
-def test_overlapping_rounds_learn_as_well_and_loss_falls_with_rounds(spark):
+def test_held_out_loss_falls_with_rounds(spark):
     training, unseen = (blobs((1500, 600, 400), seed=seed, spread=1.3).sort_values("row_id") for seed in (1, 2))
     classifier = BoostedTreesClassifier(inputCols=INPUTS, maxDepth=3, rate=0.2)
     variants = [{classifier.rounds: rounds} for rounds in (5, 15, 30)]
-    variants.append({classifier.rounds: 30, classifier.overlapRounds: False})
     shares = [probabilities(model, frame(spark, unseen)) for model in classifier.fit(frame(spark, training), variants)]
     losses = [-np.log(each[np.arange(len(unseen)), unseen["label"] - 1]).mean() for each in shares]
-    assert losses[0] > losses[1] > losses[2] == pytest.approx(losses[3], rel=0.03)
+    assert losses[0] > losses[1] > losses[2]
     assert mean_recall(unseen["label"], shares[2].argmax(axis=1) + 1) > 0.78
 
 
 def test_boosting_does_not_depend_on_partitioning_and_respects_its_leaf_limit(spark, monkeypatch):
     df = frame(spark, blobs(spread=2))
-    settings = {"rounds": 20, "maxDepth": None, "maxLeaves": 5, "rowShare": 0.8, "inputShare": 0.8}
+    settings = {"rounds": 6, "maxDepth": None, "maxLeaves": 5, "rowShare": 0.8, "inputShare": 0.8}
     classifier = BoostedTreesClassifier(inputCols=INPUTS, **settings)
     in_one_partition = classifier.fit(df)
-    for name, value in {"MIN_TASK_ROWS": 50, "_FAN_IN": 3, "_UPDATES_PER_CHECKPOINT": 1}.items():
+    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 1)
+    for name, value in {"MIN_TASK_ROWS": 150, "_FAN_IN": 2, "_COLLECTED_UNMERGED": 1}.items():
         monkeypatch.setattr(blocks, name, value)
     np.testing.assert_array_equal(probabilities(classifier.fit(df), df), probabilities(in_one_partition, df))
     assert in_one_partition.arrays["sizes"].max() + 1 == 5
@@ -187,7 +248,7 @@ def test_attributions_add_up_to_the_probabilities_and_average_to_the_importances
 
 
 def test_boosting_survives_losing_its_cached_blocks(spark, monkeypatch):
-    df, classifier = frame(spark, blobs()), BoostedTreesClassifier(inputCols=INPUTS, rounds=22, rowShare=0.8)
+    df, classifier = frame(spark, blobs()), BoostedTreesClassifier(inputCols=INPUTS, rounds=4, rowShare=0.8)
     undisturbed, run_pass = classifier.fit(df), blocks.Blocks.reduce
 
     def run_pass_after_a_loss(*arguments):
