@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tracegrade.llm.decontamination import drop_contaminated
 from tracegrade.llm.jaccard_join import drop_near_duplicates
-from tracegrade.llm.joins import stored
 from tracegrade.llm.quality import keep_good
 from tracegrade.llm.queries import QUALITY_THRESHOLD, default_tokenizer, quality_model
 from tracegrade.llm.substring_dedup import cut_repeats, find_repeats
+from tracegrade.runtime.storage import materialize
 from tracegrade.sources.tables import read_table
 
 
@@ -60,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
