@@ -185,6 +185,10 @@ def _find(stored: DataFrame, k: int, seed: int, recall: float, cell_points: int,
         audited = sample_vectors(askers, "id", sizes, dict.fromkeys(sizes, _AUDITED_POINTS), "audited points", seed)
         truth = _true_neighbours(stored, audited, k)
         visits = _cells_to_visit(truth, pivots, audited, recall)
+    if truth and len(spacings) > 1:
+        # Thinned out, the top level's cells are as full as the last level's, and so foretell the width needed there.
+        thinned = stored.where(uniform("thinned", seed, "id") < cell_points / spacings[0])
+        visits = _cells_to_visit(_true_neighbours(thinned, audited, k), pivots, audited, (3 + recall) / 4)
     while True:
         placed = _place(stored, pivots, visits)
         for spacing in spacings[1:]:
