@@ -15,16 +15,21 @@ ROWS_PER_SALT = 500
 # Only the most frequent keys are salted; any other then holds less than a hundred-thousandth of the rows.
 MAX_HOT_KEYS = 100_000
 
+_PARTITIONS_PER_FILE = 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute ``df`` into the shared folder, and let Spark free the shuffle files that led to it at once."""
-    conf = df.sparkSession.conf
+    """Compute a table much smaller than the corpus into the shared folder, and free the shuffle files behind it.
+
+    Shuffles are sized for the corpus, so a task works through several partitions in turn and writes one file for them.
+    """
+    spark, conf = df.sparkSession, df.sparkSession.conf
+    tasks = max(2 * spark.sparkContext.defaultParallelism, shuffle_width(spark) // _PARTITIONS_PER_FILE)
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(df, name)
+        return materialize(df.coalesce(tasks), name)
     finally:
         conf.set(_FREE_SHUFFLES, before)
 
