@@ -50,8 +50,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.coalesce("headers", F.array()).alias("headers"),
         F.when(is_response, F.col("payload")).alias("payload"),
     )
-    content = F.struct(*rows.columns[:-1], F.unix_micros("captured_at"), F.xxhash64("payload"))
-    rows = rows.withColumn("capture", F.unhex(F.md5(F.to_json(content))))
+    # Payloads stay out of the timeline, and are found again by this key.
+    rows = rows.withColumn("capture", F.unhex(F.md5(F.concat_ws(" ", "record_id", "url", F.xxhash64("payload")))))
     timeline = stored(rows.drop("payload"), "timeline").where("full IS NOT NULL")
     revisits = stored(_checked(_with_latest_response(timeline)), "revisits")
 
@@ -68,7 +68,8 @@ def _with_latest_response(timeline: DataFrame) -> DataFrame:
     In the order of URL and time, a running count numbers the responses and tells each revisit how many came before it.
     The count is taken over slices of that order, so a URL's history may span many tasks.
     """
-    counted = running_totals(timeline, [], ["canonical_url", "captured_at", "full", "record_id", "capture"], ["full"])
+    order = ["canonical_url", "captured_at", "full", "record_id", "capture", "headers"]
+    counted = running_totals(timeline, [], order, ["full"])
     numbered = stored(counted.withColumn("number", F.col("full_before") + F.col("full")), "numbered-captures")
     response = F.struct("capture", "canonical_url", "record_id", "captured_at", "headers").alias("response")
     responses = numbered.where("full = 1 AND captured_at IS NOT NULL").select("number", response)

@@ -37,28 +37,32 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     What a null or malformed record does not state is null, or an empty list of headers. Other columns are ignored.
     """
-    # Latin-1 has a character for each byte, so that positions in the text are positions in the record.
-    heads = F.split(F.substring_index(F.decode("record", "ISO-8859-1"), _BLANK_LINE, 2), _BLANK_LINE)
-    parts = records.select("record", heads.alias("heads"))
-    warc_head, http_head = F.get("heads", 0), F.get("heads", 1)
-    status = F.regexp_extract(http_head, r"^HTTP/[\d.]++ (\d{3})\b", 1).try_cast("int")
-    parts = parts.select(
+    text = F.col("record").cast("string")
+    warc_head, both_heads = (F.substring_index(text, _BLANK_LINE, count) for count in (1, 2))
+    block_start = F.octet_length(warc_head) + len(_BLANK_LINE)
+    # Latin-1 has a character for each byte, so that the length of the text is its length in the record.
+    http_head = F.decode(F.substr(both_heads.cast("binary"), block_start + 1), "ISO-8859-1")
+    parts = records.select(
         "record",
-        _fields(F.make_valid_utf8(F.encode(warc_head, "ISO-8859-1").cast("string"))).alias("fields"),
-        status.alias("status"),
-        F.when(status.isNotNull(), http_head).alias("http_head"),
-        (F.length(warc_head) + len(_BLANK_LINE)).alias("block_start"),
-    )
-    head_size = F.coalesce(F.length("http_head") + len(_BLANK_LINE), F.lit(0))
-    payload_size = header(F.col("fields"), "content-length").try_cast("int").cast("long") - head_size
+        _unfolded(F.make_valid_utf8(warc_head)).alias("warc_head"),
+        block_start.alias("block_start"),
+        http_head.alias("http_head"),
+    ).withColumn("status", F.regexp_extract("http_head", r"^HTTP/[\d.]++ (\d{3})\b", 1).try_cast("int"))
+
+    def field(name: str) -> Column:
+        return F.nullif(F.rtrim(F.regexp_extract("warc_head", rf"\n(?i){name}:[ \t]*+([^\r]*+)", 1)), F.lit(""))
+
+    http_head = F.when(F.col("status").isNotNull(), F.col("http_head"))
+    head_size = F.coalesce(F.length(http_head) + len(_BLANK_LINE), F.lit(0))
+    payload_size = field("Content-Length").try_cast("int").cast("long") - head_size
     return parts.select(
-        header(F.col("fields"), "warc-record-id").alias("record_id"),
-        F.lower(header(F.col("fields"), "warc-type")).alias("warc_type"),
-        header(F.col("fields"), "warc-profile").alias("profile"),
-        header(F.col("fields"), "warc-target-uri").alias("url"),
-        header(F.col("fields"), "warc-date").try_cast("timestamp").alias("captured_at"),
+        field("WARC-Record-ID").alias("record_id"),
+        F.lower(field("WARC-Type")).alias("warc_type"),
+        field("WARC-Profile").alias("profile"),
+        field("WARC-Target-URI").alias("url"),
+        field("WARC-Date").try_cast("timestamp").alias("captured_at"),
         "status",
-        F.coalesce(_fields(F.col("http_head")), F.array()).alias("headers"),
+        F.coalesce(_fields(http_head), F.array()).alias("headers"),
         F.substring("record", F.col("block_start") + head_size + 1, payload_size.try_cast("int")).alias("payload"),
     )
 
@@ -68,9 +72,13 @@ def header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda field: field["name"] == name), 0)["value"]
 
 
+def _unfolded(head: Column) -> Column:
+    return F.regexp_replace(head, r"\r\n[ \t]++", " ")
+
+
 def _fields(head: Column) -> Column:
     """The ``name: value`` lines after the first, with folded lines joined."""
-    lines = F.split(F.regexp_replace(head, r"\r\n[ \t]++", " "), "\r\n")
+    lines = F.split(_unfolded(head), "\r\n")
 
     def field(line: Column) -> Column:
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
