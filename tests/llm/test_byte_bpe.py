@@ -34,6 +34,9 @@ def test_ids_equal_an_independent_encoder_and_decode_to_the_text(spark, tokenize
     assert len(found) == len(rows)
     for text, ids, decoded in found:
         assert ids == expected(text or "") and decoded == (text or "").encode()
+    together = tokenizer.round_trip(documents(spark, rows)).collect()
+    assert sorted(row[1:] for row in together) == sorted(row[1:] for row in found)
+    assert tokenizer.round_trip(documents(spark, [])).collect() == []
     assert documents(spark, []).select(tokenizer.decode(tokenizer.encode(F.col("text")))).collect() == []
 
 

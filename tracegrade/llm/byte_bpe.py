@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tracegrade.llm.piece_model import read_ranks, serialise_model, to_bytes, to_letters
-from tracegrade.llm.words import offsets_of
+from tracegrade.llm.words import Batches, offsets_of, slices
 from tracegrade.runtime.bounds import broadcast_checked
 
 # Contractions, words, numbers, other marks and white space: merges never cross these pre-tokens.
@@ -29,7 +29,7 @@ _DECODED_ROWS = 256
 class ByteBpe:
     """A tokenizer for one ``.tiktoken`` file of ranks, which is read here and broadcast. There are no special tokens.
 
-    Both functions work row by row, so repeated rows, other columns and empty tables need no care. Texts of any length
+    All of it works row by row, so repeated rows, other columns and empty tables need no care. Texts of any length
     are encoded whole.
     """
 
@@ -43,11 +43,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            split, ids_of = regex.compile(pattern).findall, _PretokenIds(model.value).__getitem__
-            for texts in columns:
-                packed = [b"".join(map(ids_of, split(text.as_py() or ""))) for text in texts]
-                offsets = offsets_of([len(ids) // 4 for ids in packed])
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            return map(_Encoder(model.value, pattern).encode, columns)
 
         return encode(text.cast("string"))
 
@@ -64,12 +60,34 @@ class ByteBpe:
 
         return decode(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Every row's ``doc_id``, the ``ids`` of its ``text`` and the bytes ``decoded`` from them.
 
-class _PretokenIds(dict):
-    """The packed ids of a pre-token, asked of the model the first time."""
+        One worker does both, a megabyte at a time, in far less memory than the two functions take in a row.
+        """
+        model, pattern = self._model, self._pattern
+
+        def both(batches: Batches) -> Batches:
+            encoder, tokens = _Encoder(model.value, pattern), _token_bytes(model.value)
+            for batch in slices(batches):
+                ids = encoder.encode(batch["text"])
+                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": _joined(ids, tokens)})
+
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        return texts.mapInArrow(both, "doc_id long, ids array<int>, decoded binary")
 
-    def __init__(self, model: bytes):
+
+class _Encoder(dict):
+    """Maps a pre-token to its packed ids, which it asks of the model the first time."""
+
+    def __init__(self, model: bytes, pattern: str):
         self._processor = SentencePieceProcessor(model_proto=model)
+        self._split = regex.compile(pattern).findall
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        packed = [b"".join(map(self.__getitem__, self._split(text.as_py() or ""))) for text in texts]
+        offsets = offsets_of([len(ids) // 4 for ids in packed])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def __missing__(self, pretoken: str) -> bytes:
         letters = to_letters(pretoken.encode())

@@ -102,13 +102,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
-    tokenizer = default_tokenizer(spark, tokenizer_dir)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    encoded = default_tokenizer(spark, tokenizer_dir).round_trip(read_table(spark, data_dir, "documents"))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
