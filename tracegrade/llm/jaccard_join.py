@@ -49,13 +49,14 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
     bands = ParityBands(threshold)
     ship_package(docs.sparkSession)
     texts = identified_texts(docs)
-    profiles = stored(texts.mapInArrow(partial(_profiles, width=shingle_words, bands=bands), _PROFILE), "profiles")
+    profiles = texts.mapInArrow(partial(_profiles, width=shingle_words, bands=bands), _PROFILE)
+    profiles = stored(profiles, "profiles", heavy=True)
     equal_sets = profiles.where("n_shingles > 0").groupBy("digest", "n_bands")
     originals = stored(equal_sets.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")), "originals")
 
     contenders = broadcast_if_small(stored(_contenders(texts, originals, shingle_words, bands), "contenders"))
     sets = texts.join(contenders, "doc_id", "left_semi").mapInArrow(partial(_shingle_sets, width=shingle_words), _SET)
-    components = smallest_reachable(_spanning_links(stored(sets, "shingle-sets"), bands))
+    components = smallest_reachable(_spanning_links(stored(sets, "shingle-sets", heavy=True), bands))
 
     members = lookup(profiles, originals.where("copies > 1"), "digest", spread_by="doc_id", how="left")
     members = members.withColumn("original", F.coalesce("original", "doc_id"))

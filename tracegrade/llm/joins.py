@@ -19,17 +19,18 @@ _PARTITIONS_PER_FILE = 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, heavy: bool = False) -> DataFrame:
     """Compute a table much smaller than the corpus into the shared folder, and free the shuffle files behind it.
 
     Shuffles are sized for the corpus, so a task works through several partitions in turn and writes one file for them.
+    A ``heavy`` last step, which reads about as much as the corpus, keeps a task per partition.
     """
     spark, conf = df.sparkSession, df.sparkSession.conf
     tasks = max(2 * spark.sparkContext.defaultParallelism, shuffle_width(spark) // _PARTITIONS_PER_FILE)
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(df.coalesce(tasks), name)
+        return materialize(df if heavy else df.coalesce(tasks), name)
     finally:
         conf.set(_FREE_SHUFFLES, before)
 

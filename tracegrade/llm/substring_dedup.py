@@ -112,7 +112,7 @@ def _shared_windows(texts: DataFrame, passages: Passages) -> DataFrame:
         .where("_shared OR _salt IS NOT NULL")
         .drop("_shared", "_salt")
     )
-    possible = stored(possible, "windows")
+    possible = stored(possible, "windows", heavy=True)
     source = F.expr("struct(doc_id AS source_id, start AS source_start, `end` AS source_end)")
     earliest = possible.groupBy("signature").agg(F.min(source).alias("source"), F.max("doc_id").alias("last"))
     earliest = stored(earliest.where("source.source_id < last").select("signature", "source.*"), "earliest-windows")
@@ -129,7 +129,8 @@ def _verified(windows: DataFrame, texts: DataFrame, passages: Passages) -> DataF
     sources = texts.withColumnRenamed("doc_id", "source_id").join(places, "source_id")
     sources = sources.select(place, _excerpt(F.col("low"), F.col("high")).alias("source"))
     own = texts.join(broadcast_if_small(candidates), "doc_id")
-    own = stored(own.select("doc_id", "start", place, _excerpt(F.col("start"), F.col("end")).alias("text")), "excerpts")
+    own = own.select("doc_id", "start", place, _excerpt(F.col("start"), F.col("end")).alias("text"))
+    own = stored(own, "excerpts", heavy=True)
     pairs = joins.salted_join(own, sources, "place", spread_by="doc_id").select("*", "place.source_id").drop("place")
     return pairs.mapInArrow(partial(_similar_passages, passages=passages), _PASSAGE)
 
@@ -144,7 +145,7 @@ def _verbatim_rest(windows: DataFrame, near: DataFrame, texts: DataFrame, passag
     hashed = excerpts.select("doc_id", "start", _excerpt(F.col("start"), F.col("end")).alias("text")).mapInArrow(
         partial(_whole_passages, words_each=passages.min_words), "signature long, doc_id long, start int, stop int"
     )
-    hashed = stored(hashed, "suspect-passages")
+    hashed = stored(hashed, "suspect-passages", heavy=True)
     holders = hashed.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     sources = stored(holders.where("source_id < last").drop("last"), "passage-sources")
     repeats = lookup(hashed, sources, "signature", spread_by="doc_id").where("doc_id != source_id").drop("signature")
