@@ -17,6 +17,7 @@ from tracegrade.plans import scoring
 from tracegrade.solvers import blocks, forest_growth, forest_scoring, gini
 from tracegrade.solvers.binning import learn_cuts
 from tracegrade.solvers.training_set import TrainingSet
+from tracegrade.solvers.trees import Trees
 
 INPUTS = ["x0", "x1", "x2", "x3"]
 PHI = ["phi1", "phi2", "phi3"]
@@ -64,7 +65,7 @@ def test_forest_is_the_same_whether_tasks_or_the_whole_cluster_split_its_nodes(s
     df, classifier = frame(spark, table), RandomForestClassifier(inputCols=INPUTS, numTrees=6, maxDepth=7)
     in_tasks = classifier.fit(df)
     monkeypatch.setattr(forest_growth, "MAX_CROWN_NODES", 200)
-    monkeypatch.setattr(forest_scoring, "BATCH_BYTES", 20_000)
+    monkeypatch.setattr(forest_scoring, "BATCH_BYTES", 8_000)
     across_cluster = classifier.fit(df, {classifier.taskRows: 60})
     assert across_cluster.table.select("stand").distinct().count() > 1 and across_cluster.table.count() > 5
     np.testing.assert_array_equal(probabilities(across_cluster, df), probabilities(in_tasks, df))
@@ -80,13 +81,37 @@ def test_a_forest_of_many_groves_shuffles_no_record_per_row_and_tree(spark, monk
     df, fitted = frame(spark, table), []
     classifier = RandomForestClassifier(inputCols=INPUTS, numTrees=20, maxDepth=6, taskRows=2_700)
     monkeypatch.setattr(forest_growth, "_MAX_GROVE_NODES", 1)
-    monkeypatch.setattr(forest_scoring, "BATCH_BYTES", 80_000)
+    monkeypatch.setattr(forest_scoring, "BATCH_BYTES", 20_000)
     assert shuffled_records(spark, lambda: fitted.append(classifier.fit(df))) < 6 * len(table)
     assert fitted[0].table.count() > 15
     for use in (fitted[0].transform, fitted[0].attributions):
         assert 0 < shuffled_records(spark, lambda: use(df).collect()) < 8 * len(table)
 
 
+@pytest.mark.parametrize(("rows", "slots"), [(5_000, 2), (300, 20), (10, 50)], ids=["dense", "marked", "sorted"])
+def test_cells_are_tallied_alike_however_crowded_they_are(rows, slots):
+    draw = np.random.default_rng(0)
+    bins, labels = draw.integers(0, 256, (rows, 4), np.uint8), draw.integers(0, 3, rows, np.int16)
+    row, slot, copies = draw.permutation(rows), draw.integers(0, slots, rows), draw.integers(1, 5, rows, np.uint8)
+    features, expected = draw.integers(0, 4, (slots, 2)), np.zeros((slots, 2, 256, 4), int)
+    for at, candidate in itertools.product(range(rows), range(2)):
+        tally = expected[slot[at], candidate, bins[row[at], features[slot[at], candidate]]]
+        tally[[labels[row[at]], -1]] += [copies[at], 1]
+    cells, tallies = gini.tally_cells(bins, labels, row, slot, copies, features, classes=3)
+    np.testing.assert_array_equal(cells, np.flatnonzero(expected[..., -1]))
+    np.testing.assert_array_equal(tallies.T, expected.reshape(-1, 4)[cells])
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5_000])
+def test_packed_nodes_lead_to_the_same_leaves_at_the_extreme_bins_too(rows):
+    draw, node = np.random.default_rng(1), np.arange(1_023)[:, None]
+    children = np.where(node < 511, 2 * node + [1, 2], node)
+    edges = np.uint8([0, 1, 127, 128, 254, 255])
+    feature, threshold, value = draw.integers(0, 300, 1_023), draw.choice(edges, 1_023), node * [1.0, -2.0]
+    trees, bins = Trees(np.r_[:20, 1_000], feature, threshold, children, None, value), draw.choice(edges, (rows, 300))
+    np.testing.assert_array_equal(trees.total_of_bins(bins), trees.total(bins))
+
+
 def test_a_dominant_value_leaves_the_rare_ones_nearly_all_bins(spark):
     rare, dominant = np.arange(300.0), {"x0": -1.0, "x1": 149.5, "x2": 400.0}
     inputs = {name: np.concatenate([rare, np.full(30_000, value)]) for name, value in dominant.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import zipfile
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -66,7 +67,17 @@ def pack(**arrays: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
+def pack_compressed(**arrays: np.ndarray) -> bytes:
+    """Like :func:`pack`, for cells that travel to many tasks. NumPy's own compression has no setting as quick."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for name, array in arrays.items():
+            with archive.open(f"{name}.npy", "w", force_zip64=True) as entry:
+                np.save(entry, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
 def unpack(payload: bytes) -> dict[str, np.ndarray]:
-    """The arrays that :func:`pack` stored."""
+    """The arrays that :func:`pack` or :func:`pack_compressed` stored."""
     with np.load(io.BytesIO(payload), allow_pickle=False) as stored:
         return dict(stored)
