@@ -2,7 +2,7 @@ import pytest
 
 from tests.llm.corpora import documents, prose
 from tracegrade.llm import queries
-from tracegrade.llm.decontamination import drop_contaminated, find_contamination
+from tracegrade.llm.decontamination import Templates, drop_contaminated, find_contamination, unsearchable_items
 from tracegrade.runtime.bounds import local_table
 from tracegrade.sources.tables import read_table
 
@@ -62,6 +62,15 @@ def test_dropping_keeps_columns_and_copes_with_empty_tables(spark, benchmark):
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_items_that_can_never_match_are_listed_with_the_reason(spark, benchmark):
+    def reasons(*templates):
+        return {row.item_id: row.reason for row in unsearchable_items(benchmark, *templates).collect()}
+
+    expected = {3: "no_text", 4: "too_short", 5: "too_short", None: "no_id"}
+    assert reasons() == expected and reasons(Templates(window=9)) == expected | {2: "too_short"}
+    assert unsearchable_items(benchmark.limit(0)).collect() == []
+
+
 def test_query_finds_exactly_the_items_that_documents_hold_without_python(spark, larger_data_dir):
     docs, items = (read_table(spark, larger_data_dir, name).collect() for name in ("documents", "benchmark"))
     spaced = {doc.doc_id: " ".join(doc.text.split()) for doc in docs}

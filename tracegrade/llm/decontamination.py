@@ -76,6 +76,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, templates: Template
     return without_ids(one_row_per_id(docs), find_contamination(docs, benchmark, templates))
 
 
+def unsearchable_items(benchmark: DataFrame, templates: Templates = Templates()) -> DataFrame:
+    """``item_id``, ``text`` and ``reason`` of every row of ``benchmark`` that :func:`find_contamination` cannot match.
+
+    A corpus without matches may still hold these. The reason is ``no_id``, ``no_text``, or ``too_short`` for fewer
+    tokens than a window. Repeated rows are all listed, other columns are ignored, and an empty table lists nothing.
+    """
+    reason = (
+        F.when(F.col("item_id").isNull(), "no_id")
+        .when(F.col("text").isNull(), "no_text")
+        .when(F.regexp_count("text", F.lit(_TOKEN)) < templates.window, "too_short")
+    )
+    return benchmark.select("item_id", "text", reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def template_of(tokens: Column, templates: Templates) -> Column:
     """Lower-case an array of tokens, and replace numbers, units and names with their placeholders."""
 
