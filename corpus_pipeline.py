@@ -8,6 +8,10 @@ but compared with nothing. Of rows that share an id, the stages that compare doc
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,9 @@ from tracegrade.llm.decontamination import drop_contaminated
 from tracegrade.llm.jaccard_join import drop_near_duplicates
 from tracegrade.llm.quality import keep_good
 from tracegrade.llm.queries import QUALITY_THRESHOLD, default_tokenizer, quality_model
+from tracegrade.llm.stages import resume_stages, run_stages, version_of
 from tracegrade.llm.substring_dedup import cut_repeats, find_repeats
-from tracegrade.runtime.storage import materialize
+from tracegrade.runtime.session import build_session
 from tracegrade.sources.tables import read_table
 
 
@@ -58,7 +63,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under ``folder`` and go on where an earlier call stopped.
+
+    Changed tables are noticed and start the work anew. Changed code or another tokenizer needs a new folder.
+    """
+    tables = [read_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    return resume_stages(tables[0], STAGES, sf_dir, folder, version_of(tables))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how many documents and tokens it gave."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result; name it again to resume")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tracegrade").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    encoded = run_resumable(spark, arguments.input, arguments.output)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
