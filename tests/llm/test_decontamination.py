@@ -1,7 +1,7 @@
 import pytest
 
 from tests.llm.corpora import documents, prose
-from tracegrade.llm import queries
+from tracegrade.llm import decontamination, joins, queries
 from tracegrade.llm.decontamination import Templates, drop_contaminated, find_contamination, unsearchable_items
 from tracegrade.runtime.bounds import local_table
 from tracegrade.sources.tables import read_table
@@ -54,6 +54,22 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, wit
     check_matches(spark, benchmark)
 
 
+def test_runs_of_numbers_are_paired_only_with_their_own_values(spark, monkeypatch):
+    paired = []
+
+    def counting_lookup(*arguments, **options):
+        hits = joins.lookup(*arguments, **options)
+        paired.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "lookup", counting_lookup)
+    series = [(item, " ".join(map(str, range(1_000 * item, 1_000 * item + 20))), "x") for item in range(1, 50)]
+    docs = documents(spark, [(1, " ".join(map(str, range(6_500, 7_500))))])
+    found = find_contamination(docs, local_table(spark, series, ITEMS))
+    assert found.select("doc_id", "item_id", "matched_tokens").collect() == [(1, 7, 20)]
+    assert paired == [20 - Templates().window + 1]
+
+
 def test_dropping_keeps_columns_and_copes_with_empty_tables(spark, benchmark):
     docs = documents(spark, [(1, ITEM), (2, "clean"), (2, "clean"), (3, None), (None, ITEM)])
     kept = drop_contaminated(docs, benchmark)

@@ -59,7 +59,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, templates: Templat
     Rows without an id take no part, and documents that share an id are one with the greatest of their texts. Every
     text of a repeated item id is looked for. Other columns are ignored, and an empty table gives an empty result.
     """
-    windows = _windows(_tokenised(identified_texts(docs), templates), templates.window)
+    windows = _windows(_tokenised(identified_texts(docs), templates), templates)
     hits = lookup(windows, _index(benchmark, templates), "key", spread_by="doc_id")
     same_values = F.lower(F.array_join("values", " ")) == F.col("item_values")
     hits = hits.where((F.col("template") == F.col("item_template")) & (F.col("telling") | same_values))
@@ -110,14 +110,24 @@ def _tokenised(texts: DataFrame, templates: Templates) -> DataFrame:
     return tokenised.withColumn("template", template_of(F.col("tokens"), templates))
 
 
-def _windows(tokenised: DataFrame, width: int) -> DataFrame:
-    """A row per window: its position ``at``, its ``template`` and their hash ``key``, and the ``values`` as written."""
+def _windows(tokenised: DataFrame, templates: Templates) -> DataFrame:
+    """A row per window: its position ``at``, its ``template``, the ``values`` as written, and a hash ``key``.
+
+    A window with too few plain words is not ``telling``, and its values go into its key. Otherwise every run of
+    numbers in the corpus would be paired with every run of numbers in the benchmark.
+    """
+    width = templates.window
     last = F.size("template") - width
     placed = tokenised.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    typed = [F.get("template", F.col("at") + step) for step in range(width)]
+    values = F.slice("tokens", F.col("at") + 1, width)
+    # Only placeholders begin with a bracket.
+    telling = sum((~token.startswith("<")).cast("int") for token in typed) >= templates.min_literals
     return placed.withColumns(
         {
-            "key": F.xxhash64(*[F.get("template", F.col("at") + step) for step in range(width)]),
-            "values": F.slice("tokens", F.col("at") + 1, width),
+            "key": F.xxhash64(*typed, F.when(~telling, F.lower(F.array_join(values, " ")))),
+            "telling": telling,
+            "values": values,
             "template": F.slice("template", F.col("at") + 1, width),
         }
     ).drop("tokens")
@@ -133,8 +143,7 @@ def _index(benchmark: DataFrame, templates: Templates) -> DataFrame:
     spellings = F.explode(F.array(F.col("text"), F.lower("text"))).alias("text")
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", spellings).distinct()
     tokenised = _tokenised(items.withColumn("spelling", F.xxhash64("text")), templates)
-    literals = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
-    index = _windows(tokenised.withColumn("item_tokens", F.size("tokens")), templates.window).select(
+    index = _windows(tokenised.withColumn("item_tokens", F.size("tokens")), templates).select(
         "key",
         "item_id",
         "spelling",
@@ -143,7 +152,6 @@ def _index(benchmark: DataFrame, templates: Templates) -> DataFrame:
         F.col("template").alias("item_template"),
         _slot_values().alias("item_slots"),
         F.lower(F.array_join("values", " ")).alias("item_values"),
-        (literals >= templates.min_literals).alias("telling"),
     )
     return stored(index, "benchmark-windows")
 
