@@ -2,6 +2,7 @@ import gzip
 import random
 from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracegrade.llm.revisits import resolve_revisits
@@ -92,12 +93,18 @@ def test_an_empty_archive_has_no_revisits(spark):
     assert resolve_revisits(captures_of(spark, [])).collect() == []
 
 
-def test_files_are_split_into_records_and_damage_is_reported(spark, tmp_path):
+@pytest.mark.parametrize("stream_above", [0, 300, 2**20])
+def test_files_are_split_into_records_and_damage_is_reported(spark, tmp_path, stream_above):
     first, second = record("1", "http://a.test/", 1, body=b"WARC/1.1\r\n\r\n"), record("2", "http://a.test/", 2)
-    (tmp_path / "plain.warc").write_bytes(first + second)
+    (tmp_path / "plain é #1 100%25.warc").write_bytes(first + second)
     (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second))
     (tmp_path / "short.warc").write_bytes(first + second[:-12])
-    rows = read_records(spark, str(tmp_path)).collect()
+    (tmp_path / "empty.warc").write_bytes(b"")
+    (tmp_path / "endless.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\n")
+    rows = read_records(spark, str(tmp_path), stream_above).collect()
     assert sorted(row.record + b"\r\n\r\n" for row in rows if row.record) == [first] * 3 + [second] * 2
     errors = [(row.file.rsplit("/")[-1], row.error) for row in rows if row.error]
-    assert errors == [("short.warc", "the last record is cut short")]
+    assert sorted(errors) == [
+        ("endless.warc", "a record is longer than a row can be"),
+        ("short.warc", "the last record is cut short"),
+    ]

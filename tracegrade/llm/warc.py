@@ -6,10 +6,14 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +23,34 @@ from tracegrade.runtime.shipping import ship_package
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
 _RECORDS_PER_BATCH = 64
+_MAX_RECORD_BYTES = 2**31 - 2**10
+_RECORD = "file string, record binary, error string"
 
+Opener = Callable[[str], BinaryIO]
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+
+def open_with_arrow(location: str) -> BinaryIO:
+    """Open a file, named as Spark names it, through Arrow's local, S3, GCS or HDFS file system."""
+    system, path = FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", location), safe="/:@"))
+    return system.open_input_stream(path, compression=None)
+
+
+def read_records(
+    spark: SparkSession, path: str, stream_above: int = 64 * 2**20, open_file: Opener = open_with_arrow
+) -> DataFrame:
     """A row per record of the plain or gzipped WARC files under ``path``: ``file``, ``record`` and ``error``.
 
     A damaged file gives its records up to the damage, and then one row with a null record and the reason.
+
+    Spark can only hand a task a whole file, so one of more than ``stream_above`` bytes is opened with ``open_file``
+    and read record by record. Memory then depends on the size of the records, not on that of the files.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(_split_files, "file string, record binary, error string")
+    is_large = F.col("length") > stream_above
+    loaded = files.where(~is_large).select("path", "content").mapInArrow(_split_loaded, _RECORD)
+    streamed = files.where(is_large).select("path").mapInArrow(partial(_split_streamed, open_file=open_file), _RECORD)
+    return loaded.unionByName(streamed)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -87,16 +109,27 @@ def _fields(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, number: (number > 0) & line.contains(":")), field)
 
 
-def _split_files(batches: Batches) -> Batches:
-    schema = pa.schema({"file": pa.string(), "record": pa.binary(), "error": pa.string()})
+def _split_loaded(batches: Batches) -> Batches:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            for rows in batched(_records(content.as_py()), _RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist([{"file": path} | row for row in rows], schema)
+            yield from _split_file(path, pa.BufferReader(content.as_buffer()))
+
+
+def _split_streamed(batches: Batches, open_file: Opener) -> Batches:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            yield from _split_file(path, open_file(path))
+
+
+def _split_file(path: str, file: BinaryIO) -> Batches:
+    schema = pa.schema({"file": pa.string(), "record": pa.binary(), "error": pa.string()})
+    with io.BufferedReader(file, 2**20) as buffered:
+        for rows in batched(_records(buffered), _RECORDS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([{"file": path} | row for row in rows], schema)
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _records(file: io.BufferedReader) -> Iterator[dict]:
+    stream = gzip.open(file) if file.peek(2).startswith(b"\x1f\x8b") else file
     try:
         for line in stream:
             if not line.strip():
@@ -109,6 +142,8 @@ def _records(content: bytes) -> Iterator[dict]:
             head = b"".join(lines)
             if not (length := _CONTENT_LENGTH.search(head)):
                 raise ValueError("a record has no Content-Length")
+            if len(head) + int(length[1]) > _MAX_RECORD_BYTES:
+                raise ValueError("a record is longer than a row can be")
             if len(block := stream.read(int(length[1]))) < int(length[1]):
                 raise ValueError("the last record is cut short")
             yield {"record": head + block}
