@@ -54,6 +54,19 @@ def test_a_file_without_a_model_input_fails_before_the_stream_starts(spark, data
     assert not Path(output.location).exists()
 
 
+@pytest.mark.parametrize(("job", "column"), [(jobs.run_score_stream, "astv"), (jobs.run_daily_stream, "recorded_at")])
+def test_a_file_that_arrives_incomplete_stops_the_stream_until_mended(spark, data_dir, tmp_path, output, job, column):
+    inbox, exams = tmp_path / "inbox", pq.read_table(f"{data_dir}/new_exams.parquet")
+    inbox.mkdir()
+    arrivals, model = read_stream(spark, str(inbox), jobs.NEW_EXAM_SCHEMA), saved_linear(spark, data_dir)
+    pq.write_table(exams.drop_columns(column), inbox / "late.parquet")
+    with pytest.raises(StreamingQueryException, match=f"column {column} is missing from .*late.parquet"):
+        job(arrivals, output, model)
+    # No job reads this column, so a file may do without it.
+    pq.write_table(exams.drop_columns("nzeros"), inbox / "late.parquet")
+    assert_same_rows(job(arrivals, output, model).toArrow(), run_sql(data_dir, STREAMS[job][2]))
+
+
 def test_a_batch_that_fails_while_writing_leaves_the_current_totals_whole(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -6,10 +6,12 @@ import re
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tracegrade.functions.columns import column
 from tracegrade.runtime.bounds import local_table
 from tracegrade.runtime.parallel import concurrently
 from tracegrade.runtime.storage import as_pattern, exists, is_file, replace_file
@@ -18,12 +20,22 @@ from tracegrade.sources.sinks import OutputFolder
 # A backlog is worked off in batches of about this size, so that a failure loses little.
 _BYTES_PER_BATCH = 256 * 2**30
 
+# What the reader fills in, by type, where a file lacks a column. Unlike null, these values occur in no real table.
+_ABSENT = {
+    "double": "-1.234567890123E308D",
+    "int": "-2147483641",
+    "bigint": "-9223372036854775801L",
+    "string": "'<column absent from the file>'",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06.789012Z'",
+}
+
 
 def read_stream(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """The rows of a Parquet folder as its files arrive, or those of a single Parquet file.
 
     A column that one of the files already there lacks is left out, so that a job which needs it fails before it
-    starts instead of reading nulls.
+    starts instead of reading nulls. If a later file lacks a number, text or time that the job uses, its batch fails
+    naming column and file. Put a complete file in its place and start the job again.
     """
     stored = spark.read.schema(schema).parquet(location)
     absent = set()
@@ -32,8 +44,24 @@ def read_stream(spark: SparkSession, location: str, schema: StructType | str) ->
     if is_file(spark, location):
         # The file source wants a folder or a pattern, so name the file by a pattern that only it matches.
         location = f"{as_pattern(location[:-1])}[{location[-1]}]"
-    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(location)
-    return stream.drop(*absent)
+    marked = StructType([_marking_absence(field) for field in stored.schema])
+    stream = spark.readStream.schema(marked).option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(location)
+    return stream.select([_required(field) for field in stored.schema if field.name not in absent])
+
+
+def _marking_absence(field: StructField) -> StructField:
+    marker = _ABSENT.get(field.dataType.simpleString())
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marker}) if marker else field
+
+
+def _required(field: StructField) -> Column:
+    """The column, failing on a row of a file without it. A column that no one reads is pruned with its check."""
+    value = column(field.name)
+    if not (marker := _ABSENT.get(field.dataType.simpleString())):
+        return value
+    # The file's name counts as nondeterministic, which keeps the planner from copying the check into every use.
+    complaint = F.concat(F.lit(f"The column {field.name} is missing from "), F.input_file_name())
+    return F.when(value == F.expr(marker), F.raise_error(complaint)).otherwise(value).alias(field.name)
 
 
 def _columns_of(spark: SparkSession, file: str) -> set[str]:
