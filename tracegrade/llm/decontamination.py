@@ -62,7 +62,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, templates: Templat
     windows = _windows(_tokenised(identified_texts(docs), templates), templates)
     hits = lookup(windows, _index(benchmark, templates), "key", spread_by="doc_id")
     same_values = F.lower(F.array_join("values", " ")) == F.col("item_values")
-    hits = hits.where((F.col("template") == F.col("item_template")) & (F.col("telling") | same_values))
+    confirmed = (F.col("template") == F.col("item_template")) & (F.col("telling") | same_values)
+    # A plain filter would become part of the join, and every window of the corpus would be sliced out for it.
+    hits = hits.withColumn("at", F.explode(F.when(confirmed, F.array("at"))))
     best = F.max(F.struct("matched_tokens", "consistency", "item_tokens", "first_token", "reparameterised"))
     longest = _matches(hits, templates.window).groupBy("doc_id", "item_id").agg(best.alias("best"))
     return longest.select("doc_id", "item_id", "best.*").where(
