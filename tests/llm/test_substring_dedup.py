@@ -4,7 +4,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, prose, shingles, split_words, words
 from tracegrade.llm import queries
-from tracegrade.llm.compact_windows import compact_windows
+from tracegrade.llm.anchors import anchors
+from tracegrade.llm.compact_windows import compact_windows, similar_runs
 from tracegrade.llm.substring_dedup import cut_repeats, find_repeats
 from tracegrade.llm.words import mix, offsets_of
 from tracegrade.sources.tables import read_table
@@ -80,6 +81,39 @@ def test_no_verbatim_repeat_is_missed_and_every_repeat_is_real(spark, without_br
         assert len(found & shingles(texts[row.source_id], 5)) >= 0.8 * len(found)
 
 
+@given(*[st.lists(st.integers(1, 12), min_size=1, max_size=30)] * 2, st.integers(1, 8), st.integers(0, 9))
+def test_every_similar_run_has_an_anchor_in_its_source(own, source, span, start):
+    own, source = np.array(own), np.array(source)
+    chosen = anchors(own, (np.isin(own, source) | (own % 2 == 0)) * own**2, start, start, span, 0.8)
+    for first, last, _ in similar_runs(own, source, span, 0.8):
+        assert np.isin(own[chosen], source).any() or not first <= start <= last - span + 1
+
+
+def test_near_repeats_are_found_behind_earlier_fragments_and_variants(spark):
+    texts, copies = [], {}
+    for seed in range(6):
+        # The passages and their altered copies are made up for the test.
+        passage = words(140, seed)
+        if seed % 2:
+            for n in range(30):
+                texts.append(" ".join(f"old{n}" if at % 15 == n % 15 else word for at, word in enumerate(passage)))
+        else:
+            for n in range(0, 112, 2):
+                filler = 1_000 * (seed + 1) + n
+                texts.append(f"{prose(60, filler)} {' '.join(passage[n : n + 30])} {prose(60, filler + 1)}")
+        copy = " ".join("changed" if at % 49 == 45 else word for at, word in enumerate(passage))
+        texts += [" ".join(passage), copy]
+    sets = [shingles(text, 5) for text in texts]
+    for doc_id, own in enumerate(sets):
+        if any(len(own & other) >= 0.8 * len(own | other) for other in sets[:doc_id]):
+            copies[doc_id] = set(range(140))
+    repeats = find_repeats(documents(spark, enumerate(texts))).collect()
+    cut = {row.doc_id: set() for row in repeats}
+    for row in repeats:
+        cut[row.doc_id] |= word_positions(texts[row.doc_id], [(row.start, row.end)])
+    assert len(copies) == 6 and cut == copies
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, [])
     assert cut_repeats(docs, find_repeats(docs)).collect() == []

@@ -17,6 +17,9 @@ from tracegrade.llm.words import distinct, shared_count
 _LOW_HALF, _SCRAMBLE = 2**32 - 1, 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 
+# The leeway of bounds that are summed in floating point.
+ROUNDING = 1e-3
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Build the Cartesian trees of several texts level by level, down to ranges of ``span`` hashes.
@@ -45,6 +48,8 @@ def similar_runs(own: np.ndarray, source: np.ndarray, span: int, threshold: floa
     order = np.argsort(source, kind="stable")
     twins = order[np.minimum(np.searchsorted(source[order], own), len(source) - 1)]
     shared = np.flatnonzero(source[twins] == own)
+    if not _may_be_similar(own, source, shared, twins[shared], span, threshold):
+        return
     # A run bridges words of its own only if they are few and the source goes on near where it left off.
     steps, source_steps = np.diff(shared), np.abs(np.diff(twins[shared]))
     pending = np.split(shared, np.flatnonzero((steps > 1) & (np.maximum(steps, source_steps) > span // 2 + 1)) + 1)
@@ -62,5 +67,29 @@ def similar_runs(own: np.ndarray, source: np.ndarray, span: int, threshold: floa
             pending += np.split(run, [np.argmax(gaps - off_centre) + 1])
 
 
+def first_occurrences(values: np.ndarray) -> np.ndarray:
+    """Marks each value where it first occurs."""
+    order, fresh = values.argsort(kind="stable"), np.ones(len(values), bool)
+    fresh[order[1:]] = values[order[1:]] != values[order[:-1]]
+    return fresh
+
+
+def _may_be_similar(
+    own: np.ndarray, source: np.ndarray, shared: np.ndarray, twins: np.ndarray, span: int, threshold: float
+) -> bool:
+    """False only if, in every long run, the shingles that one side lacks outweigh the shared ones."""
+    if not len(shared) or shared[-1] - shared[0] + 1 < span:
+        return False
+    if shared[-1] - shared[0] + 1 == len(shared):
+        return True
+    only_own, only_source = first_occurrences(own), first_occurrences(source)
+    only_own[shared] = only_source[twins] = False
+    lacking = only_own.cumsum()[shared] + only_source.cumsum()[twins]
+    balance = (1 - threshold) * np.arange(len(shared)) - threshold * lacking
+    openings = shared.searchsorted(shared - span + 1, "right")
+    gains = balance - np.minimum.accumulate(balance)[openings - 1]
+    return gains[openings > 0].max() + (1 - threshold) + ROUNDING >= 0
+
+
 def _interleave(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.column_stack([left, right]).ravel()

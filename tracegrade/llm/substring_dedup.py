@@ -7,6 +7,8 @@
 3. Where the windows of enough hash functions overlap and name the same source, both excerpts are compared exactly.
 4. The earliest holder of a min-hash need not hold the passage. So starting points whose min-hashes are all shared, and
    that are still not explained, are settled by hashing their passages whole. No verbatim repeat is missed.
+5. Starting points that still have no source, but enough min-hashes with earlier holders, go on to the other holders,
+   more of them each time, until one is similar enough or none is left.
 
 All positions are offsets into a text's UTF-8 bytes. ``[start, stop)`` holds starting points, and the last passage that
 starts there runs to ``end``.
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrade.llm import joins
+from tracegrade.llm.anchors import anchors
 from tracegrade.llm.compact_windows import compact_windows, similar_runs
 from tracegrade.llm.documents import identified_texts, one_row_per_id
 from tracegrade.llm.intervals import overlaps
@@ -33,6 +36,9 @@ from tracegrade.runtime.shipping import ship_package
 # One document in so many is read ahead to learn which min-hashes need several tasks. Results do not depend on it.
 _PROBE_EVERY = 64
 
+# About so many holders of an anchor are tried first, and so many times more in each further step.
+_FIRST_HOLDERS, _WIDENING = 8, 16
+
 _WINDOW = "signature long, doc_id long, start int, stop int, end int"
 _PASSAGE = "doc_id long, source_id long, start int, stop int, end int, first_end int, similarity double"
 
@@ -66,15 +72,16 @@ class Passages:
 def find_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Return ``doc_id``, the bytes ``start`` to ``end`` of a repeat, its ``source_id`` and their ``similarity``.
 
-    Repeats of different sources may overlap. A document that repeats only itself has none, nor has a null, empty or
+    Repeats may overlap one another. A document that repeats only itself has none, nor has a null, empty or
     short text. Texts of any length count whole. Rows without an id take no part, rows that share an id are one
     document with the greatest of their texts, other columns are ignored, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     texts = identified_texts(docs)
     windows = _shared_windows(texts, passages)
-    near = stored(_verified(windows, texts, passages), "near-repeats")
-    return near.drop("stop", "first_end").unionByName(_verbatim_rest(windows, near, texts, passages))
+    near = stored(_verified(_voted(windows, passages), texts, passages), "near-repeats")
+    found = near.unionByName(stored(_verbatim_rest(windows, near, texts, passages), "verbatim-repeats"))
+    return _with_other_holders(windows, found, texts, passages).drop("stop", "first_end")
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame, spans_as: str | None = None) -> DataFrame:
@@ -116,14 +123,18 @@ def _shared_windows(texts: DataFrame, passages: Passages) -> DataFrame:
     source = F.expr("struct(doc_id AS source_id, start AS source_start, `end` AS source_end)")
     earliest = possible.groupBy("signature").agg(F.min(source).alias("source"), F.max("doc_id").alias("last"))
     earliest = stored(earliest.where("source.source_id < last").select("signature", "source.*"), "earliest-windows")
-    return stored(lookup(possible, earliest, "signature", spread_by="doc_id").drop("signature"), "shared-windows")
+    return stored(lookup(possible, earliest, "signature", spread_by="doc_id"), "shared-windows")
 
 
-def _verified(windows: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """Compare the excerpts on which enough hash functions agree. A much-copied excerpt is cut out only once."""
+def _voted(windows: DataFrame, passages: Passages) -> DataFrame:
+    """The excerpts for which enough hash functions name the same earliest holder, beside that holder's excerpt."""
     bounds = [F.max("end").alias("end"), F.min("source_start").alias("low"), F.max("source_end").alias("high")]
-    voted = overlaps(windows.where("doc_id != source_id"), ["doc_id", "source_id"], passages.votes, bounds)
-    candidates = stored(voted.drop("stop"), "candidates")
+    return overlaps(windows.where("doc_id != source_id"), ["doc_id", "source_id"], passages.votes, bounds).drop("stop")
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Compare ``start`` to ``end`` with a source's ``low`` to ``high``. A much-copied excerpt is cut out only once."""
+    candidates = stored(candidates, "candidates")
     place = F.struct("source_id", "low", "high").alias("place")
     places = broadcast_if_small(stored(candidates.select("source_id", "low", "high").distinct(), "source-places"))
     sources = texts.withColumnRenamed("doc_id", "source_id").join(places, "source_id")
@@ -143,14 +154,103 @@ def _verbatim_rest(windows: DataFrame, near: DataFrame, texts: DataFrame, passag
     suspects = overlaps(starting_points, ["doc_id"], passages.hashes, [F.max("end").alias("end")])
     excerpts = texts.join(broadcast_if_small(stored(suspects.drop("stop"), "suspects")), "doc_id")
     hashed = excerpts.select("doc_id", "start", _excerpt(F.col("start"), F.col("end")).alias("text")).mapInArrow(
-        partial(_whole_passages, words_each=passages.min_words), "signature long, doc_id long, start int, stop int"
+        partial(_whole_passages, words_each=passages.min_words), _WINDOW
     )
     hashed = stored(hashed, "suspect-passages", heavy=True)
     holders = hashed.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     sources = stored(holders.where("source_id < last").drop("last"), "passage-sources")
     repeats = lookup(hashed, sources, "signature", spread_by="doc_id").where("doc_id != source_id").drop("signature")
-    merged = overlaps(repeats, ["doc_id", "source_id"], depth=1)
-    return merged.withColumnRenamed("stop", "end").withColumn("similarity", F.lit(1.0))
+    ends = [F.max("end").alias("end"), F.min("end").alias("first_end")]
+    return overlaps(repeats, ["doc_id", "source_id"], 1, ends).withColumn("similarity", F.lit(1.0))
+
+
+def _with_other_holders(windows: DataFrame, found: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Add to ``found`` the near repeats whose source is not the earliest holder of their min-hashes."""
+    suspects = _unexplained(windows, found, passages.votes, passages)
+    if suspects.isEmpty():
+        return found
+    held = _held_shingles(_possible_sources(windows, suspects, passages.votes), texts, passages)
+    tallies = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("source_id").alias("earliest"))
+    tallies, reach = stored(tallies, "shingle-holders"), _FIRST_HOLDERS
+    while True:
+        anchored = _anchored(suspects, tallies, texts, passages)
+        if not (most := anchored.agg(F.max("holders")).first()[0]):
+            return found
+        wanted = stored(anchored.select("shingle", "holders", "earliest").distinct(), "wanted-shingles")
+        in_reach = F.pmod(F.xxhash64("source_id"), F.lit(2**32)) / 2**32 * F.col("holders") < reach
+        tried = lookup(held, wanted, "shingle", spread_by="source_id").where(in_reach | F.expr("source_id = earliest"))
+        tried = stored(tried.select(*held.columns).distinct(), "tried-holders")
+        pairs = lookup(anchored, tried, "shingle", spread_by="doc_id").where("source_id < doc_id")
+        candidates = pairs.select("doc_id", "source_id", "start", "end", "low", "high").distinct()
+        similar = _verified(candidates, texts, passages)
+        source = F.min(F.struct("source_id", "similarity")).alias("source")
+        bounds = ["doc_id", "start", "stop", "end", "first_end"]
+        found = found.unionByName(stored(similar.groupBy(*bounds).agg(source).select(*bounds, "source.*"), "repeats"))
+        if reach >= most:
+            return found
+        # A stretch whose anchors have no holder left is settled.
+        unsettled = anchored.where(F.col("holders") > reach).select("doc_id", "start", F.col("end").alias("stop"))
+        unsettled = stored(unsettled.distinct(), "unsettled")
+        suspects = _unexplained(_touching(windows, unsettled), found, passages.votes, passages)
+        reach *= _WIDENING
+
+
+def _stretches(intervals: DataFrame, depth: int) -> DataFrame:
+    """Where ``depth`` intervals of starting points overlap. All their passages lie within ``low`` to ``end``."""
+    bounds = [F.min("start").alias("low"), F.max("end").alias("end")]
+    return overlaps(intervals.select("doc_id", "start", "stop", "end"), ["doc_id"], depth, bounds)
+
+
+def _touching(intervals: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The intervals that have a starting point in one of the stored stretches."""
+    others = broadcast_if_small(stretches.select("doc_id", "start", "stop").toDF("_doc_id", "_start", "_stop"))
+    return intervals.join(others, F.expr("doc_id = _doc_id AND start < _stop AND _start < stop"), "left_semi")
+
+
+def _unexplained(windows: DataFrame, found: DataFrame, depth: int, passages: Passages) -> DataFrame:
+    """The starting points that lie in no repeat found, though earlier documents hold ``depth`` of their min-hashes."""
+    # Turned round, an interval lowers the count of open ones over its length.
+    copies = F.explode(F.array_repeat("first_end", passages.hashes - depth + 1))
+    explained = found.select("doc_id", "stop", "start", copies)
+    later = windows.where("doc_id != source_id").select("doc_id", "start", "stop", "end")
+    return stored(_stretches(later.union(explained), depth), "suspects")
+
+
+def _possible_sources(windows: DataFrame, suspects: DataFrame, depth: int) -> DataFrame:
+    """All starting points, explained or not, that share ``depth`` min-hashes with the suspects."""
+    wanted = _touching(windows.where("doc_id != source_id"), suspects).select("signature").distinct()
+    holders = lookup(windows, stored(wanted, "wanted-signatures"), "signature", spread_by="doc_id")
+    return stored(_stretches(holders, depth), "possible-sources")
+
+
+def _with_text(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(stretches), "doc_id").withColumn("text", _excerpt(F.col("low"), F.col("end")))
+
+
+def _held_shingles(sources: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Every ``shingle`` of the sources, with its excerpt's place. Of equal excerpts the earliest stands for all."""
+    place = F.min(F.expr("struct(doc_id AS source_id, low, `end` AS high)")).alias("place")
+    excerpts = _with_text(sources, texts).groupBy("text").agg(place).select("text", "place.*")
+    cut_up = partial(_shingle_rows, width=passages.shingle_words)
+    held = excerpts.mapInArrow(cut_up, "source_id long, low int, high int, shingle long, at long").drop("at")
+    return stored(held, "held-shingles", heavy=True)
+
+
+def _anchored(suspects: DataFrame, tallies: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """The suspects' excerpts, ``start`` to ``end``, once for each ``shingle`` that anchors them, with its tallies."""
+    excerpts = stored(_with_text(suspects, texts), "suspect-excerpts", heavy=True)
+    cut_up = partial(_shingle_rows, width=passages.shingle_words)
+    own = excerpts.select("doc_id", "start", "text").mapInArrow(cut_up, "doc_id long, start int, shingle long, at long")
+    seen = (
+        lookup(own, tallies, "shingle", spread_by="doc_id")
+        .where("earliest < doc_id")
+        .groupBy("doc_id", "start")
+        .agg(F.collect_list(F.struct("at", "holders", "earliest")).alias("seen"))
+        .where(F.array_max("seen.at") - F.array_min("seen.at") + 1 >= passages.span)
+    )
+    schema = "doc_id long, start int, end int, shingle long, holders long, earliest long"
+    anchored = excerpts.join(seen, ["doc_id", "start"]).mapInArrow(partial(_anchor_rows, passages=passages), schema)
+    return stored(anchored, "anchors")
 
 
 def _excerpt(start: Column, end: Column) -> Column:
@@ -203,6 +303,35 @@ def _whole_passages(excerpts: Batches, words_each: int) -> Batches:
     for batch in slices(excerpts):
         words = Words.of(batch["text"])
         first = words.whole_shingles(words_each)
-        rows, (start, stop) = words.rows[first], words.byte_spans(first, first + words_each - 1)
+        rows, bounds = words.rows[first], _starting_points(words, first, first, words_each)
         keys = {"signature": words.shingles(words_each)[first].view(np.int64), "doc_id": batch["doc_id"].take(rows)}
-        yield pa.record_batch(keys | _int32({"start": start, "stop": stop}, batch["start"].to_numpy()[rows]))
+        yield pa.record_batch(keys | _int32(bounds, batch["start"].to_numpy()[rows]))
+
+
+def _shingle_rows(excerpts: Batches, width: int) -> Batches:
+    for batch in slices(excerpts):
+        words = Words.of(batch["text"])
+        first = words.whole_shingles(width)
+        rows = words.rows[first]
+        owners = {name: batch[name].take(rows) for name in batch.schema.names if name != "text"}
+        shingles = {"shingle": words.shingles(width)[first].view(np.int64), "at": first - words.offsets[rows]}
+        yield pa.record_batch(owners | shingles)
+
+
+def _anchor_rows(suspects: Batches, passages: Passages) -> Batches:
+    for batch in slices(suspects):
+        words, seen = Words.of(batch["text"]), batch["seen"].flatten()
+        positions = np.repeat(words.offsets[:-1], batch["seen"].value_lengths()) + seen.field("at").to_numpy()
+        holders, earliest = np.zeros((2, len(words.rows)), np.int64)
+        holders[positions], earliest[positions] = seen.field("holders").to_numpy(), seen.field("earliest").to_numpy()
+        shift = words.origins[:-1] - batch["low"].to_numpy()
+        starts, stops = (np.searchsorted(words.starts, batch[name].to_numpy() + shift) for name in ("start", "stop"))
+        shingles, chosen = words.shingles(passages.shingle_words).view(np.int64), []
+        for low, high, start, stop in zip(words.offsets, words.offsets[1:] - passages.shingle_words + 1, starts, stops):
+            own = shingles[low:high]
+            at = anchors(own, holders[low:high], start - low, stop - low - 1, passages.span, passages.similarity)
+            chosen.append(low + at[np.unique(own[at], return_index=True)[1]])
+        at = np.concatenate(chosen)
+        places = batch.select(["doc_id", "low", "end"]).take(words.rows[at])
+        owners = dict(zip(("doc_id", "start", "end"), places.columns, strict=True))
+        yield pa.record_batch(owners | {"shingle": shingles[at], "holders": holders[at], "earliest": earliest[at]})
