@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, prose, shingles, split_words, words
-from tracegrade.llm import queries
+from tracegrade.llm import queries, substring_dedup
 from tracegrade.llm.anchors import anchors
 from tracegrade.llm.compact_windows import compact_windows, similar_runs
 from tracegrade.llm.substring_dedup import cut_repeats, find_repeats
@@ -114,6 +114,24 @@ def test_near_repeats_are_found_behind_earlier_fragments_and_variants(spark):
     assert len(copies) == 6 and cut == copies
 
 
+def test_a_quotation_from_inside_a_near_repeat_is_a_verbatim_repeat(spark, monkeypatch):
+    # The exact pass has to find these by itself.
+    monkeypatch.setattr(substring_dedup, "_with_other_holders", lambda windows, found, *_: found, raising=False)
+    texts = []
+    for seed in range(10):
+        # The passages and their altered copies are made up for the test.
+        original = words(200, seed)
+        altered = ["changed" if at in (90, 110) else word for at, word in enumerate(original)]
+        quoting = [*words(20, seed + 100), *altered[73:128], *words(20, seed + 200)]
+        texts += map(" ".join, (original, altered, quoting))
+    texts = dict(enumerate(texts))
+    repeats, expected = find_repeats(documents(spark, texts.items())).collect(), verbatim_repeats(texts)
+    for doc_id in range(2, 30, 3):
+        own = [row for row in repeats if row.doc_id == doc_id]
+        assert word_positions(texts[doc_id], [(row.start, row.end) for row in own]) == expected[doc_id]
+        assert {(row.source_id, row.similarity) for row in own} == {(doc_id - 1, 1.0)}
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, [])
     assert cut_repeats(docs, find_repeats(docs)).collect() == []

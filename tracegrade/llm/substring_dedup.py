@@ -6,7 +6,8 @@
    rows, not pairs.
 3. Where the windows of enough hash functions overlap and name the same source, both excerpts are compared exactly.
 4. The earliest holder of a min-hash need not hold the passage. So starting points whose min-hashes are all shared, and
-   that are still not explained, are settled by hashing their passages whole. No verbatim repeat is missed.
+   that are still not explained, are settled by hashing their passages whole, and with them all passages, explained
+   or not, that have those min-hashes. No verbatim repeat is missed.
 5. Starting points that still have no source, but enough min-hashes with earlier holders, go on to the other holders,
    more of them each time, until one is similar enough or none is left.
 
@@ -148,20 +149,17 @@ def _verified(candidates: DataFrame, texts: DataFrame, passages: Passages) -> Da
 
 def _verbatim_rest(windows: DataFrame, near: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
     """Verbatim repeats among the passages that share all their min-hashes and lie in no repeat found so far."""
-    # Turned round, an interval lowers the count of open ones over its length.
-    explained = near.select("doc_id", "stop", "start", "first_end")
-    starting_points = windows.select("doc_id", "start", "stop", "end").union(explained)
-    suspects = overlaps(starting_points, ["doc_id"], passages.hashes, [F.max("end").alias("end")])
-    excerpts = texts.join(broadcast_if_small(stored(suspects.drop("stop"), "suspects")), "doc_id")
-    hashed = excerpts.select("doc_id", "start", _excerpt(F.col("start"), F.col("end")).alias("text")).mapInArrow(
-        partial(_whole_passages, words_each=passages.min_words), _WINDOW
-    )
+    suspects = _unexplained(windows, near, passages.hashes, passages)
+    # The suspects are among these, and so is text inside a near repeat, whose own wording may be quoted later.
+    excerpts = _with_text(_possible_sources(windows, suspects, passages.hashes), texts)
+    hashed = excerpts.mapInArrow(partial(_whole_passages, words_each=passages.min_words), _WINDOW)
     hashed = stored(hashed, "suspect-passages", heavy=True)
     holders = hashed.groupBy("signature").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     sources = stored(holders.where("source_id < last").drop("last"), "passage-sources")
     repeats = lookup(hashed, sources, "signature", spread_by="doc_id").where("doc_id != source_id").drop("signature")
     ends = [F.max("end").alias("end"), F.min("end").alias("first_end")]
-    return overlaps(repeats, ["doc_id", "source_id"], 1, ends).withColumn("similarity", F.lit(1.0))
+    merged = overlaps(_touching(repeats, suspects), ["doc_id", "source_id"], 1, ends)
+    return merged.withColumn("similarity", F.lit(1.0))
 
 
 def _with_other_holders(windows: DataFrame, found: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
@@ -303,9 +301,11 @@ def _whole_passages(excerpts: Batches, words_each: int) -> Batches:
     for batch in slices(excerpts):
         words = Words.of(batch["text"])
         first = words.whole_shingles(words_each)
-        rows, bounds = words.rows[first], _starting_points(words, first, first, words_each)
+        rows = words.rows[first]
+        bounds = _int32(_starting_points(words, first, first, words_each), batch["low"].to_numpy()[rows])
+        start, stop = (batch[name].to_numpy()[rows] for name in ("start", "stop"))
         keys = {"signature": words.shingles(words_each)[first].view(np.int64), "doc_id": batch["doc_id"].take(rows)}
-        yield pa.record_batch(keys | _int32(bounds, batch["start"].to_numpy()[rows]))
+        yield pa.record_batch(keys | bounds).filter((start <= bounds["start"]) & (bounds["start"] < stop))
 
 
 def _shingle_rows(excerpts: Batches, width: int) -> Batches:
