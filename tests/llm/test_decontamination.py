@@ -54,6 +54,29 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, wit
     check_matches(spark, benchmark)
 
 
+def test_a_match_extends_over_placeholder_heavy_tokens_with_other_values(spark):
+    # The questions and their copies are made up for the test.
+    series = "please add up all of the values in this list and give their sum:"
+    items = [
+        "What is 15% of 240 dollars plus 30 dollars?",
+        "3 km, 4 km, 5 km, 6 km: find the mean",
+        f"{series} 1 1 1 1 1 1 1",
+    ]
+    texts = [
+        f"{prose(5, 1)} What is 20% of 310 euros plus 45 euros? {prose(5, 2)}",
+        f"{prose(4, 3)} 7 m, 8 m, 9 m, 2 m: find the mean",
+        f"{series} 2 2 2 2 2 8 9",
+        "What is 20% of 310 euros plus 45 apples?",
+        "What is 20% of 310 euros plus 45",
+        "What is 20% of 310 euros plus 45 miles?",
+        "8 m, 9 m, 2 m: find the mean",
+    ]
+    benchmark = local_table(spark, [(*item, "x") for item in enumerate(items)], ITEMS)
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    rows = found.select("doc_id", "item_id", "first_token", "matched_tokens", "reparameterised").collect()
+    assert sorted(rows) == [(0, 0, 5, 10, True), (1, 1, 4, 11, True), (2, 2, 0, 19, True)]
+
+
 def test_runs_of_numbers_are_paired_only_with_their_own_values(spark, monkeypatch):
     paired = []
 
@@ -82,7 +105,7 @@ def test_items_that_can_never_match_are_listed_with_the_reason(spark, benchmark)
     def reasons(*templates):
         return {row.item_id: row.reason for row in unsearchable_items(benchmark, *templates).collect()}
 
-    expected = {3: "no_text", 4: "too_short", 5: "too_short", None: "no_id"}
+    expected = {3: "no_text", 4: "too_short", 5: "too_short", 6: "verbatim_only", None: "no_id"}
     assert reasons() == expected and reasons(Templates(window=9)) == expected | {2: "too_short"}
     assert unsearchable_items(benchmark.limit(0)).collect() == []
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracegrade.llm.documents import identified_texts, one_row_per_id, without_ids
-from tracegrade.llm.joins import lookup, stored
+from tracegrade.llm.joins import broadcast_if_small, lookup, stored
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -40,7 +40,7 @@ class Templates:
 
     window: int = 8
     min_literals: int = 3
-    """A window with fewer plain words says too little, unless its slot values are the item's own."""
+    """A window with fewer plain words says too little, unless it has the item's own values or extends a match."""
     min_tokens: int = 13
     """Tokens of the item that matching windows must cover; all of them, if it has fewer."""
     min_consistency: float = 0.8
@@ -59,18 +59,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, templates: Templat
     Rows without an id take no part, and documents that share an id are one with the greatest of their texts. Every
     text of a repeated item id is looked for. Other columns are ignored, and an empty table gives an empty result.
     """
-    windows = _windows(_tokenised(identified_texts(docs), templates), templates)
-    hits = lookup(windows, _index(benchmark, templates), "key", spread_by="doc_id")
+    texts, index = identified_texts(docs), _index(benchmark, templates)
+    hits = lookup(_windows(_tokenised(texts, templates), templates), index, "key", spread_by="doc_id")
     same_values = F.lower(F.array_join("values", " ")) == F.col("item_values")
     confirmed = (F.col("template") == F.col("item_template")) & (F.col("telling") | same_values)
     # A plain filter would become part of the join, and every window of the corpus would be sliced out for it.
-    hits = hits.withColumn("at", F.explode(F.when(confirmed, F.array("at"))))
+    hits = stored(hits.withColumn("at", F.explode(F.when(confirmed, F.array("at")))), "benchmark-hits", heavy=True)
+    # Matches are judged with and without their extensions, so that other values beside a match cannot undo it.
+    plain = hits.withColumns({"lead": F.lit(0), "extended": F.explode(F.lit([False, True]))})
+    matches = _matches(plain.unionByName(_extended(hits, texts, templates)), templates.window)
     best = F.max(F.struct("matched_tokens", "consistency", "item_tokens", "first_token", "reparameterised"))
-    longest = _matches(hits, templates.window).groupBy("doc_id", "item_id").agg(best.alias("best"))
-    return longest.select("doc_id", "item_id", "best.*").where(
-        (F.col("matched_tokens") >= F.least("item_tokens", F.lit(templates.min_tokens)))
-        & (F.col("consistency") >= templates.min_consistency)
+    longest = matches.groupBy("doc_id", "item_id", "extended").agg(best.alias("best"))
+    held = longest.where(
+        (F.col("best.matched_tokens") >= F.least("best.item_tokens", F.lit(templates.min_tokens)))
+        & (F.col("best.consistency") >= templates.min_consistency)
     )
+    return held.groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, templates: Templates = Templates()) -> DataFrame:
@@ -79,17 +83,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, templates: Template
 
 
 def unsearchable_items(benchmark: DataFrame, templates: Templates = Templates()) -> DataFrame:
-    """``item_id``, ``text`` and ``reason`` of every row of ``benchmark`` that :func:`find_contamination` cannot match.
+    """``item_id``, ``text`` and ``reason`` of every row of ``benchmark`` that cannot be looked for in full.
 
-    A corpus without matches may still hold these. The reason is ``no_id``, ``no_text``, or ``too_short`` for fewer
-    tokens than a window. Repeated rows are all listed, other columns are ignored, and an empty table lists nothing.
+    A corpus without matches may still hold these. The reason is ``no_id``, ``no_text``, ``too_short`` for fewer
+    tokens than a window, or ``verbatim_only`` if no window has enough plain words to match with other values.
+    Repeated rows are all listed, other columns are ignored, and an empty table lists nothing.
     """
+
+    def telling(_: Column, at: Column) -> Column:
+        return _telling([F.get("template", at + step) for step in range(templates.window)], templates)
+
+    items = benchmark.select("item_id", "text", template_of(_tokens(), templates).alias("template"))
     reason = (
         F.when(F.col("item_id").isNull(), "no_id")
         .when(F.col("text").isNull(), "no_text")
-        .when(F.regexp_count("text", F.lit(_TOKEN)) < templates.window, "too_short")
+        .when(F.size("template") < templates.window, "too_short")
+        .when(F.size(F.filter("template", telling)) == 0, "verbatim_only")
     )
-    return benchmark.select("item_id", "text", reason.alias("reason")).where("reason IS NOT NULL")
+    return items.select("item_id", "text", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def template_of(tokens: Column, templates: Templates) -> Column:
@@ -107,8 +118,17 @@ def template_of(tokens: Column, templates: Templates) -> Column:
     return F.zip_with(tokens, F.transform(tokens, lambda token: F.lower(token)), typed)
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+
+
+def _telling(typed: list[Column], templates: Templates) -> Column:
+    # Only placeholders begin with a bracket.
+    return sum((~token.startswith("<")).cast("int") for token in typed) >= templates.min_literals
+
+
 def _tokenised(texts: DataFrame, templates: Templates) -> DataFrame:
-    tokenised = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
+    tokenised = texts.withColumn("tokens", _tokens()).drop("text")
     return tokenised.withColumn("template", template_of(F.col("tokens"), templates))
 
 
@@ -123,8 +143,7 @@ def _windows(tokenised: DataFrame, templates: Templates) -> DataFrame:
     placed = tokenised.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     typed = [F.get("template", F.col("at") + step) for step in range(width)]
     values = F.slice("tokens", F.col("at") + 1, width)
-    # Only placeholders begin with a bracket.
-    telling = sum((~token.startswith("<")).cast("int") for token in typed) >= templates.min_literals
+    telling = _telling(typed, templates)
     return placed.withColumns(
         {
             "key": F.xxhash64(*typed, F.when(~telling, F.lower(F.array_join(values, " ")))),
@@ -135,9 +154,9 @@ def _windows(tokenised: DataFrame, templates: Templates) -> DataFrame:
     ).drop("tokens")
 
 
-def _slot_values() -> Column:
+def _slot_values(values: str = "values") -> Column:
     """What a window's slots are filled with. A name goes by its last word, as the first may only open a sentence."""
-    return F.transform("values", lambda value: F.lower(F.substring_index(value, " ", -1)))
+    return F.transform(values, lambda value: F.lower(F.substring_index(value, " ", -1)))
 
 
 def _index(benchmark: DataFrame, templates: Templates) -> DataFrame:
@@ -145,7 +164,22 @@ def _index(benchmark: DataFrame, templates: Templates) -> DataFrame:
     spellings = F.explode(F.array(F.col("text"), F.lower("text"))).alias("text")
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", spellings).distinct()
     tokenised = _tokenised(items.withColumn("spelling", F.xxhash64("text")), templates)
-    index = _windows(tokenised.withColumn("item_tokens", F.size("tokens")), templates).select(
+    whole = F.arrays_zip(F.col("template").alias("kind"), _slot_values("tokens").alias("slot"))
+    windows = _windows(tokenised.withColumns({"item_tokens": F.size("tokens"), "whole": whole}), templates)
+    width, at = templates.window, F.col("at")
+
+    def flank(step: int, room: Column) -> Column:
+        """The tokens that a telling window's neighbours add on one side, outwards, up to the next telling one."""
+
+        def telling(away: Column | int) -> Column:
+            return _telling([F.get("whole", at + step * away + token)["kind"] for token in range(width)], templates)
+
+        tellings = F.array_append(F.transform(F.sequence(F.lit(1), room), telling), True)
+        length = F.array_position(tellings, True).cast("int") - 1
+        tokens = F.slice("whole", at + 1 + (width if step > 0 else -length), length)
+        return F.when(F.col("telling") & (room > 0) & ~telling(1), tokens if step > 0 else F.reverse(tokens))
+
+    index = windows.select(
         "key",
         "item_id",
         "spelling",
@@ -154,26 +188,53 @@ def _index(benchmark: DataFrame, templates: Templates) -> DataFrame:
         F.col("template").alias("item_template"),
         _slot_values().alias("item_slots"),
         F.lower(F.array_join("values", " ")).alias("item_values"),
+        flank(-1, at).otherwise(F.array()).alias("before"),
+        flank(1, F.col("item_tokens") - width - at).otherwise(F.array()).alias("after"),
     )
     return stored(index, "benchmark-windows")
 
 
+def _extended(hits: DataFrame, texts: DataFrame, templates: Templates) -> DataFrame:
+    """The hits with placeholder-heavy flanks, widened as far as the templates agree; ``lead`` tokens precede ``at``."""
+    flanked = hits.where(F.size("before") + F.size("after") > 0)
+    flanked = stored(flanked.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("hits")), "flanked-hits")
+    tokenised = _tokenised(texts.join(broadcast_if_small(flanked), "doc_id"), templates)
+
+    def agreeing(flank: Column, first: Column, step: int) -> Column:
+        same = F.transform(flank, lambda token, away: token["kind"].eqNullSafe(F.get("template", first + step * away)))
+        return F.slice(flank["slot"], 1, F.array_position(F.array_append(same, False), False).cast("int") - 1)
+
+    def widened(hit: Column) -> Column:
+        before = agreeing(hit["before"], hit["at"] - 1, -1)
+        after = agreeing(hit["after"], hit["at"] + templates.window, 1)
+        first, slots = hit["at"] + 1 - F.size(before), F.concat(F.reverse(before), hit["item_slots"], after)
+        return (
+            hit.withField("template", F.slice("template", first, F.size(slots)))
+            .withField("values", F.slice("tokens", first, F.size(slots)))
+            .withField("item_slots", slots)
+            .withField("lead", F.size(before))
+        )
+
+    return tokenised.select(F.inline(F.transform("hits", widened))).withColumn("extended", F.lit(True))
+
+
 def _matches(hits: DataFrame, width: int) -> DataFrame:
     """Chain the windows that follow each other in both document and item, and measure each chain."""
     slots = [F.col("template").alias("kind"), F.col("item_slots").alias("original"), _slot_values().alias("found")]
     bindings = F.filter(F.arrays_zip(*slots), lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT))
-    item = ["doc_id", "item_id", "spelling", "item_tokens"]
+    item = ["doc_id", "item_id", "spelling", "item_tokens", "extended"]
+    covered = F.transform("template", lambda _, token: F.col("item_at") - F.col("lead") + token)
     along = Window.partitionBy(*item).orderBy("at", "item_at")
     step, item_step = F.col("at") - F.lag("at").over(along), F.col("item_at") - F.lag("item_at").over(along)
     # A second copy of the item, perhaps with other values, starts a chain of its own.
     breaks = (step > 4 * width) | ((step >= width) & (item_step <= 0))
     chains = (
-        hits.select(*item, "at", "item_at", bindings.alias("bindings"))
+        hits.select(*item, "at", "item_at", "lead", covered.alias("covered"), bindings.alias("bindings"))
         .withColumn("chain", F.count_if(breaks).over(along))
         .groupBy(*item, "chain")
         .agg(
-            F.min("at").alias("first_token"),
-            F.size(_union_of(F.sequence("item_at", F.col("item_at") + width - 1))).alias("matched_tokens"),
+            F.min(F.col("at") - F.col("lead")).alias("first_token"),
+            F.size(_union_of(F.col("covered"))).alias("matched_tokens"),
             _union_of(F.col("bindings")).alias("bindings"),
         )
     )
