@@ -14,6 +14,7 @@ from tracegrade.models.boosting import BoostedTreesClassifier
 from tracegrade.models.deployed import load_forest
 from tracegrade.models.forest import RandomForestClassifier, RandomForestModel
 from tracegrade.plans import scoring
+from tracegrade.runtime.arrays import unpack
 from tracegrade.solvers import blocks, forest_growth, forest_scoring, gini
 from tracegrade.solvers.binning import learn_cuts
 from tracegrade.solvers.training_set import TrainingSet
@@ -76,6 +77,14 @@ def test_forest_is_the_same_whether_tasks_or_the_whole_cluster_split_its_nodes(s
     np.testing.assert_allclose(first.sum(axis=1), probabilities(in_tasks, df), atol=1e-9)
 
 
+def test_tasks_finish_only_small_subtrees_by_default(spark):
+    table = blobs(spread=1.5)
+    forest = RandomForestClassifier(inputCols=INPUTS, numTrees=3).fit(frame(spark, table))
+    crown = unpack(forest.table.where(F.col("grove") == forest_growth.CROWN).first().nodes)["nodes"]
+    handed_over = crown[(crown["left"] == 0) & (np.count_nonzero(crown["tally"][:, :-1], axis=1) > 1)]
+    assert len(handed_over) and handed_over["tally"][:, -1].max() <= math.ceil(len(table) / 8)
+
+
 def test_a_forest_of_many_groves_shuffles_no_record_per_row_and_tree(spark, monkeypatch, as_if_large):
     table = blobs((2400, 1000, 600), spread=1.5)
     df, fitted = frame(spark, table), []
