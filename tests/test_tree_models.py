@@ -85,6 +85,17 @@ def test_tasks_finish_only_small_subtrees_by_default(spark):
     assert len(handed_over) and handed_over["tally"][:, -1].max() <= math.ceil(len(table) / 8)
 
 
+def test_tasks_read_the_groves_themselves_unless_arrow_lacks_the_store(spark, monkeypatch):
+    df = frame(spark, blobs(spread=1.5))
+    forest = RandomForestClassifier(inputCols=INPUTS, numTrees=3, maxDepth=3).fit(df)
+    with monkeypatch.context() as patch:
+        patch.setattr(forest_scoring, "broadcast_checked", lambda *_: pytest.fail("The groves were broadcast."))
+        read_in_tasks = probabilities(forest, df)
+    assert not forest_scoring._opens_in_arrow(["unknown://store/groves.parquet"])
+    monkeypatch.setattr(forest_scoring, "_opens_in_arrow", lambda files: False)
+    np.testing.assert_array_equal(read_in_tasks, probabilities(forest, df))
+
+
 def test_a_forest_of_many_groves_shuffles_no_record_per_row_and_tree(spark, monkeypatch, as_if_large):
     table = blobs((2400, 1000, 600), spread=1.5)
     df, fitted = frame(spark, table), []
