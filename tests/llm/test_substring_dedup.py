@@ -1,13 +1,15 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, prose, shingles, split_words, words
+from tests.llm.corpora import documents, edited, prose, shingles, split_words, words
 from tracegrade.llm import queries, substring_dedup
 from tracegrade.llm.anchors import anchors
 from tracegrade.llm.compact_windows import compact_windows, similar_runs
+from tracegrade.llm.run_search import RunSearch, Shingled
 from tracegrade.llm.substring_dedup import cut_repeats, find_repeats
-from tracegrade.llm.words import mix, offsets_of
+from tracegrade.llm.words import Words, mix, offsets_of
 from tracegrade.sources.tables import read_table
 
 
@@ -114,6 +116,41 @@ def test_near_repeats_are_found_behind_earlier_fragments_and_variants(spark):
     assert len(copies) == 6 and cut == copies
 
 
+TOKEN_LISTS = st.lists(st.lists(st.integers(1, 14), min_size=1, max_size=40), min_size=1, max_size=3)
+
+
+@given(TOKEN_LISTS, TOKEN_LISTS, st.integers(1, 8), st.sampled_from([0.5, 0.8, 1]))
+def test_many_pairs_at_once_give_the_runs_of_each_pair_alone(own, sources, span, threshold):
+    own, sources = (Words.of(pa.array([" ".join(map(str, text)) for text in side])) for side in (own, sources))
+    expected = [
+        (source_no, own.offsets[text_no] + first, own.offsets[text_no] + last, similarity)
+        for source_no, source in enumerate(sources.shingles_by_text(1))
+        for text_no, text in enumerate(own.shingles_by_text(1))
+        for first, last, similarity in similar_runs(text, source, span, threshold)
+    ]
+    search = RunSearch(Shingled.of(own, 1), Shingled.of(sources, 1), span, threshold)
+    pairs = np.indices([len(sources.offsets) - 1, len(own.offsets) - 1]).reshape(2, -1)
+    runs = [run for part in search.runs(search.twins(slice(None)), *pairs) for run in part.tolist()]
+    assert sorted((sources.rows[twin], first, last, share) for first, last, twin, share in runs) == sorted(expected)
+
+
+def test_a_swarm_of_near_copies_is_compared_without_storing_its_pairs(spark, monkeypatch):
+    # The passage and its altered copies are made up for the test.
+    original, pairs, verify = words(150, 1), [], substring_dedup._verified
+    docs = documents(spark, [(n, " ".join(edited(original, 4, n))) for n in range(100)])
+
+    def counting_verify(candidates, *rest):
+        pairs.append(candidates.count())
+        return verify(candidates, *rest)
+
+    whole = sorted(cut_repeats(docs, find_repeats(docs)).collect())
+    monkeypatch.setattr(substring_dedup, "_verified", counting_verify)
+    monkeypatch.setattr(substring_dedup, "TILE_ASKING_BYTES", 20_000, raising=False)
+    monkeypatch.setattr(substring_dedup, "TILE_HOLDING_BYTES", 20_000, raising=False)
+    assert sorted(cut_repeats(docs, find_repeats(docs)).collect()) == whole
+    assert sum(pairs) < 10 * len(whole)
+
+
 def test_a_quotation_from_inside_a_near_repeat_is_a_verbatim_repeat(spark, monkeypatch):
     # The exact pass has to find these by itself.
     monkeypatch.setattr(substring_dedup, "_with_other_holders", lambda windows, found, *_: found, raising=False)
