@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -159,6 +160,36 @@ def test_ten_times_the_points_cost_few_more_distances_each_and_keep_the_recall(s
     assert distances_per_point(20_000) < 1.7 * distances_per_point(2_000)
 
 
+def test_a_class_that_fills_the_top_level_has_few_candidates_per_point(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TOP_PIVOTS", 20)
+    apply, candidates = GroupedData.applyInArrow, []
+
+    def counting_apply(*arguments):
+        candidates.append((found := apply(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting_apply)
+    vectors = np.random.default_rng(2).normal(size=(8_000, 12))
+    points = frame(spark, {"id": np.arange(8_000), "label": np.ones(8_000, int), "vector": vectors.tolist()})
+    near = []
+    for point in with_neighbours(points, 5, seed=1).where("id < 200").collect():
+        distances = np.linalg.norm(vectors - vectors[point.id], axis=1)
+        near += [distances[other.id] <= np.sort(distances)[5] for other in point.neighbours]
+    assert len(near) == 1_000 and np.mean(near) > 0.95
+    assert sum(candidates) < 25 * len(vectors)
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1, 1e25])
+def test_a_bound_loses_no_neighbour_within_it(scale):
+    queries, points = (np.random.default_rng(seed).normal(500, size=(300, 17)) * scale for seed in (1, 2))
+    distances = ((queries[:, None] - points) ** 2).sum(axis=2)
+    ordered = np.sort(distances, axis=1)
+    bounds = np.where(np.arange(300) % 7, ordered[np.arange(300), np.arange(300) % 12], np.inf)
+    asker, match, _ = neighbours._matches_within(queries, points, 6, bounds)
+    expected = np.argwhere(distances <= np.minimum(bounds, ordered[:, 5])[:, None])
+    assert sorted(zip(asker, match)) == list(map(tuple, expected))
+
+
 def test_a_class_of_one_is_its_own_neighbour(spark):
     table = frame(spark, {"id": [1, 2, 3, 4], "x": [0.0, 1.0, 2.0, 9.0], "label": ["a", "a", "a", "b"]})
     synthetic = resampling.synthesize_minorities(table, ["x"], "label", "id", 1)
