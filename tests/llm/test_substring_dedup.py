@@ -10,6 +10,7 @@ from tracegrade.llm.compact_windows import compact_windows, similar_runs
 from tracegrade.llm.run_search import RunSearch, Shingled
 from tracegrade.llm.substring_dedup import cut_repeats, find_repeats
 from tracegrade.llm.words import Words, mix, offsets_of
+from tracegrade.runtime.storage import file_system, scratch_path
 from tracegrade.sources.tables import read_table
 
 
@@ -169,6 +170,24 @@ def test_a_quotation_from_inside_a_near_repeat_is_a_verbatim_repeat(spark, monke
         assert {(row.source_id, row.similarity) for row in own} == {(doc_id - 1, 1.0)}
 
 
+def test_the_last_step_starts_with_only_the_results_of_the_others_on_disk(spark, monkeypatch):
+    system, folder = file_system(spark, scratch_path(spark, "any").rpartition("/")[0])
+    on_disk, last_step = [], substring_dedup._with_other_holders
+
+    def tables():
+        return {entry.getPath().getName() for entry in system.listStatus(folder) if entry.isDirectory()}
+
+    def watched_last_step(*arguments):
+        on_disk.extend(name.partition("-")[2] for name in tables() - before)
+        return last_step(*arguments)
+
+    monkeypatch.setattr(substring_dedup, "_with_other_holders", watched_last_step)
+    before = tables()
+    repeats = find_repeats(documents(spark, [(1, prose(90, 1)), (2, prose(90, 1))]))
+    assert sorted(on_disk) == ["near-repeats", "shared-windows", "verbatim-repeats"]
+    assert {(row.doc_id, row.source_id) for row in repeats.collect()} == {(2, 1)}
+
+
 def test_an_empty_table_has_no_repeats(spark):
     docs = documents(spark, [])
     assert cut_repeats(docs, find_repeats(docs)).collect() == []
