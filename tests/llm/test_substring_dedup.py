@@ -135,6 +135,19 @@ def test_many_pairs_at_once_give_the_runs_of_each_pair_alone(own, sources, span,
     assert sorted((sources.rows[twin], first, last, share) for first, last, twin, share in runs) == sorted(expected)
 
 
+@given(TOKEN_LISTS, TOKEN_LISTS, st.integers(1, 8), st.sampled_from([0.5, 0.8, 1]))
+def test_texts_compared_each_with_its_own_source_give_the_runs_of_each_pair_alone(own, sources, span, threshold):
+    sides = own[: len(sources)], sources[: len(own)]
+    own, sources = (Words.of(pa.array([" ".join(map(str, text)) for text in side])) for side in sides)
+    expected = [
+        (offset + first, offset + last, similarity)
+        for offset, text, source in zip(own.offsets, own.shingles_by_text(1), sources.shingles_by_text(1))
+        for first, last, similarity in similar_runs(text, source, span, threshold)
+    ]
+    runs = RunSearch(Shingled.of(own, 1), Shingled.of(sources, 1), span, threshold).paired_runs()
+    assert sorted(runs[["first", "last", "similarity"]].tolist()) == sorted(expected)
+
+
 def test_a_swarm_of_near_copies_is_compared_without_storing_its_pairs(spark, monkeypatch):
     # The passage and its altered copies are made up for the test.
     original, pairs, verify = words(150, 1), [], substring_dedup._verified
