clean_workbook_folder: match column names once per layout

Symptom: Stacking the sheets took over 40% of the job's JVM CPU, although it only moves cells into columns.
Evidence: On 3,000 workbooks its three stages used 22.1 JVM CPU seconds. Every row was stored again with its own list of names, and every cell searched that list. Three SQL forms of the lookup were measured and were all slower than Arrow.
Fix: Name and locate the columns once per header layout in each batch, and lay the cells out in one Arrow pass of bounded size. The extra Parquet copy of the rows is gone; results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1481 -> 896 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.52 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5796 -> 2788 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.07 GB, longest task 162 -> 105 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1189 -> 760 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.52 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+import json
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tracegrade.functions.columns import text_sql
 from tracegrade.functions.headers import portable_names
 from tracegrade.runtime.bounds import collect_bounded
 from tracegrade.runtime.shipping import ship_package
@@ -20,9 +24,42 @@ ADDRESS = "sheet address"
 
 MAX_COLUMNS = 2_000
 
+# The wider the table, the fewer rows are laid out at a time.
+_CELLS_PER_BATCH = 250_000
 
-def _portable(headers: pd.Series) -> pd.Series:
-    return headers.map(tuple).map(lru_cache(portable_names))
+
+def _portable(layout: str, width: int) -> dict[str, int]:
+    """Name and number of the first ``width`` columns under these JSON headers. No name depends on a later column."""
+    headers, col_nos = json.loads(layout), range(1, width + 1)
+    return dict(zip(portable_names(headers.get(str(col_no), "") for col_no in col_nos), col_nos))
+
+
+def _column_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The columns of each layout in a batch of rows, and whether any of those rows has a number or a text there."""
+    for batch in batches:
+        uses = []
+        for layout, alike in batch.groupby("layout"):
+            numbers, texts = (set(np.concatenate(alike[cells].to_numpy()).tolist()) for cells in ("numbers", "texts"))
+            columns = _portable(layout, alike["width"].max())
+            uses += [(name, col_no, col_no in numbers, col_no in texts) for name, col_no in columns.items()]
+        yield pd.DataFrame(uses, columns=["name", "col_no", "has_number", "has_text"])
+
+
+def _column_kinds(rows: DataFrame) -> dict[str, bool]:
+    """Every name that some sheet has, leftmost first, and whether it holds only numbers."""
+    occupied = rows.selectExpr(
+        "layout",
+        "array_max(concat(map_keys(headers), map_keys(numbers), map_keys(texts))) AS width",
+        "map_keys(numbers) AS numbers",
+        "map_keys(texts) AS texts",
+    )
+    kinds = (
+        occupied.mapInPandas(_column_uses, "name string, col_no int, has_number boolean, has_text boolean")
+        .groupBy("name")
+        .agg(F.min("col_no").alias("first"), F.expr("any(has_number) AND NOT any(has_text)"))
+    )
+    found = collect_bounded(kinds.orderBy("first", "name"), MAX_COLUMNS, "column names")
+    return {name: only_numbers for name, _, only_numbers in found}
 
 
 def _plain_decimals(numbers: pd.Series) -> pd.Series:
@@ -30,25 +67,53 @@ def _plain_decimals(numbers: pd.Series) -> pd.Series:
     return numbers.map(spelled).astype("string")
 
 
+def _by_column(cells: pa.ListArray, col_nos: np.ndarray) -> np.ndarray:
+    """Turn rows of ``(col_no, value)`` into columns. ``col_nos`` says where each row has each column; 0 is nowhere."""
+    col_no, value = map(np.asarray, pc.list_flatten(cells).flatten())
+    in_sheet_order = np.full((len(cells), col_nos.shape[1] + 1), None, value.dtype)
+    in_sheet_order[pc.list_parent_indices(cells).to_numpy(), col_no] = value
+    return np.take_along_axis(in_sheet_order, col_nos, axis=1).T
+
+
+def _lay_out(batch: pa.RecordBatch, kinds: Mapping[str, bool]) -> pa.RecordBatch:
+    layouts = batch["layout"].dictionary_encode()
+    # No sheet is wider than the table, which has all its names.
+    sheets = (_portable(layout, len(kinds)) for layout in layouts.dictionary.to_pylist())
+    col_nos = np.array([[sheet.get(name, 0) for name in kinds] for sheet in sheets])[layouts.indices.to_numpy()]
+    numbers, texts = _by_column(batch["numbers"], col_nos), _by_column(batch["texts"], col_nos)
+    columns = {ADDRESS: batch[ADDRESS]}
+    for (name, is_numeric), number, text in zip(kinds.items(), numbers, texts):
+        if is_numeric:
+            columns[name] = pa.array(number, from_pandas=True)
+        else:
+            spelled = pa.array(_plain_decimals(pd.Series(number)), pa.string())
+            columns[name] = pc.coalesce(pa.array(text, pa.string()), spelled)
+    return pa.record_batch(columns)
+
+
+def _stack(batches: Iterator[pa.RecordBatch], kinds: Mapping[str, bool]) -> Iterator[pa.RecordBatch]:
+    height = _CELLS_PER_BATCH // (len(kinds) + 1)
+    for batch in batches:
+        for start in range(0, len(batch), height):
+            yield _lay_out(batch.slice(start, height), kinds)
+
+
 def stack_sheets(rows: DataFrame) -> DataFrame:
     """From scanned sheet rows, a table of ``ADDRESS`` and a column for every portable name that some sheet has.
 
     A column that holds only numbers is a double. Any other is text, its numbers written as shortest plain decimals.
+    Names are matched once per layout in a batch of rows. In SQL, every cell would take a search through its row, in
+    a generated method too long for the JVM to compile.
     """
     ship_package(rows.sparkSession)
-    width = "array_max(concat(map_keys(headers), map_keys(numbers), map_keys(texts)))"
-    headers = F.expr(f"transform(sequence(1, {width}), col_no -> coalesce(headers[col_no], ''))")
-    named = materialize(rows.withColumn("headers", F.pandas_udf(_portable, "array<string>")(headers)), "named-rows")
-    only_numbers = F.expr("count(texts[position + 1]) = 0 AND count(numbers[position + 1]) > 0")
-    kinds = (
-        named.selectExpr("numbers", "texts", "posexplode(headers) AS (position, name)")
-        .groupBy("name")
-        .agg(F.min("position").alias("first"), only_numbers)
+    rows = rows.withColumn("layout", F.to_json("headers"))
+    kinds = _column_kinds(rows)
+    cells = rows.select(
+        F.struct("workbook_id", "sheet_row").alias(ADDRESS),
+        "layout",
+        F.map_entries("numbers").alias("numbers"),
+        F.map_entries("texts").alias("texts"),
     )
-    columns = [F.struct("workbook_id", "sheet_row").alias(ADDRESS)]
-    for name, _, is_numeric in collect_bounded(kinds.orderBy("first", "name"), MAX_COLUMNS, "column names"):
-        col_no = f"int(array_position(headers, {text_sql(name)}))"
-        number, text = (F.expr(f"{cells}[{col_no}]") for cells in ("numbers", "texts"))
-        cell = number if is_numeric else F.coalesce(text, F.pandas_udf(_plain_decimals, "string")(number))
-        columns.append(cell.alias(name))
-    return materialize(named.select(columns), "stacked")
+    columns = [StructField(name, DoubleType() if is_numeric else StringType()) for name, is_numeric in kinds.items()]
+    schema = StructType([cells.schema[ADDRESS], *columns])
+    return materialize(cells.mapInArrow(partial(_stack, kinds=kinds), schema), "stacked")
